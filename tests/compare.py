@@ -36,15 +36,30 @@ def _norm(v):
     return v
 
 
+def _missing(x) -> bool:
+    """pandas shows null as None, NaN or NaT depending on dtype; treat all alike."""
+    if isinstance(x, (list, tuple, bytes, bytearray, dict)) or hasattr(x, "__len__") and not isinstance(x, str):
+        return False
+    return bool(pd.isna(x))
+
+
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, bytes, bytearray)) and pd.isna(x) and not (isinstance(x, float) and math.isnan(x))) else x) for x in rec))
+        out.append(tuple(_norm(None if _missing(x) else x) for x in rec))
     return out
 
 
+def _key_part(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float) and v.is_integer():
+        v = int(v)
+    return (1, str(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    return tuple(_key_part(v) for v in row)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e-9):
