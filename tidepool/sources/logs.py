@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, streaming: bool
                 f"declared {field.dataType.simpleString()}"
             )
     if streaming:
-        return spark.readStream.schema(declared).parquet(path)
+        return (spark.readStream.schema(declared).option("pathGlobFilter", f"{name}.parquet")
+                .parquet(tables_dir))
     return spark.read.schema(declared).parquet(path)
 
 
@@ -219,3 +220,38 @@ def to_log(df: DataFrame, key: F.Column, value: F.Column, record_ts: F.Column,
 def append_log(log: DataFrame, out_dir: str) -> None:
     """Append log records to a folder, one subfolder per log partition."""
     log.write.mode("append").partitionBy("log_partition").parquet(out_dir)
+
+
+# Reference SQL (DuckDB) for the log queries; tables are views under their names.
+
+LOG_SCAN_SQL = "SELECT DISTINCT * FROM sensor_readings"
+
+LOG_DEDUP_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, log_partition, COUNT(*) AS stored_rows,
+       COUNT(DISTINCT (log_partition, log_offset)) AS distinct_records,
+       COUNT(*) - COUNT(DISTINCT (log_partition, log_offset)) AS copies,
+       MIN(log_offset) AS min_offset, MAX(log_offset) AS max_offset
+FROM {t} GROUP BY log_partition""" for t in LOG_TABLES)
+
+LOG_RESUME_SQL = """
+SELECT DISTINCT s.* FROM sensor_readings s
+LEFT JOIN (SELECT log_partition, MAX(committed_offset) AS c FROM reader_offsets
+           WHERE group_id = 'alerts-app' AND topic = 'sensor_readings' GROUP BY log_partition) o
+  USING (log_partition)
+WHERE o.c IS NULL OR s.log_offset >= o.c
+"""
+
+COMMIT_OFFSETS_SQL = """
+WITH ends AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, log_partition, MAX(log_offset) + 1 AS end_offset FROM {t} GROUP BY log_partition"
+    for t in LOG_TABLES) + """),
+old AS (SELECT group_id, topic, log_partition, MAX(committed_offset) AS old_offset FROM reader_offsets
+        GROUP BY ALL),
+groups AS (SELECT DISTINCT group_id, topic FROM old),
+fresh AS (SELECT g.group_id, g.topic, e.log_partition, e.end_offset FROM groups g JOIN ends e USING (topic))
+SELECT coalesce(f.group_id, o.group_id) AS group_id, coalesce(f.topic, o.topic) AS topic,
+       coalesce(f.log_partition, o.log_partition) AS log_partition,
+       greatest(coalesce(o.old_offset, f.end_offset), coalesce(f.end_offset, o.old_offset)) AS committed_offset
+FROM fresh f FULL OUTER JOIN old o
+  ON f.group_id = o.group_id AND f.topic = o.topic AND f.log_partition = o.log_partition
+"""
