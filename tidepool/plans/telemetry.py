@@ -280,3 +280,23 @@ def from_json_values(values: DataFrame) -> DataFrame:
 def telemetry_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded readings (latest reader) as JSON text for plain-text consumers."""
     return to_json_values(read_as_version(spark, tables_dir))
+
+
+def smoothed_per_minute(readings_df: DataFrame, alpha: float = 0.5, initial: float = 0.0,
+                        chunk_offsets: int = 4096) -> DataFrame:
+    """Exponentially smoothed temperature per device and minute, in log order."""
+    from tidepool.operators.fold import ema_fold, windowed_fold
+
+    folded = windowed_fold(readings_df, ["record_key"], "record_ts", ["log_offset", "log_partition"],
+                           F.col("temperature").cast("double"), ema_fold(alpha, initial),
+                           F.floor(F.col("log_offset") / chunk_offsets))
+    return folded.select("record_key", F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis("window_end_ms").alias("window_end"), "records",
+                         F.col("result").alias("smoothed_temperature"))
+
+
+def windowed_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold each device's readings per minute in log order: exponential smoothing from 0."""
+    readings_df = decoded_readings(spark, tables_dir).where(
+        F.col("error").isNull() & F.col("record_key").isNotNull())
+    return smoothed_per_minute(readings_df)
