@@ -26,17 +26,35 @@ def admitted_purchases(records: DataFrame, grace_ms: int = 0) -> DataFrame:
     return timed.where(~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms))
 
 
+EXACT_SALES = "decimal(38,18)"
+
+
+def countable_sales(admitted: DataFrame) -> DataFrame:
+    """Admitted messages that carry a category, a quantity and a numeric price."""
+    return admitted.where(F.col("category").isNotNull() & F.col("quantity").isNotNull()
+                          & F.col("price").isNotNull() & ~F.isnan("price"))
+
+
+def partial_sales(usable: DataFrame) -> DataFrame:
+    """Per category and minute: quantity and an exact decimal sum of price.
+
+    Summing exactly makes the total independent of the order rows are added
+    in, so a stream that adds batch by batch ends with the batch job's value.
+    """
+    return tumbling_aggregate(usable, ["category"], "record_ts", {
+        "total_quantity": F.sum("quantity").cast("long"),
+        "sales_exact": F.sum(F.col("price").cast(EXACT_SALES)),
+    }).withColumnRenamed("window_start_ms", "window_start").withColumnRenamed("window_end_ms", "window_end")
+
+
+def finish_sales(partial: DataFrame) -> DataFrame:
+    return partial.select("category", "window_start", "window_end", "total_quantity",
+                          F.col("sales_exact").cast("double").alias("total_sales"))
+
+
 def sales_per_minute(records: DataFrame, grace_ms: int = 0) -> DataFrame:
     """Per category and minute: total quantity and total sales (double)."""
-    usable = admitted_purchases(records, grace_ms).where(
-        F.col("category").isNotNull() & F.col("quantity").isNotNull()
-        & F.col("price").isNotNull() & ~F.isnan("price"))
-    summary = tumbling_aggregate(usable, ["category"], "record_ts", {
-        "total_quantity": F.sum("quantity").cast("long"),
-        "total_sales": F.sum(F.col("price").cast("double")),
-    })
-    return summary.select("category", F.col("window_start_ms").alias("window_start"),
-                          F.col("window_end_ms").alias("window_end"), "total_quantity", "total_sales")
+    return finish_sales(partial_sales(countable_sales(admitted_purchases(records, grace_ms))))
 
 
 def category_sales_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
