@@ -122,7 +122,9 @@ def _body_decoder(registry: Registry):
         frame["_bad"] = pd.Series(bad, dtype=object)
         return pd.DataFrame(frame)
 
-    return decode
+    # Marked nondeterministic so the optimizer evaluates it once per row instead
+    # of copying the call into every filter and projection that reads a field.
+    return decode.asNondeterministic()
 
 
 def decode_tagged(log: DataFrame, registry: Registry, value_col: str = "value") -> DataFrame:

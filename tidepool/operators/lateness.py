@@ -29,7 +29,7 @@ def with_stream_time(log: DataFrame, ts_col: str = "record_ts", chunk: int = DEF
     then dropped without another shuffle because the data is already clustered
     by (partition, chunk).
     """
-    chunked = log.withColumn("_chunk", F.floor(F.col(offset_col) / F.lit(chunk)).cast("long"))
+    chunked = log.withColumn("_chunk", F.expr(f"{offset_col} div {int(chunk)}"))
     chunk_max = chunked.groupBy(partition_col, "_chunk").agg(F.max(ts_col).alias("_chunk_max"))
     before = Window.partitionBy(partition_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select(partition_col, "_chunk", F.max("_chunk_max").over(before).alias("_carry"))

@@ -35,8 +35,8 @@ def device_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_snapshot(table: DataFrame, out_dir: str) -> None:
-    """Write the device table, clustered by key, replacing the previous one."""
-    table.repartition("record_key").write.mode("overwrite").parquet(out_dir)
+    """Write the device table, clustered by key, into a new folder."""
+    table.repartition("record_key").write.mode("errorifexists").parquet(out_dir)
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tidepool.operators.windows import number_rows
 from tidepool.session import run_dir
 from tidepool.sources.logs import distinct_records, read_table
 from tidepool.sources.tables import MarkStore, increment
+from tidepool.streaming.versions import BatchOutput
 
 PAYLOAD = ["transaction_id", "product_id", "category", "quantity", "price"]
 ARRIVAL = ["record_ts", "log_partition", "log_offset"]
@@ -157,18 +158,28 @@ class PollJob:
         self.work = work
         self.delay = delay
         self.marks = MarkStore(spark, f"{work}/marks")
+        self.output = BatchOutput(spark, f"{work}/polls")
 
     def poll(self, poll_no: int, now: dt.datetime) -> None:
+        """Write the rows of one poll, then store the new mark.
+
+        The newest written time is observed during the write itself, so the
+        mark costs no second pass over the rows.
+        """
+        from pyspark.sql import Observation
+
         _, mark = self.marks.load(EPOCH)
         rows = increment(read_table(self.spark, self.tables_dir, "purchase_table"), "txn_ts", mark, now, self.delay)
-        out = f"{self.work}/polls/poll_no={poll_no}"
-        rows.select("transaction_id", "txn_ts").write.mode("overwrite").parquet(out)
-        newest = self.spark.read.parquet(out).agg(F.max("txn_ts")).first()[0]
+        seen = Observation(f"poll-{poll_no}")
+        self.output.write(poll_no, rows.select("transaction_id", "txn_ts", F.lit(poll_no).alias("poll_no"))
+                          .observe(seen, F.max("txn_ts").alias("newest")))
+        newest = seen.get["newest"]
+        if newest is not None and newest.tzinfo is not None:
+            newest = newest.astimezone(dt.timezone.utc).replace(tzinfo=None)
         self.marks.store(poll_no, newest if newest is not None and newest > mark else mark)
 
     def returned(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.work}/polls").select(
-            "transaction_id", "txn_ts", F.col("poll_no").cast("int"))
+        return self.output.read("transaction_id string, txn_ts timestamp, poll_no int")
 
 
 def purchase_poll_series(spark: SparkSession, tables_dir: str, polls: int = 8, stop_after: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +53,15 @@ def distinct_records(log: DataFrame) -> DataFrame:
 
     Copies are equal in every column, so keeping any one of them is exact.  The
     shuffle is keyed by the record position, which spreads evenly even when
-    one message key or one log partition is hot.
+    one message key or one log partition is hot.  A row number per position
+    needs one sort after the shuffle; ``dropDuplicates`` over binary or array
+    columns would fall back to a sort-based aggregate that sorts twice.  A
+    stream cannot use windows, so it keeps Spark's stateful deduplication.
     """
-    return log.dropDuplicates(POSITION)
+    if log.isStreaming:
+        return log.dropDuplicates(POSITION)
+    first = F.row_number().over(Window.partitionBy(*POSITION).orderBy(F.lit(1)))
+    return log.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
 
 
 def log_scan(spark: SparkSession, tables_dir: str, table: str = "sensor_readings",
@@ -111,7 +117,7 @@ def write_deduplicated_logs(spark: SparkSession, tables_dir: str, out_dir: str)
     for t in LOG_TABLES:
         target = f"{out_dir}/{t}"
         (distinct_records(read_table(spark, tables_dir, t))
-         .write.mode("overwrite").partitionBy("log_partition").parquet(target))
+         .write.mode("errorifexists").partitionBy("log_partition").parquet(target))
         written[t] = target
     return written
 
@@ -184,23 +190,23 @@ def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_offsets(spark: SparkSession, new_commits: DataFrame, offsets_dir: str) -> str:
     """Replace the offsets table atomically by writing a new version.
 
-    Readers follow the ``_current`` pointer file; the new version folder is
-    complete before the pointer moves, so a reader never sees a half-written
-    set of commits.
+    The new version is written in full first; it becomes current only when
+    Spark has marked it complete, so a reader never sees a half-written set of
+    commits and an interrupted write leaves the previous version current.
     """
-    import uuid
+    from tidepool.streaming.versions import write_attempt
 
-    version = f"{offsets_dir}/v-{uuid.uuid4().hex}"
-    new_commits.write.mode("error").parquet(version)
-    pointer = spark.createDataFrame([(version,)], "current string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{offsets_dir}/_current")
-    return version
+    return write_attempt(new_commits, offsets_dir)
 
 
 def load_offsets(spark: SparkSession, offsets_dir: str) -> DataFrame:
-    """The offsets table version the ``_current`` pointer names."""
-    current = spark.read.json(f"{offsets_dir}/_current").first()["current"]
-    return spark.read.parquet(current)
+    """The current (newest complete) version of an offsets table."""
+    from tidepool.streaming.versions import newest_attempt
+
+    path = newest_attempt(spark, offsets_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed offsets under {offsets_dir}")
+    return spark.read.parquet(path)
 
 
 def to_log(df: DataFrame, key: F.Column, value: F.Column, record_ts: F.Column,

@@ -84,30 +84,48 @@ def increment(table: DataFrame, ts_col: str, mark: dt.datetime, now: dt.datetime
 
 
 class MarkStore:
-    """Durable high-water marks: one small JSON file per stored mark.
+    """Durable high-water marks: one small file per stored mark.
 
     A mark is stored only after the rows it covers are written; the newest
-    stored mark wins on restart.
+    stored mark wins on restart.  Marks are a few bytes, so they are written
+    and read through the cluster file system directly rather than as Spark jobs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def store(self, step: int, mark: dt.datetime) -> None:
-        row = json.dumps({"step": step, "mark_us": int(mark.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)})
-        (self.spark.createDataFrame([(row,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.root}/mark-{step:08d}-{uuid.uuid4().hex[:8]}"))
+        micros = int((mark - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+        body = json.dumps({"step": step, "mark_us": micros}).encode("utf-8")
+        path = self._path(f"{self.root}/mark-{step:08d}-{uuid.uuid4().hex}.json")
+        out = self._fs.create(path, False)
+        out.write(bytearray(body))
+        out.close()
+
+    def _read(self, status) -> dict | None:
+        stream = self._fs.open(status.getPath())
+        jio = self.spark.sparkContext._jvm.java.io
+        reader = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8"))
+        try:
+            return json.loads(reader.readLine() or "")
+        except ValueError:
+            return None  # a mark cut short by a crash; an older complete mark still counts
+        finally:
+            reader.close()
 
     def load(self, default: dt.datetime) -> tuple[int, dt.datetime]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/mark-*").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return 0, default
-            raise
-        if not rows:
+        """The newest complete mark: highest step, then latest written."""
+        root = self._path(self.root)
+        if not self._fs.exists(root):
             return 0, default
-        latest = max((json.loads(r.value) for r in rows), key=lambda d: d["step"])
-        when = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest["mark_us"])
-        return latest["step"], when
+        marks = [s for s in self._fs.listStatus(root) if s.getPath().getName().startswith("mark-")]
+        marks.sort(key=lambda s: (s.getPath().getName()[5:13], s.getModificationTime()), reverse=True)
+        for status in marks:
+            latest = self._read(status)
+            if latest is not None:
+                return latest["step"], dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest["mark_us"])
+        return 0, default

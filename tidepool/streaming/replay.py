@@ -42,14 +42,14 @@ class Replay:
     def __init__(self, spark: SparkSession, folder: str, sliced: DataFrame):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.sliced = sliced
+        self.sliced = sliced.persist()
         self.schema = sliced.drop("_slice").schema
 
     def publish(self, first: int, stop: int) -> None:
         """Make slices ``first .. stop-1`` visible to the stream, in order."""
         for s in range(first, stop):
             (self.sliced.where(F.col("_slice") == s).drop("_slice").coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.folder}/slice-{s:05d}"))
+             .write.mode("errorifexists").parquet(f"{self.folder}/slice-{s:05d}"))
 
     def stream(self) -> DataFrame:
         return (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1)

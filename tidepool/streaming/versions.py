@@ -1,23 +1,52 @@
-"""Per-batch versions of small state tables and per-batch output folders."""
+"""Per-batch versions of small state tables and per-batch output folders.
+
+Nothing is ever overwritten or deleted.  Each write goes to a new
+``attempt=<id>`` folder; a folder counts once Spark has marked it complete
+(``_SUCCESS``), and readers take the newest complete attempt.  A retried batch
+therefore adds an attempt with the same content instead of replacing files.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries in a folder (empty when it does not exist)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder (empty when it does not exist)."""
+    hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
-def has_success(spark: SparkSession, path: str) -> bool:
-    return "_SUCCESS" in list_children(spark, path)
+def newest_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete ``attempt=`` subfolder of ``folder``, if any."""
+    best = None
+    for name in list_children(spark, folder):
+        if not name.startswith("attempt="):
+            continue
+        marker, fs = _fs(spark, f"{folder}/{name}/_SUCCESS")
+        if fs.exists(marker):
+            when = fs.getFileStatus(marker).getModificationTime()
+            if best is None or when > best[0]:
+                best = (when, f"{folder}/{name}")
+    return best[1] if best else None
+
+
+def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new attempt under ``folder``; returns its path."""
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return path
 
 
 class BatchVersions:
@@ -28,20 +57,21 @@ class BatchVersions:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _path(self, batch_id: int) -> str:
+    def _folder(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id:010d}"
 
     def ids(self) -> list[int]:
         out = []
         for name in list_children(self.spark, self.root):
-            if name.startswith("v=") and has_success(self.spark, f"{self.root}/{name}"):
+            if name.startswith("v=") and newest_attempt(self.spark, f"{self.root}/{name}"):
                 out.append(int(name[2:]))
         return sorted(out)
 
     def _read(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
+        path = newest_attempt(self.spark, self._folder(batch_id)) if batch_id is not None else None
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(batch_id))
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def before(self, batch_id: int) -> DataFrame:
         """The newest version written by an earlier batch (empty at the start)."""
@@ -53,11 +83,11 @@ class BatchVersions:
         return self._read(ids[-1] if ids else None)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(batch_id))
+        write_attempt(df, self._folder(batch_id))
 
 
 class BatchOutput:
-    """An output folder with one subfolder per batch id; rewriting a batch replaces it."""
+    """An output folder with one subfolder per batch id; a retried batch counts once."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
@@ -65,10 +95,20 @@ class BatchOutput:
         self.fmt = fmt
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").format(self.fmt).save(f"{self.root}/batch={batch_id:010d}")
-
-    def read(self, schema: T.StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read.format(self.fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.root).drop("batch")
+        write_attempt(df, f"{self.root}/batch={batch_id:010d}", self.fmt)
+
+    def paths(self) -> list[str]:
+        found = []
+        for name in sorted(list_children(self.spark, self.root)):
+            if name.startswith("batch="):
+                path = newest_attempt(self.spark, f"{self.root}/{name}")
+                if path:
+                    found.append(path)
+        return found
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        paths = self.paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.format(self.fmt).schema(schema).option("basePath", self.root)
+        return reader.load(paths).drop("batch", "attempt")
