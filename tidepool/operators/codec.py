@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from tidepool.functions import avro
 from tidepool.sources.logs import read_table
 
+# Ship the codec to Python workers inside the UDFs themselves, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(avro)
+
 _RAW_TYPES = {
     "int": T.IntegerType(), "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
     "string": T.StringType(), "bytes": T.BinaryType(), "boolean": T.BooleanType(),
@@ -100,6 +106,7 @@ def _body_decoder(registry: Registry):
                             for n, _ in columns])
              for sid, (_, schema) in registry.versions.items()}
     width = len(columns)
+    decode_body, DecodeError = avro.decode_body, avro.DecodeError
 
     @F.pandas_udf(out_type)
     def decode(ids: pd.Series, values: pd.Series) -> pd.DataFrame:
@@ -110,8 +117,8 @@ def _body_decoder(registry: Registry):
                 continue
             schema, picks = plans[int(sid)]
             try:
-                decoded = avro.decode_body(value[5:], schema)
-            except avro.DecodeError:
+                decoded = decode_body(value[5:], schema)
+            except DecodeError:
                 bad[row] = True
                 continue
             bad[row] = False
@@ -155,12 +162,14 @@ def decode_tagged(log: DataFrame, registry: Registry, value_col: str = "value")
 
 
 def _body_encoder(schema: avro.RecordSchema, schema_id: int):
+    tag, encode_body = avro.tag, avro.encode_body
+
     @F.pandas_udf(T.BinaryType())
     def encode(fields: pd.DataFrame) -> pd.Series:
         cols = [fields[f.name].tolist() for f in schema.fields]
         out = []
         for values in zip(*cols):
-            out.append(avro.tag(schema_id, avro.encode_body(values, schema)))
+            out.append(tag(schema_id, encode_body(values, schema)))
         return pd.Series(out, dtype=object)
 
     return encode

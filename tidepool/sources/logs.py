@@ -166,6 +166,7 @@ def commit_positions(offsets: DataFrame, ends: DataFrame, commit_ts=None) -> Dat
     groups x partitions.
     """
     commit_ts = commit_ts if commit_ts is not None else F.current_timestamp()
+    offsets = offsets.join(F.broadcast(ends.select("topic").distinct()), "topic", "left_semi")
     old = offsets.groupBy("group_id", "topic", "log_partition").agg(
         F.max("committed_offset").alias("old_offset"))
     groups = old.select("group_id", "topic").distinct()
