@@ -100,3 +100,18 @@ def test_changing_table_cases(spark):
                                  (int(at(0).timestamp() * 1000) + 0, int(at(60).timestamp() * 1000)))
     levels = {r.log_offset: r.alert_level for r in got.collect()}
     assert levels == {1: "HIGH", 2: "WARNING"}
+
+
+def test_interval_bucket_size_does_not_change_result(spark, sf_mid):
+    from tidepool.operators.joins import validity_intervals
+    from tidepool.sources.logs import distinct_records, read_table
+
+    log = distinct_records(read_table(spark, sf_mid, "device_changelog")).select(
+        "record_key", "record_ts", "log_offset", "log_partition")
+    cols = ["record_key", "log_offset", "log_partition", "valid_from", "valid_to"]
+    whole = sorted(map(tuple, validity_intervals(log, "record_key", "record_ts", ["log_offset", "log_partition"],
+                                                 bucket_ms=10 ** 12).select(*cols).collect()))
+    small = sorted(map(tuple, validity_intervals(log, "record_key", "record_ts", ["log_offset", "log_partition"],
+                                                 bucket_ms=60_000).select(*cols).collect()))
+    assert whole == small and len(whole) > 100
+    assert sum(1 for r in whole if r[4] is None) == log.where("record_key is not null").select("record_key").distinct().count()

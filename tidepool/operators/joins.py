@@ -27,18 +27,28 @@ def lookup_join(records: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
     return records.where(F.col(key).isNotNull()).join(snapshot, key, "inner")
 
 
-def validity_intervals(changelog: DataFrame, key: str, ts_col: str, tiebreak: list[str]) -> DataFrame:
+def validity_intervals(changelog: DataFrame, key: str, ts_col: str, tiebreak: list[str],
+                       bucket_ms: int = 3_600_000) -> DataFrame:
     """Give each changelog row the time until the next row of its key replaces it.
 
     Rows of one key are ordered by (ts, tiebreak); a row followed by another at
     the same instant is valid for no time at all.  ``valid_to`` is null for the
-    last row of a key.
+    last row of a key.  The successor is found inside (key, time bucket); the
+    last row of a bucket takes the first time of the key's next non-empty
+    bucket from a small per-(key, bucket) table, so even a key with a huge
+    changelog is split across tasks.
     """
+    rows = (changelog.where(F.col(key).isNotNull())
+            .withColumn("_vb", F.expr(f"unix_millis({ts_col}) div {int(bucket_ms)}")))
     order = [F.col(ts_col)] + [F.col(c) for c in tiebreak]
-    w = Window.partitionBy(key).orderBy(*order)
-    return (changelog.where(F.col(key).isNotNull())
-            .withColumn("valid_from", F.col(ts_col))
-            .withColumn("valid_to", F.lead(ts_col).over(w)))
+    inside = rows.withColumn("valid_from", F.col(ts_col)).withColumn(
+        "valid_to", F.lead(ts_col).over(Window.partitionBy(key, "_vb").orderBy(*order)))
+    firsts = rows.groupBy(key, "_vb").agg(F.min(ts_col).alias("_first"))
+    following = firsts.select(key, "_vb", F.lead("_first").over(Window.partitionBy(key).orderBy("_vb"))
+                              .alias("_next_first"))
+    return (inside.join(following, [key, "_vb"], "left")
+            .withColumn("valid_to", F.coalesce("valid_to", "_next_first"))
+            .drop("_vb", "_next_first"))
 
 
 def asof_join(records: DataFrame, intervals: DataFrame, key: str, ts_col: str,
