@@ -27,6 +27,7 @@ def test_known_byte_vectors():
 
 
 def test_decode_rejects_short_and_trailing_bodies():
+    # Truncated and padded bodies, made up for this test.
     for bad in (b"", bytes.fromhex("14"), bytes.fromhex("142e00"), bytes.fromhex("1480"), bytes.fromhex("142e05")):
         try:
             avro.decode_body(bad, V1 if bad != bytes.fromhex("142e05") else V2)

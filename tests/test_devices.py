@@ -89,7 +89,10 @@ def test_changing_table_cases(spark):
     from datetime import datetime, timedelta
 
     t0 = datetime(2026, 3, 2, 6, 0, 0)
-    at = lambda s: t0 + timedelta(seconds=s)
+
+    def at(seconds):
+        return t0 + timedelta(seconds=seconds)
+
     schema = "record_key string, record_ts timestamp, log_offset long, log_partition int, device struct<temperature_threshold:int>"
     log = spark.createDataFrame([("7", at(10), 0, 0, (35,)), ("7", at(30), 1, 0, (38,)), ("7", at(50), 2, 0, None)],
                                 schema)

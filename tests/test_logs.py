@@ -24,6 +24,7 @@ def test_log_scan_stream_gives_same_rows(spark, sf_small):
 
 
 def test_schema_is_enforced(spark, tmp_path):
+    # A table file with a wrong column type, made up for this test.
     bad = tmp_path / "sensor_readings.parquet"
     spark.createDataFrame([(1, "x")], "log_partition int, log_offset string").write.parquet(str(bad))
     with pytest.raises(logs.SchemaMismatch):
@@ -57,3 +58,12 @@ def test_offsets_replaced_atomically(spark, sf_small):
     assert logs.load_offsets(spark, root).count() == first.count()
     logs.store_offsets(spark, first.where("group_id = 'alerts-app'"), root)
     assert logs.load_offsets(spark, root).select("group_id").distinct().count() == 1
+
+
+def test_consumer_lag_matches_sql(spark, sf_mid):
+    got = logs.consumer_lag(spark, sf_mid)
+    want = duckdb_rows(sf_mid, logs.CONSUMER_LAG_SQL)
+    assert_same_rows(got, want, ["group_id", "topic", "log_partition"])
+    resume = logs.log_resume(spark, sf_mid).groupBy("log_partition").count().collect()
+    lag = {r.log_partition: r.pending_records for r in got.where("group_id = 'alerts-app'").collect()}
+    assert {r.log_partition: r["count"] for r in resume} == {p: n for p, n in lag.items() if n}

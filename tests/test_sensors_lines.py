@@ -16,6 +16,7 @@ def test_alerts_match_sql(spark, sf_mid):
 
 
 def test_alert_rule_boundaries(spark):
+    # Readings made up for this test: rule boundaries, NaN, nulls and a missing sensor id.
     rows = [(0, 0, "s", 35.0, 20.0), (0, 1, "s", 35.5, 50.0), (0, 2, "s", 35.0, 19.5), (0, 3, "s", 40.0, 10.0),
             (0, 4, "s", float("nan"), 50.0), (0, 5, "s", None, None), (0, 6, None, 40.0, 10.0),
             (0, 7, "s", 20.0, float("nan"))]
@@ -73,6 +74,7 @@ def test_latest_line_matches_sql(spark, sf_mid):
 
 
 def test_line_edge_cases(spark):
+    # Console lines made up for this test, including deliberately broken JSON.
     lines = [(1, "1,{\"id\": 1, \"temperature\": 15}"), (2, ""), (3, "{\"id\": 3, \"temperature\": 4}"),
              (4, " 7 ,{\"id\":7,\"temperature\":22}"), (5, ",{\"id\": 5, \"temperature\": 20}"),
              (6, "8,{\"id\": \"8\", \"temperature\": 9}"), (7, "9,{\"id\": 9, \"temperature\": }"),

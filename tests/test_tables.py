@@ -143,6 +143,7 @@ def test_latest_registrations_matches_sql(spark, sf_mid):
 
 
 def test_latest_registrations_with_copies(spark):
+    # Registrations made up for this test: one record delivered 31 times and a null time.
     rows = [(0, i, 1000 + i, f"User_{i}", "Region_1", "MALE") for i in range(5)]
     rows += [rows[-1]] * 30 + [(1, 0, None, "User_0", None, None)]
     df = spark.createDataFrame(rows, "log_partition int, log_offset long, registertime long, userid string, "

@@ -110,6 +110,7 @@ def test_json_round_trip(spark, sf_mid):
     for c in ("id", "temperature", "humidity", "read_at"):
         assert joined.where(f"not (a.{c} <=> b.{c})").count() == 0, c
     assert back.where("_corrupt_record is not null").count() == 0
+    # A deliberately broken JSON value, made up for this test.
     bad = rows.sparkSession.createDataFrame([(0, 0, "k", "{broken")], "log_partition int, log_offset long, record_key string, value string")
     parsed = telemetry.from_json_values(bad).first()
     assert parsed["_corrupt_record"] == "{broken" and parsed["id"] is None

@@ -137,7 +137,7 @@ def summary_changes_first_100(spark: SparkSession, tables_dir: str) -> DataFrame
     return first_changes(read_table(spark, tables_dir, "purchase_table"), 100)
 
 
-# Reference SQL (DuckDB) for the queries above; tables are views under their names.
+# Check SQL (DuckDB) stating what the queries above return; tables are views under their names.
 
 CATEGORY_SUMMARY_PER_MINUTE_SQL = """
 SELECT category,

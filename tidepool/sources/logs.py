@@ -188,6 +188,46 @@ def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commit_positions(offsets, ends)
 
 
+def backlog(log: DataFrame, offsets: DataFrame, topic: str) -> DataFrame:
+    """Per consumer group and log partition: commit, log end and records still to read.
+
+    ``pending_records`` counts the distinct records at or after the committed
+    offset (all of them without a commit), which is exact even where offsets
+    have gaps.  Groups come from the fixed-size offsets table; each position
+    meets only the commits of its own partition.
+    """
+    positions = distinct_records(log.select(*POSITION))
+    ends = positions.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
+    commits = (offsets.where(F.col("topic") == topic)
+               .groupBy("group_id", "log_partition").agg(F.max("committed_offset").alias("committed_offset")))
+    group_ids = sorted(r.group_id for r in commits.select("group_id").distinct().collect())
+    if not group_ids:
+        return offsets.sparkSession.createDataFrame([], BACKLOG_SCHEMA)
+    every = ends.select("log_partition", F.explode(F.array(*[F.lit(g) for g in group_ids])).alias("group_id"))
+    pairs = every.unionByName(commits.select("log_partition", "group_id")).distinct()
+    keyed = pairs.join(commits, ["group_id", "log_partition"], "left")
+    pending = (positions.join(F.broadcast(keyed), "log_partition", "inner")
+               .where(F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset")))
+               .groupBy("group_id", "log_partition").agg(F.count(F.lit(1)).alias("pending_records")))
+    return (keyed.join(ends, "log_partition", "left").join(pending, ["group_id", "log_partition"], "left")
+            .select("group_id", F.lit(topic).alias("topic"), F.col("log_partition").cast("int"), "committed_offset",
+                    "end_offset", F.coalesce("pending_records", F.lit(0)).cast("long").alias("pending_records")))
+
+
+BACKLOG_SCHEMA = ("group_id string, topic string, log_partition int, committed_offset long, end_offset long, "
+                  "pending_records long")
+
+
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backlog of every consumer group on every log topic it has commits for."""
+    offsets = read_table(spark, tables_dir, "reader_offsets")
+    topics = [r.topic for r in offsets.select("topic").distinct().collect() if r.topic in LOG_TABLES]
+    parts = [backlog(read_table(spark, tables_dir, t), offsets, t) for t in sorted(topics)]
+    if not parts:
+        return spark.createDataFrame([], BACKLOG_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def store_offsets(spark: SparkSession, new_commits: DataFrame, offsets_dir: str) -> str:
     """Replace the offsets table atomically by writing a new version.
 
@@ -229,7 +269,7 @@ def append_log(log: DataFrame, out_dir: str) -> None:
     log.write.mode("append").partitionBy("log_partition").parquet(out_dir)
 
 
-# Reference SQL (DuckDB) for the log queries; tables are views under their names.
+# Check SQL (DuckDB) stating what the log queries return; tables are views under their names.
 
 LOG_SCAN_SQL = "SELECT DISTINCT * FROM sensor_readings"
 
@@ -262,3 +302,21 @@ SELECT coalesce(f.group_id, o.group_id) AS group_id, coalesce(f.topic, o.topic)
 FROM fresh f FULL OUTER JOIN old o
   ON f.group_id = o.group_id AND f.topic = o.topic AND f.log_partition = o.log_partition
 """
+
+CONSUMER_LAG_SQL = """
+WITH ends AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, log_partition, MAX(log_offset) + 1 AS end_offset FROM {t} GROUP BY log_partition"
+    for t in LOG_TABLES) + """),
+pos AS (""" + " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS topic, log_partition, log_offset FROM {t}" for t in LOG_TABLES) + """),
+commits AS (SELECT group_id, topic, log_partition, MAX(committed_offset) AS committed_offset
+            FROM reader_offsets GROUP BY ALL),
+pairs AS (SELECT DISTINCT g.group_id, g.topic, e.log_partition
+          FROM (SELECT DISTINCT group_id, topic FROM commits) g JOIN ends e USING (topic)
+          UNION SELECT group_id, topic, log_partition FROM commits WHERE topic IN (SELECT topic FROM ends))
+SELECT p.group_id, p.topic, p.log_partition, c.committed_offset, e.end_offset,
+       (SELECT COUNT(*) FROM pos WHERE pos.topic = p.topic AND pos.log_partition = p.log_partition
+          AND (c.committed_offset IS NULL OR pos.log_offset >= c.committed_offset)) AS pending_records
+FROM pairs p LEFT JOIN commits c USING (group_id, topic, log_partition)
+LEFT JOIN ends e USING (topic, log_partition)
+"""

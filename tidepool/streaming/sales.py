@@ -43,12 +43,13 @@ def exact_sales_batches(spark: SparkSession, work: str, grace_ms: int = 0):
         fresh = fresh_records(batch, state).persist()
         timed = timed_records(fresh, state)
         admitted = timed.where(~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms))
-        part = partial_sales(countable_sales(admitted))
+        part = partial_sales(countable_sales(admitted)).persist()
         merged = merge_sums(sums.before(batch_id), part)
         sums.write(batch_id, merged)
         touched = sums.before(batch_id + 1).join(part.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
         changes.write(batch_id, finish_sales(touched).withColumn("record_key", F.col("category")))
         partitions.write(batch_id, advance(state, fresh))
+        part.unpersist()
         fresh.unpersist()
 
     return each, sums, changes

@@ -53,12 +53,13 @@ def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches
         decoded = decode_tagged(timed_records(fresh, state), reg)
         admitted = decoded.where(F.col("error").isNull() & F.col("record_key").isNotNull()
                                  & ~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms))
-        part = windowed_max(admitted, ["record_key"], "record_ts", "temperature", seed=0)
+        part = windowed_max(admitted, ["record_key"], "record_ts", "temperature", seed=0).persist()
         merged = merge_maxima(maxima.before(batch_id), part)
         maxima.write(batch_id, merged)
         changed = maxima.before(batch_id + 1).join(part.select(*MAX_KEY), MAX_KEY, "left_semi")
         emitted.write(batch_id, changed.select("record_key", F.col("max_temperature").cast("string").alias("value")))
         partitions.write(batch_id, advance(state, fresh))
+        part.unpersist()
         fresh.unpersist()
 
     def start():
@@ -113,13 +114,14 @@ def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: i
                      .select("record_key", "valid_from", "valid_to", "threshold"))
         readings = decode_tagged(batch.where(F.col("side") == "reading")
                                  .dropDuplicates(["log_partition", "log_offset"]).drop("device", "side"), reg)
-        readings = readings.where(F.col("error").isNull() & F.col("record_key").isNotNull())
+        readings = readings.where(F.col("error").isNull() & F.col("record_key").isNotNull()).persist()
         span = readings.agg(F.min(F.unix_millis("record_ts")), F.max(F.unix_millis("record_ts"))).first()
         if span[0] is not None:
             alerts.write(batch_id, grade_readings(readings, intervals, (span[0], span[1])).select(*ALERT_COLUMNS))
         newest = latest_by_key(known, "record_key", ["record_ts", "log_offset", "log_partition"])
         state.write(batch_id, newest.select("record_key", "record_ts", "log_offset", "log_partition",
                                             "threshold", "deleted"))
+        readings.unpersist()
         batch.unpersist()
 
     def start():
