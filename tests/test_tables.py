@@ -2,7 +2,7 @@ import datetime as dt
 
 import pandas as pd
 
-from tidepool.functions.murmur2 import key_partition, murmur2
+from tidepool.functions.murmur2 import key_partition, key_partition_expr, murmur2
 from tidepool.plans import purchases, users
 from tidepool.sources import logs
 from tests import brute
@@ -37,11 +37,14 @@ def test_murmur2_matches_python(spark):
     from pyspark.sql import functions as F
 
     keys = ["", "a", "ab", "abc", "abcd", "abcde", "tx12345", "résumé – º", "x" * 77, "21", "foobar"]
-    got = {r.k: (r.h, r.p) for r in spark.createDataFrame([(k,) for k in keys], "k string")
-           .select("k", murmur2(F.col("k")).alias("h"), key_partition(F.col("k"), 6).alias("p")).collect()}
+    rows = (spark.createDataFrame([(k,) for k in keys] + [(None,)], "k string")
+            .select("k", murmur2(F.col("k")).alias("h"), key_partition(F.col("k"), 6).alias("p"),
+                    key_partition_expr(F.col("k"), 6).alias("q")).collect())
+    got = {r.k: (r.h, r.p, r.q) for r in rows}
     for k in keys:
         h = _murmur2(k.encode("utf-8"))
-        assert got[k] == (h, (h & 0x7FFFFFFF) % 6), k
+        assert got[k] == (h, (h & 0x7FFFFFFF) % 6, (h & 0x7FFFFFFF) % 6), k
+    assert got[None] == (None, None, None)
     assert got["foobar"][0] == -790332482 and got["21"][0] == -973932308
 
 

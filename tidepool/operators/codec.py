@@ -12,15 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
-
 from tidepool.functions import avro
 from tidepool.sources.logs import read_table
 
-# Ship the codec to Python workers inside the UDFs themselves, so executors need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(avro)
-
 _RAW_TYPES = {
     "int": T.IntegerType(), "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
     "string": T.StringType(), "bytes": T.BinaryType(), "boolean": T.BooleanType(),
