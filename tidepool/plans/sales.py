@@ -91,6 +91,23 @@ def summary_per_minute(table: DataFrame) -> DataFrame:
                           "total_quantity", "total_revenue")
 
 
+SUMMARY_SPARK_SQL = """
+SELECT category,
+       window.start AS window_start,
+       window.end AS window_end,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(price) AS DECIMAL(20,2)) AS total_revenue
+FROM {view}
+GROUP BY category, window(txn_ts, '1 minute')
+"""
+
+
+def summary_sql(spark: SparkSession, table: DataFrame, view: str = "purchase_rows") -> DataFrame:
+    """The same summary written as Spark SQL over a view (batch or streaming input)."""
+    table.createOrReplaceTempView(view)
+    return spark.sql(SUMMARY_SPARK_SQL.format(view=view))
+
+
 def category_summary_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming-SQL summary of the purchase table, computed in batch."""
     return summary_per_minute(read_table(spark, tables_dir, "purchase_table"))

@@ -252,16 +252,16 @@ def load_offsets(spark: SparkSession, offsets_dir: str) -> DataFrame:
 
 def to_log(df: DataFrame, key: F.Column, value: F.Column, record_ts: F.Column,
            client: str | None = None) -> DataFrame:
-    """Project rows into the log envelope: key, value, headers and record time."""
+    """Project rows into the log envelope: key, record time, value and headers.
+
+    With ``client`` every record carries one ``client`` header holding its
+    UTF-8 bytes; without it the header list is empty (never null).
+    """
+    header_type = TABLES["temperature_log"]["headers"].dataType
     headers = (F.array(F.struct(F.lit("client").alias("key"), F.encode(F.lit(client), "UTF-8").alias("value")))
-               if client is not None else F.array().cast(T.ArrayType(TABLES["temperature_log"]["headers"].dataType.elementType)))
-    return df.select(
-        key.cast("string").alias("record_key"),
-        record_ts.alias("record_ts"),
-        value.alias("value"),
-        headers.alias("headers"),
-        *[c for c in df.columns],
-    )
+               if client is not None else F.array().cast(header_type))
+    return df.select(key.cast("string").alias("record_key"), record_ts.alias("record_ts"),
+                     value.alias("value"), headers.alias("headers"))
 
 
 def append_log(log: DataFrame, out_dir: str) -> None:
