@@ -114,3 +114,21 @@ def test_json_round_trip(spark, sf_mid):
     bad = rows.sparkSession.createDataFrame([(0, 0, "k", "{broken")], "log_partition int, log_offset long, record_key string, value string")
     parsed = telemetry.from_json_values(bad).first()
     assert parsed["_corrupt_record"] == "{broken" and parsed["id"] is None
+
+
+def test_run_consumer_commits_after_processing(spark, sf_small):
+    from tidepool.session import run_dir
+    from tidepool.sources.logs import load_offsets
+
+    work = run_dir(spark, "consumer-test")
+    counts = telemetry.run_consumer(spark, sf_small, "max-temp-app", 2, f"{work}/out", f"{work}/offsets")
+    written = spark.read.parquet(f"{work}/out")
+    assert written.count() == counts["decoded"] == telemetry.telemetry_v2_consumer(spark, sf_small).count()
+    log = brute.distinct(brute.table(sf_small, "temperature_log"))
+    ends = (log.groupby("log_partition").log_offset.max() + 1).to_dict()
+    offsets = brute.table(sf_small, "reader_offsets")
+    old = offsets[(offsets.group_id == "max-temp-app") & (offsets.topic == "temperature_log")]
+    for p, c in zip(old.log_partition, old.committed_offset):
+        ends[p] = max(ends.get(p, c), c)  # a commit never moves backwards
+    commits = {r.log_partition: r.committed_offset for r in load_offsets(spark, f"{work}/offsets").collect()}
+    assert commits == ends

@@ -60,11 +60,9 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     upto = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     inner = staged.select(*df.columns, "_chunk", *[F.sum(f"_v_{n}").over(upto).alias(f"_i_{n}") for n in measures])
     joined = inner.join(carry, [*group_cols, "_chunk"], "left")
-    out = joined.select(*df.columns, *[
-        (F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.col(f"_i_{n}")).cast(df.select(measures[n]).schema[0].dataType
-                                                                        if n != count_name else "long").alias(n)
-        for n in measures])
-    return out
+    types = {n: staged.schema[f"_v_{n}"].dataType for n in measures}
+    return joined.select(*df.columns, *[
+        (F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.col(f"_i_{n}")).cast(types[n]).alias(n) for n in measures])
 
 
 def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], chunk: Column,

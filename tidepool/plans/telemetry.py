@@ -148,7 +148,7 @@ def run_consumer(spark: SparkSession, tables_dir: str, group_id: str, reader_ver
     Undecodable records are counted and skipped.  Commits are written only
     after the output, so a failure in between re-reads rather than loses.
     """
-    from tidepool.sources.logs import commit_positions, next_offsets, store_offsets
+    from tidepool.sources.logs import next_offsets, store_offsets
 
     reg = registry(spark, tables_dir)
     offsets = read_table(spark, tables_dir, "reader_offsets")
@@ -156,14 +156,14 @@ def run_consumer(spark: SparkSession, tables_dir: str, group_id: str, reader_ver
     pending = decode_tagged(resume_after(log, group_offsets(offsets, group_id, "temperature_log")), reg)
     counts = {r.error: r.n for r in pending.groupBy("error").agg(F.count(F.lit(1)).alias("n")).collect()}
     as_version(pending, reg, reader_version).write.mode("append").parquet(out_dir)
-    mine = offsets.where((F.col("group_id") == group_id) & (F.col("topic") == "temperature_log"))
-    if mine.isEmpty():
-        mine = spark.createDataFrame([(group_id, "temperature_log", -1, 0, None)], offsets.schema).where("false")
-        ends = next_offsets(log.select(*POSITION), "temperature_log").withColumn("group_id", F.lit(group_id))
-        new = ends.select("group_id", "topic", "log_partition", F.col("end_offset").alias("committed_offset"),
-                          F.current_timestamp().alias("commit_ts"))
-    else:
-        new = commit_positions(mine, next_offsets(log.select(*POSITION), "temperature_log"))
+    ends = next_offsets(log.select(*POSITION), "temperature_log")
+    reached = ends.select(F.lit(group_id).alias("group_id"), "topic", "log_partition",
+                          F.col("end_offset").alias("committed_offset"))
+    before = offsets.where((F.col("group_id") == group_id) & (F.col("topic") == "temperature_log")).select(
+        "group_id", "topic", "log_partition", "committed_offset")
+    new = (reached.unionByName(before).groupBy("group_id", "topic", "log_partition")
+           .agg(F.max("committed_offset").alias("committed_offset"))
+           .withColumn("commit_ts", F.current_timestamp()))
     store_offsets(spark, new, offsets_dir)
     return {"decoded": counts.get(None, 0), "skipped": sum(v for k, v in counts.items() if k is not None)}
 

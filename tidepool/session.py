@@ -53,3 +53,27 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one landed table in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on the cluster file system (empty if absent)."""
+    hpath, fs = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    hpath, fs = _filesystem(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime())

@@ -188,41 +188,45 @@ def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commit_positions(offsets, ends)
 
 
-def backlog(log: DataFrame, offsets: DataFrame, topic: str) -> DataFrame:
+BACKLOG_SCHEMA = ("group_id string, topic string, log_partition int, committed_offset long, end_offset long, "
+                  "pending_records long")
+
+
+def backlog(log: DataFrame, commits: DataFrame, topic: str, group_ids: list[str]) -> DataFrame:
     """Per consumer group and log partition: commit, log end and records still to read.
 
     ``pending_records`` counts the distinct records at or after the committed
-    offset (all of them without a commit), which is exact even where offsets
-    have gaps.  Groups come from the fixed-size offsets table; each position
-    meets only the commits of its own partition.
+    offset (all of them without a commit), exact even where offsets have gaps.
+    One pass: positions are deduplicated, fanned out over the topic's groups
+    (a handful, from the offsets table), and one aggregate gives both the log
+    end and the pending count.  Partitions with a commit but no records keep
+    their row.
     """
     positions = distinct_records(log.select(*POSITION))
-    ends = positions.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
-    commits = (offsets.where(F.col("topic") == topic)
-               .groupBy("group_id", "log_partition").agg(F.max("committed_offset").alias("committed_offset")))
-    group_ids = sorted(r.group_id for r in commits.select("group_id").distinct().collect())
-    if not group_ids:
-        return offsets.sparkSession.createDataFrame([], BACKLOG_SCHEMA)
-    every = ends.select("log_partition", F.explode(F.array(*[F.lit(g) for g in group_ids])).alias("group_id"))
-    pairs = every.unionByName(commits.select("log_partition", "group_id")).distinct()
-    keyed = pairs.join(commits, ["group_id", "log_partition"], "left")
-    pending = (positions.join(F.broadcast(keyed), "log_partition", "inner")
-               .where(F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset")))
-               .groupBy("group_id", "log_partition").agg(F.count(F.lit(1)).alias("pending_records")))
-    return (keyed.join(ends, "log_partition", "left").join(pending, ["group_id", "log_partition"], "left")
-            .select("group_id", F.lit(topic).alias("topic"), F.col("log_partition").cast("int"), "committed_offset",
-                    "end_offset", F.coalesce("pending_records", F.lit(0)).cast("long").alias("pending_records")))
-
-
-BACKLOG_SCHEMA = ("group_id string, topic string, log_partition int, committed_offset long, end_offset long, "
-                  "pending_records long")
+    mine = commits.where(F.col("topic") == topic).select("group_id", "log_partition", "committed_offset")
+    fanned = positions.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in group_ids])))
+    joined = fanned.join(F.broadcast(mine), ["group_id", "log_partition"], "left")
+    pending = F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset"))
+    seen = joined.groupBy("group_id", "log_partition", "committed_offset").agg(
+        (F.max("log_offset") + 1).alias("end_offset"), F.count(F.when(pending, 1)).alias("pending_records"))
+    idle = mine.join(positions.select("log_partition").distinct(), "log_partition", "left_anti").select(
+        "group_id", "log_partition", "committed_offset", F.lit(None).cast("long").alias("end_offset"),
+        F.lit(0).cast("long").alias("pending_records"))
+    return seen.unionByName(idle).select(
+        "group_id", F.lit(topic).alias("topic"), F.col("log_partition").cast("int"), "committed_offset",
+        "end_offset", F.col("pending_records").cast("long"))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backlog of every consumer group on every log topic it has commits for."""
     offsets = read_table(spark, tables_dir, "reader_offsets")
-    topics = [r.topic for r in offsets.select("topic").distinct().collect() if r.topic in LOG_TABLES]
-    parts = [backlog(read_table(spark, tables_dir, t), offsets, t) for t in sorted(topics)]
+    commits = offsets.groupBy("group_id", "topic", "log_partition").agg(
+        F.max("committed_offset").alias("committed_offset"))
+    groups: dict[str, list[str]] = {}
+    for r in commits.select("topic", "group_id").distinct().collect():
+        if r.topic in LOG_TABLES:
+            groups.setdefault(r.topic, []).append(r.group_id)
+    parts = [backlog(read_table(spark, tables_dir, t), commits, t, sorted(g)) for t, g in sorted(groups.items())]
     if not parts:
         return spark.createDataFrame([], BACKLOG_SCHEMA)
     return reduce(DataFrame.unionByName, parts)

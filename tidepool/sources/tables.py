@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.session import list_children
+
 
 class ColumnTypeChange(TypeError):
     """A record field's type differs from the existing column's type."""
@@ -31,13 +33,8 @@ class SinkTable:
         self.path = f"{root.rstrip('/')}/{name}"
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception as exc:  # missing folder or no files yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
-            raise
+        """True once the table folder holds at least one data file."""
+        return any(n.endswith(".parquet") for n in list_children(self.spark, self.path))
 
     def schema(self) -> T.StructType:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path).schema

@@ -13,19 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries in a folder (empty when it does not exist)."""
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+from tidepool.session import list_children, modification_time, path_exists
 
 
 def newest_attempt(spark: SparkSession, folder: str) -> str | None:
@@ -34,9 +22,9 @@ def newest_attempt(spark: SparkSession, folder: str) -> str | None:
     for name in list_children(spark, folder):
         if not name.startswith("attempt="):
             continue
-        marker, fs = _fs(spark, f"{folder}/{name}/_SUCCESS")
-        if fs.exists(marker):
-            when = fs.getFileStatus(marker).getModificationTime()
+        marker = f"{folder}/{name}/_SUCCESS"
+        if path_exists(spark, marker):
+            when = modification_time(spark, marker)
             if best is None or when > best[0]:
                 best = (when, f"{folder}/{name}")
     return best[1] if best else None
