@@ -57,28 +57,3 @@ def test_resolution_rules():
     assert avro.resolution_error(V1, V2_REQUIRED) == "READER_FIELD_MISSING_DEFAULT_VALUE:humidity"
     assert avro.resolution_error(V2, V2_REQUIRED) == "TYPE_MISMATCH:humidity"
     assert avro.resolution_error(V2, V1) is None
-
-
-V3 = avro.parse_schema('{"type":"record","name":"R","fields":[{"name":"id","type":"int"},'
-                       '{"name":"t","type":"int"},{"name":"h","type":["null","int"],"default":null},'
-                       '{"name":"at","type":["null",{"type":"long","logicalType":"local-timestamp-millis"}]}]}')
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.one_of(
-    st.builds(lambda a, b, c, d: avro.encode_body((a, b, c, d), V3),
-              st.integers(-(2 ** 31), 2 ** 31 - 1), st.integers(-(2 ** 31), 2 ** 31 - 1),
-              st.one_of(st.none(), st.integers(-(2 ** 31), 2 ** 31 - 1)),
-              st.one_of(st.none(), st.integers(-(2 ** 63), 2 ** 63 - 1))),
-    st.binary(max_size=24)), max_size=30))
-def test_vectorised_decode_matches_row_decoder(bodies):
-    """Valid bodies and random bytes (made up for this test) decode the same both ways."""
-    columns, ok = avro.decode_bodies(bodies, V3)
-    for row, body in enumerate(bodies):
-        try:
-            want = avro.decode_body(body, V3)
-        except avro.DecodeError:
-            assert not ok[row], body
-            continue
-        assert ok[row], body
-        assert tuple(col[row] for col in columns) == want

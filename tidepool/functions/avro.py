@@ -241,92 +241,3 @@ def resolution_error(writer: RecordSchema, reader: RecordSchema) -> str | None:
         elif not _readable(w.type, f.type):
             return f"TYPE_MISMATCH:{f.name}"
     return None
-
-
-# Vectorised decoding of many bodies written with one schema.
-
-_VECTOR_TYPES = {"int", "long", "null"}
-
-
-def vectorisable(schema: RecordSchema) -> bool:
-    """True when every field is int/long, optionally in a union with null."""
-    return all(all(p in _VECTOR_TYPES for p, _ in f.type.branches) for f in schema.fields)
-
-
-def _varints(buf, pos, lengths, live, max_bytes):
-    """Read one zig-zag varint per live row at ``pos``; returns (value, new pos, ok)."""
-    import numpy as np
-
-    n = buf.shape[0]
-    rows = np.arange(n)
-    acc = np.zeros(n, dtype=np.uint64)
-    more = live.copy()
-    used = np.zeros(n, dtype=np.int64)
-    for k in range(max_bytes):
-        b = buf[rows, np.minimum(pos + k, buf.shape[1] - 1)].astype(np.uint64)
-        acc = np.where(more, acc | ((b & np.uint64(0x7F)) << np.uint64(7 * k)), acc)
-        used = np.where(more, k + 1, used)
-        more = more & ((b & np.uint64(0x80)) != 0)
-    ok = live & ~more & (pos + used <= lengths)
-    value = (acc >> np.uint64(1)).astype(np.int64) ^ -(acc & np.uint64(1)).astype(np.int64)
-    return value, pos + used, ok
-
-
-def decode_bodies(bodies: list[bytes], schema: RecordSchema):
-    """Decode many bodies of one schema at once.
-
-    Returns ``(columns, ok)``: one list of values per field (None for null or
-    undecodable) and a list of booleans, True where the body decoded with no
-    bytes left over.  Schemas with types other than int/long/null unions are
-    decoded row by row.
-    """
-    if not vectorisable(schema):
-        columns = [[None] * len(bodies) for _ in schema.fields]
-        ok = []
-        for row, body in enumerate(bodies):
-            try:
-                values = decode_body(body, schema)
-            except DecodeError:
-                ok.append(False)
-                continue
-            ok.append(True)
-            for c, v in enumerate(values):
-                columns[c][row] = v
-        return columns, ok
-
-    import numpy as np
-
-    n = len(bodies)
-    lengths = np.fromiter((len(b) for b in bodies), dtype=np.int64, count=n)
-    width = int(lengths.max() if n else 0) + 11
-    buf = np.zeros((n, width), dtype=np.uint8)
-    flat = np.frombuffer(b"".join(bodies), dtype=np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    buf[np.repeat(np.arange(n), lengths), np.arange(flat.size) - np.repeat(starts, lengths)] = flat
-    pos = np.zeros(n, dtype=np.int64)
-    ok = np.ones(n, dtype=bool)
-    values, present = [], []
-    for f in schema.fields:
-        branches = f.type.branches
-        if len(branches) == 1:
-            branch = np.zeros(n, dtype=np.int64)
-        else:
-            branch, pos, good = _varints(buf, pos, lengths, ok, 10)
-            ok &= good & (branch >= 0) & (branch < len(branches))
-        prims = [p for p, _ in branches]
-        has_value = ok & np.isin(branch, [i for i, p in enumerate(prims) if p != "null"])
-        limit = 5 if "int" in prims else 10
-        value, after, good = _varints(buf, pos, lengths, has_value, limit)
-        ok &= ~has_value | good
-        if "int" in prims:
-            int_rows = has_value & np.isin(branch, [i for i, p in enumerate(prims) if p == "int"])
-            ok &= ~int_rows | ((value >= -(2 ** 31)) & (value < 2 ** 31))
-        pos = np.where(has_value, after, pos)
-        values.append(value)
-        present.append(has_value)
-    ok &= pos == lengths
-    columns = []
-    for value, has_value in zip(values, present):
-        keep = ok & has_value
-        columns.append([int(v) if k else None for v, k in zip(value.tolist(), keep.tolist())])
-    return columns, ok.tolist()

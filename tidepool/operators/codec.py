@@ -100,29 +100,26 @@ def _body_decoder(registry: Registry):
                             for n, _ in columns])
              for sid, (_, schema) in registry.versions.items()}
     width = len(columns)
-    decode_bodies = avro.decode_bodies
+    decode_body, DecodeError = avro.decode_body, avro.DecodeError
 
     @F.pandas_udf(out_type)
     def decode(ids: pd.Series, values: pd.Series) -> pd.DataFrame:
-        n = len(ids)
-        out = [[None] * n for _ in range(width)]
-        bad = [None] * n
-        rows_by_id: dict[int, list[int]] = {}
-        for row, sid in enumerate(ids.tolist()):
-            if sid is not None and sid == sid:
-                rows_by_id.setdefault(int(sid), []).append(row)
-        raw = values.tolist()
-        for sid, rows in rows_by_id.items():
-            schema, picks = plans[sid]
-            decoded, ok = decode_bodies([raw[r][5:] for r in rows], schema)
-            for j, row in enumerate(rows):
-                bad[row] = not ok[j]
+        out = [[None] * len(ids) for _ in range(width)]
+        bad = [None] * len(ids)
+        for row, (sid, value) in enumerate(zip(ids, values)):
+            if pd.isna(sid):
+                continue
+            schema, picks = plans[int(sid)]
+            try:
+                decoded = decode_body(value[5:], schema)
+            except DecodeError:
+                bad[row] = True
+                continue
+            bad[row] = False
             for c, i in enumerate(picks):
                 if i is not None:
-                    column, field_values = out[c], decoded[i]
-                    for j, row in enumerate(rows):
-                        column[row] = field_values[j]
-        frame = {n_: pd.Series(out[c], dtype=object) for c, (n_, _) in enumerate(columns)}
+                    out[c][row] = decoded[i]
+        frame = {n: pd.Series(out[c], dtype=object) for c, (n, _) in enumerate(columns)}
         frame["_bad"] = pd.Series(bad, dtype=object)
         return pd.DataFrame(frame)
 
