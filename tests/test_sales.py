@@ -52,3 +52,19 @@ def test_stream_time_is_chunk_independent(spark, sf_mid):
     joined = whole.join(tiny, ["log_partition", "log_offset", "record_ts"])
     assert joined.count() == log.dropDuplicates(["log_partition", "log_offset"]).count()
     assert joined.where("not (a <=> b)").count() == 0
+
+
+def test_sales_tolerate_absurd_prices(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 2, 6, 0, 1)
+    # Messages made up for this test: one price far beyond any exact decimal type.
+    rows = [(0, 0, t, "k", "x", "p", "feed", 1, 10.5), (0, 1, t, "k", "y", "p", "feed", 2, 3.0e30)]
+    df = spark.createDataFrame(rows, "log_partition int, log_offset long, record_ts timestamp, record_key string, "
+                                     "transaction_id string, product_id string, category string, quantity int, "
+                                     "price float")
+    got = sales.sales_per_minute(df).collect()
+    assert len(got) == 1 and got[0].total_quantity == 3
+    import numpy as np
+
+    assert got[0].total_sales == 10.5 + float(np.float32(3.0e30))

@@ -40,16 +40,20 @@ def partial_sales(usable: DataFrame) -> DataFrame:
 
     Summing exactly makes the total independent of the order rows are added
     in, so a stream that adds batch by batch ends with the batch job's value.
+    A price too large for the exact type is summed as a double on the side
+    instead of failing the job.
     """
+    exact = F.col("price").try_cast(EXACT_SALES)
     return tumbling_aggregate(usable, ["category"], "record_ts", {
         "total_quantity": F.sum("quantity").cast("long"),
-        "sales_exact": F.sum(F.col("price").cast(EXACT_SALES)),
+        "sales_exact": F.sum(exact),
+        "sales_huge": F.sum(F.when(exact.isNull(), F.col("price").cast("double"))),
     }).withColumnRenamed("window_start_ms", "window_start").withColumnRenamed("window_end_ms", "window_end")
 
 
 def finish_sales(partial: DataFrame) -> DataFrame:
-    return partial.select("category", "window_start", "window_end", "total_quantity",
-                          F.col("sales_exact").cast("double").alias("total_sales"))
+    total = F.coalesce(F.col("sales_exact").cast("double"), F.lit(0.0)) + F.coalesce("sales_huge", F.lit(0.0))
+    return partial.select("category", "window_start", "window_end", "total_quantity", total.alias("total_sales"))
 
 
 def sales_per_minute(records: DataFrame, grace_ms: int = 0) -> DataFrame:

@@ -21,7 +21,8 @@ from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records
 from tidepool.streaming.replay import Replay, offset_slices, run_with_restart, time_slices
 from tidepool.streaming.versions import BatchOutput, BatchVersions
 
-SUMS = f"category string, window_start long, window_end long, total_quantity long, sales_exact {EXACT_SALES}"
+SUMS = (f"category string, window_start long, window_end long, total_quantity long, sales_exact {EXACT_SALES}, "
+        "sales_huge double")
 WINDOW_KEY = ["category", "window_start", "window_end"]
 
 
@@ -29,7 +30,8 @@ def merge_sums(prev: DataFrame, part: DataFrame) -> DataFrame:
     """Add a batch's partial sums to the running totals."""
     both = prev.unionByName(part.select(*prev.columns))
     return both.groupBy(*WINDOW_KEY).agg(F.sum("total_quantity").cast("long").alias("total_quantity"),
-                                         F.sum("sales_exact").cast(EXACT_SALES).alias("sales_exact"))
+                                         F.sum("sales_exact").cast(EXACT_SALES).alias("sales_exact"),
+                                         F.sum("sales_huge").alias("sales_huge"))
 
 
 def exact_sales_batches(spark: SparkSession, work: str, grace_ms: int = 0):
