@@ -171,3 +171,10 @@ def test_table_evolve_adds_columns_only(spark, sf_small):
         raise AssertionError("type change accepted")
     except ColumnTypeChange:
         pass
+
+
+def test_out_of_range_epochs_become_null(spark):
+    # Registration times made up for this test: one normal, one far beyond year 9999.
+    df = spark.createDataFrame([(1519269649108,), (9_000_000_000_000_000,), (None,)], "registertime long")
+    got = [r.registertime for r in users.convert_timestamp(df, "registertime").collect()]
+    assert str(got[0]) == "2018-02-22 03:20:49.108000" and got[1] is None and got[2] is None

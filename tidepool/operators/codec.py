@@ -71,15 +71,33 @@ def from_raw(col: Column, branch: tuple[str, str | None]) -> Column:
     """Turn a decoded raw value into its Spark type (logical timestamps)."""
     prim, logical = branch
     if prim == "long" and logical == "timestamp-millis":
-        return F.timestamp_millis(col)
+        return timestamp_from_millis(col)
     if prim == "long" and logical == "local-timestamp-millis":
         return ntz_from_millis(col)
     return col
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the range Spark timestamps cover.
+MIN_TIMESTAMP_MS = -62135596800000
+MAX_TIMESTAMP_MS = 253402300799999
+
+
+def in_timestamp_range(ms: Column) -> Column:
+    return ms.between(F.lit(MIN_TIMESTAMP_MS), F.lit(MAX_TIMESTAMP_MS))
+
+
 def ntz_from_millis(ms: Column) -> Column:
-    """Epoch milliseconds read as a wall-clock time, independent of session zone."""
-    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch milliseconds read as a wall-clock time, independent of session zone.
+
+    Numbers outside the representable range give null instead of failing.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(in_timestamp_range(ms), F.timestamp_add("MILLISECOND", ms, epoch))
+
+
+def timestamp_from_millis(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp, fraction kept; null outside the representable range."""
+    return F.when(in_timestamp_range(ms), F.timestamp_millis(ms))
 
 
 def header_schema_id(value: Column) -> Column:

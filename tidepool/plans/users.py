@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.codec import timestamp_from_millis
 from tidepool.session import run_dir
 from tidepool.sources.logs import distinct_records, read_table
 from tidepool.sources.tables import SinkTable
@@ -25,7 +26,7 @@ def table_name(template: str, topic: str) -> str:
 
 def convert_timestamp(df: DataFrame, field: str) -> DataFrame:
     """Epoch milliseconds to a timestamp, keeping the fraction; null stays null."""
-    return df.withColumn(field, F.timestamp_millis(F.col(field)))
+    return df.withColumn(field, timestamp_from_millis(F.col(field)))
 
 
 def user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def table_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     if middle is not None:
         late = log.where(F.col("record_ts") > F.lit(middle))
         table.append(late.select("log_partition", "log_offset", *USER_FIELDS,
-                                 F.timestamp_millis("registertime").alias("registered_at")))
+                                 timestamp_from_millis(F.col("registertime")).alias("registered_at")))
     return table.read()
 
 
@@ -90,7 +91,7 @@ def newest(records: DataFrame, n: int = 10) -> DataFrame:
         k *= 2
     best = top.dropDuplicates(["log_partition", "log_offset"]).orderBy(*order).limit(n)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "registertime", F.timestamp_millis("registertime").alias("registered_at"),
+    return ranked.select("rank", "registertime", timestamp_from_millis(F.col("registertime")).alias("registered_at"),
                          "userid", "regionid", "gender")
 
 
