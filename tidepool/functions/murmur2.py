@@ -130,4 +130,6 @@ def key_partition(key: Column, partitions: int) -> Column:
             out[present] = ((h & np.uint32(0x7FFFFFFF)) % np.uint32(partitions)).astype(np.int32)
         return out
 
-    return pick(key)
+    # Nondeterministic only to the optimizer: it keeps inferred filters from
+    # copying the call, so each plan branch hashes every key once.
+    return pick.asNondeterministic()(key)
