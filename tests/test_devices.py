@@ -118,3 +118,11 @@ def test_interval_bucket_size_does_not_change_result(spark, sf_mid):
                                                  bucket_ms=60_000).select(*cols).collect()))
     assert whole == small and len(whole) > 100
     assert sum(1 for r in whole if r[4] is None) == log.where("record_key is not null").select("record_key").distinct().count()
+
+
+def test_threshold_history_matches_sql(spark, sf_mid):
+    from tests.compare import duckdb_rows
+
+    got = devices.device_threshold_history(spark, sf_mid)
+    want = duckdb_rows(sf_mid, devices.DEVICE_THRESHOLD_HISTORY_SQL)
+    assert_same_rows(got, want, ["record_key", "valid_from", "log_partition", "log_offset"])

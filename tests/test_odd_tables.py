@@ -35,6 +35,10 @@ JOBS = {
     "telemetry_to_json": (telemetry.telemetry_to_json, POS),
     "windowed_fold": (telemetry.windowed_fold, ["record_key", "window_start"]),
     "device_snapshot": (devices.device_snapshot, ["record_key"]),
+    "device_threshold_history": (devices.device_threshold_history, ["record_key", "valid_from", "log_partition",
+                                                                    "log_offset"]),
+    "sensor_lateness_profile": (sales.sensor_lateness_profile, ["log_partition", "grace_seconds"]),
+    "consumer_lag": (logs.consumer_lag, ["group_id", "topic", "log_partition"]),
     "device_enrichment": (devices.device_enrichment, POS),
     "critical_temperature_alerts": (devices.critical_temperature_alerts, POS),
     "sensor_alerts_at_record_time": (sensors.sensor_alerts_at_record_time, POS),

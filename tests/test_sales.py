@@ -68,3 +68,9 @@ def test_sales_tolerate_absurd_prices(spark):
     import numpy as np
 
     assert got[0].total_sales == 10.5 + float(np.float32(3.0e30))
+
+
+def test_sensor_lateness_profile_matches_sql(spark, sf_mid):
+    got = sales.sensor_lateness_profile(spark, sf_mid)
+    want = duckdb_rows(sf_mid, sales.SENSOR_LATENESS_PROFILE_SQL)
+    assert_same_rows(got, want, ["log_partition", "grace_seconds"])

@@ -72,6 +72,30 @@ def threshold_intervals(changelog: DataFrame) -> DataFrame:
         "record_key", "valid_from", "valid_to", "threshold")
 
 
+def threshold_history(changelog: DataFrame) -> DataFrame:
+    """Each device's threshold over time: one row per changelog record in force.
+
+    ``valid_from`` is the record time, ``valid_to`` the time the next record of
+    the device replaces it (null while current); a record replaced at the same
+    instant is never in force and is left out.  Deletes appear as rows with
+    ``deleted`` set, so a reading in that span had no device.
+    """
+    devices = distinct_records(changelog)
+    intervals = validity_intervals(
+        devices.select("record_key", "record_ts", "log_offset", "log_partition",
+                       F.col("device.temperature_threshold").alias("temperature_threshold"),
+                       F.col("device").isNull().alias("deleted")),
+        "record_key", "record_ts", ["log_offset", "log_partition"])
+    live = intervals.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    return live.select("record_key", "valid_from", "valid_to", "temperature_threshold", "deleted",
+                       "log_partition", "log_offset")
+
+
+def device_threshold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every device threshold, for auditing graded readings."""
+    return threshold_history(read_table(spark, tables_dir, "device_changelog"))
+
+
 def grade_readings(readings_df: DataFrame, intervals: DataFrame, bounds: tuple[int, int],
                    clock=None, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Alerts for readings above the threshold in force at their record time."""
@@ -99,3 +123,15 @@ def publish_alerts(alerts: DataFrame, out_dir: str) -> None:
     value = F.to_json(F.struct(*[c for c in ALERT_COLUMNS if c not in ("log_partition", "log_offset")]))
     (alerts.select(F.col("id").cast("string").alias("record_key"), value.alias("value"))
      .write.mode("append").parquet(out_dir))
+
+
+# Check SQL (DuckDB) stating what the history returns; tables are views under their names.
+DEVICE_THRESHOLD_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM device_changelog WHERE record_key IS NOT NULL),
+i AS (SELECT record_key, record_ts AS valid_from,
+             lead(record_ts) OVER (PARTITION BY record_key ORDER BY record_ts, log_offset, log_partition) AS valid_to,
+             device.temperature_threshold AS temperature_threshold, device IS NULL AS deleted,
+             log_partition, log_offset
+      FROM d)
+SELECT * FROM i WHERE valid_to IS NULL OR valid_to > valid_from
+"""

@@ -84,6 +84,11 @@ def purchase_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return lateness_profile(read_table(spark, tables_dir, "purchase_records"))
 
 
+def sensor_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropped-reading counts per sensor-log partition for several grace periods."""
+    return lateness_profile(read_table(spark, tables_dir, "sensor_readings"))
+
+
 def summary_per_minute(table: DataFrame) -> DataFrame:
     """Per category and minute of ``txn_ts``: total quantity and exact revenue."""
     summary = tumbling_aggregate(table, ["category"], "txn_ts", {
@@ -219,3 +224,6 @@ WINDOW w AS (PARTITION BY category, epoch_ms(txn_ts) // 60000 ORDER BY txn_ts, t
 SUMMARY_CHANGES_FIRST_100_SQL = """
 WITH head AS (SELECT * FROM purchase_table ORDER BY txn_ts, transaction_id LIMIT 100)
 """ + SUMMARY_CHANGE_STREAM_SQL.replace("FROM purchase_table", "FROM head")
+
+SENSOR_LATENESS_PROFILE_SQL = LATENESS_PROFILE_SQL.replace(
+    "SELECT DISTINCT * FROM purchase_records", "SELECT DISTINCT log_partition, log_offset, record_ts FROM sensor_readings")
