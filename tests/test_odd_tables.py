@@ -42,6 +42,7 @@ JOBS = {
     "device_enrichment": (devices.device_enrichment, POS),
     "critical_temperature_alerts": (devices.critical_temperature_alerts, POS),
     "sensor_alerts_at_record_time": (sensors.sensor_alerts_at_record_time, POS),
+    "sensor_minute_summary": (sensors.sensor_minute_summary, ["sensor_id", "window_start"]),
     "encode_sensor_readings": (sensors.encode_sensor_readings, POS),
     "keyed_text_ingest": (console.keyed_text_ingest, ["line_no"]),
     "latest_line_by_key": (console.latest_line_by_key, ["record_key"]),

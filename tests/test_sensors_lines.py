@@ -100,3 +100,9 @@ def test_keyed_log_replay(spark, sf_small):
     assert list(replay.log_offset) == list(range(len(replay)))
     ok = records.where("error is null").orderBy("line_no").toPandas()
     assert list(replay.record_key) == list(ok.record_key)
+
+
+def test_minute_summary_matches_sql(spark, sf_mid):
+    got = sensors.sensor_minute_summary(spark, sf_mid)
+    want = duckdb_rows(sf_mid, sensors.SENSOR_MINUTE_SUMMARY_SQL)
+    assert_same_rows(got, want, ["sensor_id", "window_start"], rel=1e-6)

@@ -78,6 +78,45 @@ def skipped_for_nulls(spark: SparkSession, tables_dir: str) -> int:
     return readings.where(~encodable(readings)).count()
 
 
+def measured(col: str):
+    """The measurement, or null when it is NaN, so aggregates skip both."""
+    return F.when(~F.isnan(col), F.col(col))
+
+
+def minute_summary(readings: DataFrame, grace_ms: int = 0) -> DataFrame:
+    """Per sensor and minute of record time: reading count and temperature/humidity statistics.
+
+    Lateness is judged exactly per log partition (stream time), as for the
+    sales summary; readings without a sensor id are skipped; NaN and null
+    measurements count as readings but not in the statistics.  The hot
+    sensor costs one partial aggregate row per task.
+    """
+    from tidepool.operators.lateness import is_late, with_stream_time
+    from tidepool.operators.windows import tumbling_aggregate
+
+    timed = with_stream_time(readings)
+    admitted = timed.where(~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms)
+                           & F.col("sensor_id").isNotNull())
+    stats = tumbling_aggregate(admitted, ["sensor_id"], "record_ts", {
+        "readings": F.count(F.lit(1)),
+        "min_temperature": F.min(measured("temperature")),
+        "max_temperature": F.max(measured("temperature")),
+        "avg_temperature": F.avg(measured("temperature")),
+        "min_humidity": F.min(measured("humidity")),
+        "max_humidity": F.max(measured("humidity")),
+        "avg_humidity": F.avg(measured("humidity")),
+    })
+    return stats.select("sensor_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                        F.timestamp_millis("window_end_ms").alias("window_end"), "readings",
+                        "min_temperature", "max_temperature", "avg_temperature",
+                        "min_humidity", "max_humidity", "avg_humidity")
+
+
+def sensor_minute_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sensor one-minute reading statistics with exact zero-grace lateness."""
+    return minute_summary(read_table(spark, tables_dir, "sensor_readings"))
+
+
 SENSOR_ALERTS_AT_RECORD_TIME_SQL = """
 SELECT DISTINCT log_partition, log_offset, sensor_id,
        CASE WHEN temperature > 35 AND NOT isnan(temperature) THEN 'HIGH_TEMPERATURE' ELSE 'LOW_HUMIDITY' END
@@ -89,3 +128,18 @@ FROM sensor_readings
 WHERE sensor_id IS NOT NULL
   AND ((temperature > 35 AND NOT isnan(temperature)) OR (humidity < 20 AND NOT isnan(humidity)))
 """
+
+SENSOR_MINUTE_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sensor_readings),
+t AS (SELECT *, (epoch_ms(record_ts) // 60000) * 60000 AS ws,
+             MAX(epoch_ms(record_ts)) OVER (PARTITION BY log_partition ORDER BY log_offset
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st
+      FROM d),
+a AS (SELECT *, CASE WHEN NOT isnan(temperature) THEN temperature END AS t,
+             CASE WHEN NOT isnan(humidity) THEN humidity END AS h
+      FROM t WHERE (st IS NULL OR ws + 60000 > st) AND sensor_id IS NOT NULL)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       COUNT(*) AS readings, MIN(t) AS min_temperature, MAX(t) AS max_temperature, AVG(t) AS avg_temperature,
+       MIN(h) AS min_humidity, MAX(h) AS max_humidity, AVG(h) AS avg_humidity
+FROM a GROUP BY sensor_id, ws
+"""
