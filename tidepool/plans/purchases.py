@@ -18,7 +18,7 @@ from tidepool.functions.murmur2 import key_partition
 from tidepool.operators.windows import number_rows
 from tidepool.session import run_dir
 from tidepool.sources.logs import distinct_records, read_table
-from tidepool.sources.tables import MarkStore, increment
+from tidepool.sources.tables import MarkStore, from_micros, increment, utc
 from tidepool.streaming.versions import BatchOutput
 
 PAYLOAD = ["transaction_id", "product_id", "category", "quantity", "price"]
@@ -119,7 +119,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, work: str, now: dt.datetime
     """
     audited = audit(read_table(spark, tables_dir, "purchase_records")).cache()
     quarantine(audited, f"{work}/quarantine")
-    insert = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    insert = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     table_rows(audited, F.lit(insert)).write.mode("append").parquet(f"{work}/sales_transactions")
     audited.unpersist()
     marks = MarkStore(spark, f"{work}/marks")
@@ -127,7 +127,8 @@ def run_ingest(spark: SparkSession, tables_dir: str, work: str, now: dt.datetime
     clock = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     polled = increment(spark.read.parquet(f"{work}/sales_transactions"), "txn_ts", mark, clock)
     publish_rows(polled).write.mode("append").parquet(f"{work}/sales-transactions")
-    new_mark = spark.read.parquet(f"{work}/sales-transactions").agg(F.max(F.timestamp_millis("timestamp"))).first()[0]
+    newest_ms = spark.read.parquet(f"{work}/sales-transactions").agg(F.max("timestamp")).first()[0]
+    new_mark = from_micros(newest_ms * 1000) if newest_ms is not None else None
     if new_mark is not None and new_mark > mark:
         marks.store(step + 1, new_mark)
     return {"mark": new_mark or mark}
@@ -145,8 +146,9 @@ def table_increment(spark: SparkSession, tables_dir: str, mark: dt.datetime = IN
     high-water mark reaches the driver).
     """
     rows = increment(read_table(spark, tables_dir, "purchase_table"), "txn_ts", mark, now, delay)
-    new_mark = rows.agg(F.max("txn_ts")).first()[0] or mark
-    return rows.withColumn("new_mark", F.lit(new_mark).cast("timestamp"))
+    newest = rows.agg(F.max(F.unix_micros("txn_ts"))).first()[0]
+    new_mark = F.timestamp_micros(F.lit(newest)) if newest is not None else F.lit(utc(mark))
+    return rows.withColumn("new_mark", new_mark.cast("timestamp"))
 
 
 class PollJob:
@@ -172,10 +174,9 @@ class PollJob:
         rows = increment(read_table(self.spark, self.tables_dir, "purchase_table"), "txn_ts", mark, now, self.delay)
         seen = Observation(f"poll-{poll_no}")
         self.output.write(poll_no, rows.select("transaction_id", "txn_ts", F.lit(poll_no).alias("poll_no"))
-                          .observe(seen, F.max("txn_ts").alias("newest")))
+                          .observe(seen, F.max(F.unix_micros("txn_ts")).alias("newest")))
         newest = seen.get["newest"]
-        if newest is not None and newest.tzinfo is not None:
-            newest = newest.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        newest = from_micros(newest) if newest is not None else None
         self.marks.store(poll_no, newest if newest is not None and newest > mark else mark)
 
     def returned(self) -> DataFrame:

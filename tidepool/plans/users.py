@@ -59,13 +59,13 @@ def table_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     their types; earlier rows read the new column as null.
     """
     log = distinct_records(read_table(spark, tables_dir, "user_signups"))
-    bounds = log.agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi")).first()
-    middle = bounds.lo + (bounds.hi - bounds.lo) / 2 if bounds.lo is not None else None
+    bounds = log.agg(F.min(F.unix_micros("record_ts")).alias("lo"), F.max(F.unix_micros("record_ts")).alias("hi")).first()
+    middle = F.timestamp_micros(F.lit((bounds.lo + bounds.hi) // 2)) if bounds.lo is not None else None
     table = SinkTable(spark, run_dir(spark, "table-evolve"), "users")
-    early = log.where(F.col("record_ts") <= F.lit(middle)) if middle is not None else log
+    early = log.where(F.col("record_ts") <= middle) if middle is not None else log
     table.append(early.select("log_partition", "log_offset", *USER_FIELDS))
     if middle is not None:
-        late = log.where(F.col("record_ts") > F.lit(middle))
+        late = log.where(F.col("record_ts") > middle)
         table.append(late.select("log_partition", "log_offset", *USER_FIELDS,
                                  timestamp_from_millis(F.col("registertime")).alias("registered_at")))
     return table.read()

@@ -73,11 +73,31 @@ def append_jdbc(records: DataFrame, url: str, table: str, properties: dict | Non
     records.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def utc(moment: dt.datetime) -> dt.datetime:
+    """A datetime pinned to UTC: naive values are read as UTC wall time.
+
+    Spark turns an aware datetime into the right instant whatever the session
+    or process time zone, which a naive one would not guarantee.
+    """
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment
+
+
+def from_micros(micros: int) -> dt.datetime:
+    """Epoch microseconds (as Spark's ``unix_micros`` gives them) to naive UTC."""
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
 def increment(table: DataFrame, ts_col: str, mark: dt.datetime, now: dt.datetime,
               delay: dt.timedelta = dt.timedelta(seconds=5)) -> DataFrame:
-    """Rows with ``mark < ts < now - delay``; the range is pushed to the scan."""
-    upper = now - delay
-    return table.where((F.col(ts_col) > F.lit(mark)) & (F.col(ts_col) < F.lit(upper)))
+    """Rows with ``mark < ts < now - delay``; the range is pushed to the scan.
+
+    Naive datetimes are taken as UTC.
+    """
+    upper = utc(now) - delay
+    return table.where((F.col(ts_col) > F.lit(utc(mark))) & (F.col(ts_col) < F.lit(upper)))
 
 
 class MarkStore:
@@ -96,7 +116,7 @@ class MarkStore:
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def store(self, step: int, mark: dt.datetime) -> None:
-        micros = int((mark - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+        micros = int((utc(mark) - utc(EPOCH)) / dt.timedelta(microseconds=1))
         body = json.dumps({"step": step, "mark_us": micros}).encode("utf-8")
         path = self._path(f"{self.root}/mark-{step:08d}-{uuid.uuid4().hex}.json")
         out = self._fs.create(path, False)
@@ -124,5 +144,5 @@ class MarkStore:
         for status in marks:
             latest = self._read(status)
             if latest is not None:
-                return latest["step"], dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest["mark_us"])
+                return latest["step"], from_micros(latest["mark_us"])
         return 0, default
