@@ -85,7 +85,7 @@ def test_asof_bucket_size_does_not_change_result(spark, sf_mid):
 
 
 def test_changing_table_cases(spark):
-    """Threshold 35 from t=10, 38 from t=30, deleted at t=50; readings of 40."""
+    """Threshold 35 from t=10, 38 from t=30, deleted at t=50; readings of 40 (all made up for this test)."""
     from datetime import datetime, timedelta
 
     t0 = datetime(2026, 3, 2, 6, 0, 0)

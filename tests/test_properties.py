@@ -1,3 +1,5 @@
+"""Property tests over changelogs and logs that hypothesis makes up for each example."""
+
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
