@@ -51,6 +51,10 @@ class Replay:
             (self.sliced.where(F.col("_slice") == s).drop("_slice").coalesce(1)
              .write.mode("errorifexists").parquet(f"{self.folder}/slice-{s:05d}"))
 
+    def release(self) -> None:
+        """Drop the cached slices once the replay has been published in full."""
+        self.sliced.unpersist()
+
     def stream(self) -> DataFrame:
         return (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1)
                 .parquet(f"{self.folder}/slice-*"))

@@ -68,6 +68,7 @@ def category_sales_stream(spark: SparkSession, tables_dir: str, batches: int = 4
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
     run_with_restart(start, replay.publish, batches, stop_after)
+    replay.release()
     return finish_sales(sums.latest())
 
 
@@ -104,6 +105,7 @@ def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int =
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
     run_with_restart(start, replay.publish, batches, stop_after)
+    replay.release()
     return summary.latest()
 
 
@@ -137,4 +139,5 @@ def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
     run_with_restart(start, replay.publish, batches, stop_after)
+    replay.release()
     return table.latest()

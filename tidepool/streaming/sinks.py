@@ -32,6 +32,7 @@ def _run(replay: Replay, each, work: str, batches: int, stop_after: int) -> None
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
     run_with_restart(start, replay.publish, batches, stop_after)
+    replay.release()
 
 
 def sensor_alerts_stream_restart(spark: SparkSession, tables_dir: str, batches: int = 4,

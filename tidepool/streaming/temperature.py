@@ -67,6 +67,7 @@ def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
     run_with_restart(start, replay.publish, batches, stop_after)
+    replay.release()
     return finish_maxima(maxima.latest())
 
 
@@ -135,4 +136,6 @@ def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: i
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
     run_with_restart(start, publish, batches, stop_after)
+    reading_replay.release()
+    device_replay.release()
     return alerts.read(ALERT_SCHEMA)
