@@ -19,3 +19,9 @@ def test_device_upsert_equals_snapshot(spark, sf_mid):
     got = sinks.device_table_upsert(spark, sf_mid)
     want = devices.device_snapshot(spark, sf_mid).toPandas()
     assert_same_rows(got, want, ["record_key"])
+
+
+def test_enrichment_stream_equals_batch_once_table_is_current(spark, sf_small):
+    got = sinks.device_enrichment_stream(spark, sf_small)
+    want = devices.device_enrichment(spark, sf_small).toPandas()
+    assert_same_rows(got, want, ["log_partition", "log_offset"])

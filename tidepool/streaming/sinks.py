@@ -90,9 +90,9 @@ def merge_devices(prev: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_by_key(prev.unionByName(rows), "record_key", ["log_offset", "log_partition"])
 
 
-def device_table_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
-    """The device table maintained from the changelog stream, with deletes."""
-    work = run_dir(spark, "device-table-upsert")
+def maintain_device_table(spark: SparkSession, tables_dir: str, work: str, batches: int = 4,
+                          stop_after: int = 2) -> BatchVersions:
+    """Run the changelog stream into a versioned device table under ``work``."""
     replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "device_changelog"), batches))
     table = BatchVersions(spark, f"{work}/devices", DEVICE_TABLE)
 
@@ -100,4 +100,55 @@ def device_table_upsert(spark: SparkSession, tables_dir: str, batches: int = 4,
         table.write(batch_id, merge_devices(table.before(batch_id), batch))
 
     _run(replay, each, work, batches, stop_after)
+    return table
+
+
+def current_devices(table: BatchVersions) -> DataFrame:
+    """The live rows of the newest device table version."""
     return table.latest().where(~F.col("deleted")).select(*SNAPSHOT_COLUMNS)
+
+
+def device_table_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
+    """The device table maintained from the changelog stream, with deletes."""
+    table = maintain_device_table(spark, tables_dir, run_dir(spark, "device-table-upsert"), batches, stop_after)
+    return current_devices(table)
+
+
+ENRICHED = ("log_partition int, log_offset long, record_key string, id int, temperature int, serial string, "
+            "model string, firmware string, temperature_threshold int")
+
+
+def device_enrichment_stream(spark: SparkSession, tables_dir: str, batches: int = 4,
+                             stop_after: int = 2) -> DataFrame:
+    """Readings enriched as a stream with the device table another stream keeps current.
+
+    A stream-to-static join would keep the table as it was when the query
+    started; here every micro-batch re-reads the newest device table version,
+    so updates and deletes reach later readings.  Readings are deduplicated by
+    position (high-water mark per partition) and joined on the device key.
+    """
+    from tidepool.operators.codec import decode_tagged
+    from tidepool.operators.joins import lookup_join
+    from tidepool.plans.telemetry import registry
+
+    work = run_dir(spark, "device-enrichment-stream")
+    table = maintain_device_table(spark, tables_dir, f"{work}/table", batches, stop_after)
+    reg = registry(spark, tables_dir)
+    replay = Replay(spark, f"{work}/readings", offset_slices(read_table(spark, tables_dir, "temperature_log"), batches))
+    partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
+    enriched = BatchOutput(spark, f"{work}/enriched")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        state = partitions.before(batch_id)
+        fresh = fresh_records(batch, state).persist()
+        readings = decode_tagged(fresh, reg).where(F.col("error").isNull() & F.col("record_key").isNotNull())
+        devices = current_devices(table).select("record_key", "serial", "model", "firmware", "temperature_threshold")
+        joined = lookup_join(readings.select("log_partition", "log_offset", "record_key", "id", "temperature"),
+                             devices, "record_key")
+        enriched.write(batch_id, joined.select("log_partition", "log_offset", "record_key", "id", "temperature",
+                                               "serial", "model", "firmware", "temperature_threshold"))
+        partitions.write(batch_id, advance(state, fresh))
+        fresh.unpersist()
+
+    _run(replay, each, f"{work}/readings-query", batches, stop_after)
+    return enriched.read(ENRICHED)
