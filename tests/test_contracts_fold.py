@@ -35,3 +35,19 @@ def test_fold_matches_sequential(spark, sf_mid):
         for r in got:
             n, s = want[(r.record_key, pd.Timestamp(r.window_start))]
             assert r.records == n and abs(r.smoothed_temperature - s) < 1e-9
+
+
+def test_auto_registration(spark, sf_small):
+    import pytest
+
+    from tidepool.sources.logs import read_table
+
+    versions = read_table(spark, sf_small, "schema_versions")
+    proposals = {r.proposal_id: r.schema_json for r in read_table(spark, sf_small, "schema_proposals").collect()}
+    grown = contracts.auto_register(versions, "temperature_log-value", proposals[3])
+    new = grown.where("schema_id = 8").collect()
+    assert len(new) == 1 and new[0].version == 4 and grown.count() == versions.count() + 1
+    same = contracts.auto_register(grown, "temperature_log-value", proposals[3])
+    assert same.count() == grown.count()
+    with pytest.raises(contracts.IncompatibleSchema, match="TYPE_MISMATCH:humidity"):
+        contracts.auto_register(versions, "temperature_log-value", proposals[2])
