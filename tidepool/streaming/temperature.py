@@ -139,3 +139,56 @@ def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: i
     reading_replay.release()
     device_replay.release()
     return alerts.read(ALERT_SCHEMA)
+
+
+FEED = ("log_partition int, log_offset long, record_ts timestamp, record_key string, id int, temperature int, "
+        "value binary")
+BATCH_METRICS = "batch_id long, passed long"
+
+
+def high_temperature_stream(spark: SparkSession, tables_dir: str, threshold: int = 30, batches: int = 4,
+                            stop_after: int = 2) -> DataFrame:
+    """Forward hot readings as a restartable stream, counting them per micro-batch.
+
+    Each batch's readings at or above ``threshold`` are re-encoded with
+    version 1 of the schema and written keyed by device, exactly once; the
+    number forwarded is observed while writing and stored per batch id
+    (``<work>/metrics``) for monitoring.
+    """
+    from pyspark.sql import Observation
+
+    from tidepool.operators.codec import encode_tagged
+    from tidepool.plans.telemetry import FEED_COLUMNS, as_version
+
+    work = run_dir(spark, "high-temperature-stream")
+    reg = registry(spark, tables_dir)
+    v1_id = next(sid for sid, (v, _) in reg.versions.items() if v == 1)
+    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "temperature_log"), batches))
+    partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
+    forwarded = BatchOutput(spark, f"{work}/hot")
+    metrics = BatchOutput(spark, f"{work}/metrics")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        state = partitions.before(batch_id)
+        fresh = fresh_records(batch, state).persist()
+        hot = (as_version(decode_tagged(fresh, reg), reg, 1).where(F.col("temperature") >= threshold)
+               .select(*FEED_COLUMNS))
+        seen = Observation(f"high-temperature-{batch_id}")
+        hot = hot.observe(seen, F.count(F.lit(1)).alias("passed"))
+        forwarded.write(batch_id, hot.select(*FEED_COLUMNS, encode_tagged(hot, reg.by_version(1), v1_id).alias("value")))
+        metrics.write(batch_id, spark.createDataFrame([(batch_id, seen.get["passed"])], BATCH_METRICS))
+        partitions.write(batch_id, advance(state, fresh))
+        fresh.unpersist()
+
+    def start():
+        return (replay.stream().writeStream.foreachBatch(each)
+                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+
+    run_with_restart(start, replay.publish, batches, stop_after)
+    replay.release()
+    return forwarded.read(FEED).drop("value")
+
+
+def batch_metrics(spark: SparkSession, work: str) -> DataFrame:
+    """The per-batch counts a high-temperature stream stored under ``work``."""
+    return BatchOutput(spark, f"{work}/metrics").read(BATCH_METRICS)
