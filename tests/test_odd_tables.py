@@ -82,6 +82,8 @@ STREAM_EQUALS_BATCH = {
     "critical": ("tidepool.streaming.temperature", "critical_temperature_stream",
                  devices.critical_temperature_alerts, ["alert_timestamp"]),
     "device_table": ("tidepool.streaming.sinks", "device_table_upsert", devices.device_snapshot, []),
+    "enrichment": ("tidepool.streaming.sinks", "device_enrichment_stream", devices.device_enrichment, []),
+    "hot_feed": ("tidepool.streaming.temperature", "high_temperature_stream", telemetry.high_temperature_feed, []),
     "users_v2": ("tidepool.streaming.sinks", "user_tables_stream", users.user_tables_sync, []),
     "alert_documents": ("tidepool.streaming.sinks", "sensor_alerts_stream_restart", sensors.sensor_alert_documents,
                         ["timestamp"]),
