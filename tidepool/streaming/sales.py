@@ -10,11 +10,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.lateness import is_late
-from tidepool.plans.sales import EXACT_SALES, countable_sales, finish_sales, partial_sales
+from tidepool.plans.sales import EXACT_SALES, countable_sales, finish_sales, partial_sales, summary_sql
 from tidepool.session import run_dir
 from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records, timed_records
@@ -94,13 +96,12 @@ def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int =
     def each(changed: DataFrame, batch_id: int) -> None:
         summary.write(batch_id, upsert(summary.before(batch_id), changed, SUMMARY_KEY))
 
+    view = f"purchase_stream_{uuid.uuid4().hex[:12]}"
+
     def start():
-        stream = replay.stream().withWatermark("txn_ts", "24 hours")
-        totals = (stream.groupBy("category", F.window("txn_ts", "1 minute").alias("w"))
-                  .agg(F.sum("quantity").cast("long").alias("total_quantity"),
-                       F.sum("price").cast("decimal(20,2)").alias("total_revenue"))
-                  .select("category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "total_quantity", "total_revenue"))
+        # The same SQL statement as the batch summary, over a view of the stream;
+        # the 24-hour watermark bounds the window state like the default grace.
+        totals = summary_sql(spark, replay.stream().withWatermark("txn_ts", "24 hours"), view)
         return (totals.writeStream.outputMode("update").foreachBatch(each)
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
