@@ -9,7 +9,6 @@ temporary folder, which is what tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,8 +44,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """
     base = work_dir(spark)
     path = f"{base}/tidepool/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    hpath, fs = _filesystem(spark, path)
+    fs.mkdirs(hpath)
     return path
 
 
