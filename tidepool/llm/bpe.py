@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space before a visible character always starts a pre-token, so a text may be cut there first.
 WORD_START = r" (?=\S)"
 #: Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

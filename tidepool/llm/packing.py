@@ -9,6 +9,7 @@ others keep their full sequences, exchange the documents of the rest and pack ag
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -24,7 +25,8 @@ from tidepool.llm.staging import written
 PIECES_PER_PARTITION = 200_000
 ROUNDS = 4
 WORD_START = r" (?=\S)"
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a task remembers; the memory is emptied when full.
+REMEMBERED_WORDS = 100_000
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -41,6 +43,7 @@ def tokenised_pieces(spark: SparkSession, docs: DataFrame, tokenizer_json: str,
 
     @F.arrow_udf(PIECE)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core; more threads only take memory
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)
@@ -52,8 +55,10 @@ def tokenised_pieces(spark: SparkSession, docs: DataFrame, tokenizer_json: str,
             words = [first, *(" " + word for word in rest)]
             if len(remembered) >= REMEMBERED_WORDS:
                 remembered.clear()
-            if new := [w for w in dict.fromkeys(words) if w not in remembered]:
-                for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+            new = [w for w in dict.fromkeys(words) if w not in remembered]
+            for at in range(0, len(new), 1000):
+                some = new[at:at + 1000]
+                for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                     remembered[word] = np.array(found.ids, "<u4").tobytes()
             return b"".join(map(remembered.__getitem__, words)) + end
 

@@ -26,7 +26,7 @@ from tidepool.llm.staging import written
 
 WINDOW, TRIGGER = 50, 20
 #: Bytes of text parsed at once.
-SLAB = 1 << 20
+SLAB = 1 << 18
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
 
