@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,6 +27,14 @@ def test_known_byte_vectors():
     assert avro.tag(1, b"") == bytes.fromhex("0000000001")
 
 
+def test_decode_rejects_numbers_beyond_their_type():
+    # A body made up for this test: its id needs 35 bits.
+    wide = avro.encode_body((1 << 34, 23), V1)
+    with pytest.raises(avro.DecodeError):
+        avro.decode_body(wide, V1)
+    assert avro.decode_body(avro.encode_body((-(1 << 31), (1 << 31) - 1), V1), V1) == (-(1 << 31), (1 << 31) - 1)
+
+
 def test_decode_rejects_short_and_trailing_bodies():
     # Truncated and padded bodies, made up for this test.
     for bad in (b"", bytes.fromhex("14"), bytes.fromhex("142e00"), bytes.fromhex("1480"), bytes.fromhex("142e05")):

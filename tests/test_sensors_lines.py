@@ -5,6 +5,7 @@ import pandas as pd
 
 from tidepool.functions import avro
 from tidepool.plans import console, sensors
+from tidepool.sources.lines import parse_reading, split_keyed
 from tests import brute
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -106,3 +107,11 @@ def test_minute_summary_matches_sql(spark, sf_mid):
     got = sensors.sensor_minute_summary(spark, sf_mid)
     want = duckdb_rows(sf_mid, sensors.SENSOR_MINUTE_SUMMARY_SQL)
     assert_same_rows(got, want, ["sensor_id", "window_start"], rel=1e-6)
+
+
+def test_only_one_valid_json_object_is_read(spark):
+    # Lines made up for this test: quotes of the wrong kind, further text after the object, lists and numbers.
+    lines = ['1,{"id": 1, "temperature": 20}', "2,{'id': 2}", '3,{"id": 3} and more', '4,{"id": 4},{"id": 5}', "6,[6]", "7,7", "8,", '9, {"id": 9} ']
+    df = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "line_no long, line string")
+    got = split_keyed(df).select("record_key", *parse_reading()).collect()
+    assert {r.record_key: r.id for r in got} == {"1": 1, "2": None, "3": None, "4": None, "6": None, "7": None, "8": None, "9": 9}

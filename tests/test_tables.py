@@ -1,8 +1,10 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tidepool.functions.murmur2 import key_partition, key_partition_expr, murmur2
+from tidepool.operators.codec import ntz_from_millis
 from tidepool.plans import purchases, users
 from tidepool.sources import logs
 from tests import brute
@@ -173,8 +175,10 @@ def test_table_evolve_adds_columns_only(spark, sf_small):
         pass
 
 
-def test_out_of_range_epochs_become_null(spark):
-    # Registration times made up for this test: one normal, one far beyond year 9999.
-    df = spark.createDataFrame([(1519269649108,), (9_000_000_000_000_000,), (None,)], "registertime long")
-    got = [r.registertime for r in users.convert_timestamp(df, "registertime").collect()]
-    assert str(got[0]) == "2018-02-22 03:20:49.108000" and got[1] is None and got[2] is None
+def test_every_time_that_fits_is_converted_and_the_rest_has_a_reason(spark):
+    # Registration times made up for this test: one normal, one beyond year 9999, one that no timestamp can hold.
+    df = spark.createDataFrame([(1, 1519269649108), (2, 9_000_000_000_000_000), (3, 10_000_000_000_000_000), (4, None)], "n int, registertime long")
+    times = users.convert_timestamp(df, "registertime").select(F.unix_millis("registertime"), ntz_from_millis(F.lit(9_000_000_000_000_000)).cast("string"))
+    got = times.collect()
+    assert [r[0] for r in got] == [1519269649108, 9_000_000_000_000_000, None, None] and got[0][1] == "+287168-08-24 16:00:00"
+    assert [(r.reason, r.records) for r in users.unconverted(df, "registertime").collect()] == [("OUT_OF_RANGE", 1)]

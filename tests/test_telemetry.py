@@ -32,14 +32,15 @@ def test_gate_accepts_registered_ids(spark, sf_mid):
     got = telemetry.contract_gate(spark, sf_mid).toPandas()
     log = brute.distinct(brute.table(sf_mid, "temperature_log"))
     assert len(got) == len(log)
-    registered = {1, 2, 7}
+    reasons = {}
+    for r in log.itertuples():
+        tagged = r.value is not None and len(r.value) >= 5 and r.value[0] == 0
+        schema_id = int.from_bytes(r.value[1:5], "big", signed=True) if tagged else None
+        reasons[r.log_partition, r.log_offset] = (
+            None if r.value is None or schema_id in (1, 2, 7) else "UNREGISTERED" if tagged else "NO_SCHEMA_ID")
+    assert {"NO_SCHEMA_ID", "UNREGISTERED", None} == set(reasons.values())
     for r in got.itertuples():
-        if r.accepted:
-            assert r.reason is None and (pd.isna(r.schema_id) or int(r.schema_id) in registered)
-        else:
-            assert r.reason in ("NO_SCHEMA_ID", "UNREGISTERED")
-            if r.reason == "UNREGISTERED":
-                assert int(r.schema_id) not in registered
+        assert r.reason == reasons[r.log_partition, r.log_offset] and r.accepted == (r.reason is None)
 
 
 def _ok(decoded):
@@ -130,5 +131,15 @@ def test_run_consumer_commits_after_processing(spark, sf_small):
     old = offsets[(offsets.group_id == "max-temp-app") & (offsets.topic == "temperature_log")]
     for p, c in zip(old.log_partition, old.committed_offset):
         ends[p] = max(ends.get(p, c), c)  # a commit never moves backwards
-    commits = {r.log_partition: r.committed_offset for r in load_offsets(spark, f"{work}/offsets").collect()}
-    assert commits == ends
+
+    def commits():
+        rows = load_offsets(spark, f"{work}/offsets").toPandas()
+        own = (rows.group_id == "max-temp-app") & (rows.topic == "temperature_log")
+        assert dict(zip(rows[own].log_partition, rows[own].committed_offset)) == ends
+        return set(zip(rows[~own].group_id, rows[~own].topic, rows[~own].log_partition, rows[~own].committed_offset))
+
+    others = offsets[~offsets.index.isin(old.index)]
+    assert commits() == set(zip(others.group_id, others.topic, others.log_partition, others.committed_offset))
+    assert telemetry.run_consumer(spark, sf_small, "max-temp-app", 2, f"{work}/out", f"{work}/offsets") == {"decoded": 0, "skipped": 0}
+    assert spark.read.parquet(f"{work}/out").count() == counts["decoded"]
+    commits()

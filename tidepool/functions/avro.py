@@ -111,10 +111,12 @@ def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
 def _read_value(buf: bytes, pos: int, prim: str):
     if prim == "null":
         return None, pos
-    if prim == "int":
-        return _read_varint(buf, pos, 5)
-    if prim == "long":
-        return _read_varint(buf, pos, 10)
+    if prim in ("int", "long"):
+        number, pos = _read_varint(buf, pos, 5 if prim == "int" else 10)
+        limit = 1 << (31 if prim == "int" else 63)
+        if not -limit <= number < limit:
+            raise DecodeError(f"number does not fit {prim}")
+        return number, pos
     if prim == "boolean":
         if pos >= len(buf) or buf[pos] > 1:
             raise DecodeError("bad boolean")

@@ -77,22 +77,28 @@ def from_raw(col: Column, branch: tuple[str, str | None]) -> Column:
     return col
 
 
-# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the range Spark timestamps cover.
-MIN_TIMESTAMP_MS = -62135596800000
-MAX_TIMESTAMP_MS = 253402300799999
+# Timestamps are 64-bit microseconds, so these are the first and last milliseconds they can hold.
+MIN_TIMESTAMP_MS = -(2**63 // 1000)
+MAX_TIMESTAMP_MS = 2**63 // 1000
 
 
 def in_timestamp_range(ms: Column) -> Column:
     return ms.between(F.lit(MIN_TIMESTAMP_MS), F.lit(MAX_TIMESTAMP_MS))
 
 
+def timestamp_problem(ms: Column) -> Column:
+    """``OUT_OF_RANGE`` for a number of milliseconds that no timestamp can hold, else null."""
+    return F.when(~in_timestamp_range(ms), F.lit("OUT_OF_RANGE"))
+
+
 def ntz_from_millis(ms: Column) -> Column:
     """Epoch milliseconds read as a wall-clock time, independent of session zone.
 
     Numbers outside the representable range give null instead of failing.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(in_timestamp_range(ms), F.timestamp_add("MILLISECOND", ms, epoch))
+    days, rest = F.floor(ms / 86_400_000), F.pmod(ms, F.lit(86_400_000))
+    midnight = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")).cast("timestamp_ntz")
+    return F.when(in_timestamp_range(ms), F.timestamp_add("MILLISECOND", rest, midnight))
 
 
 def timestamp_from_millis(ms: Column) -> Column:

@@ -10,7 +10,7 @@ the shop's reports define revenue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.lateness import MINUTE_MS, is_late, late_records, lateness_profile, with_stream_time
@@ -35,24 +35,28 @@ def countable_sales(admitted: DataFrame) -> DataFrame:
                           & F.col("price").isNotNull() & ~F.isnan("price"))
 
 
+def exact_sum(values: Column) -> Column:
+    """Exact decimal sum, or null if a value or the sum does not fit the type."""
+    return F.when(F.count(values) == F.count(F.lit(1)), F.try_sum(values)).cast(EXACT_SALES)
+
+
 def partial_sales(usable: DataFrame) -> DataFrame:
     """Per category and minute: quantity and an exact decimal sum of price.
 
     Summing exactly makes the total independent of the order rows are added
     in, so a stream that adds batch by batch ends with the batch job's value.
-    A price too large for the exact type is summed as a double on the side
-    instead of failing the job.
+    Where a price or the sum is too large for the exact type, the sum of the
+    prices as doubles takes its place.
     """
-    exact = F.col("price").try_cast(EXACT_SALES)
     return tumbling_aggregate(usable, ["category"], "record_ts", {
         "total_quantity": F.sum("quantity").cast("long"),
-        "sales_exact": F.sum(exact),
-        "sales_huge": F.sum(F.when(exact.isNull(), F.col("price").cast("double"))),
+        "sales_exact": exact_sum(F.col("price").try_cast(EXACT_SALES)),
+        "sales_double": F.sum(F.col("price").cast("double")),
     }).withColumnRenamed("window_start_ms", "window_start").withColumnRenamed("window_end_ms", "window_end")
 
 
 def finish_sales(partial: DataFrame) -> DataFrame:
-    total = F.coalesce(F.col("sales_exact").cast("double"), F.lit(0.0)) + F.coalesce("sales_huge", F.lit(0.0))
+    total = F.coalesce(F.col("sales_exact").cast("double"), "sales_double")
     return partial.select("category", "window_start", "window_end", "total_quantity", total.alias("total_sales"))
 
 

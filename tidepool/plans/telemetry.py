@@ -77,9 +77,8 @@ def gate(log: DataFrame, versions: DataFrame, subject: str = SUBJECT) -> DataFra
 
 def contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the temperature log into records with a registered schema and the rest."""
-    log = distinct_records(read_table(spark, tables_dir, "temperature_log"))
-    gated = gate(log, read_table(spark, tables_dir, "schema_versions"))
-    return gated.select(*POSITION, "schema_id", "accepted", "reason")
+    gated = gate(read_table(spark, tables_dir, "temperature_log"), read_table(spark, tables_dir, "schema_versions"))
+    return distinct_records(gated.select(*POSITION, "schema_id", "accepted", "reason"))
 
 
 def write_gated(gated: DataFrame, accepted_dir: str, rejected_dir: str, strict: bool = False) -> None:
@@ -125,9 +124,9 @@ def read_as_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consume(spark: SparkSession, tables_dir: str, group_id: str, reader_version: int) -> DataFrame:
     """Records a consumer group reads next, decoded through a reader version."""
     reg = registry(spark, tables_dir)
-    log = distinct_records(read_table(spark, tables_dir, "temperature_log"))
     committed = group_offsets(read_table(spark, tables_dir, "reader_offsets"), group_id, "temperature_log")
-    return as_version(decode_tagged(resume_after(log, committed), reg), reg, reader_version)
+    new = distinct_records(resume_after(read_table(spark, tables_dir, "temperature_log"), committed))
+    return as_version(decode_tagged(new, reg), reg, reader_version)
 
 
 def telemetry_v1_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,26 +144,23 @@ def run_consumer(spark: SparkSession, tables_dir: str, group_id: str, reader_ver
                  out_dir: str, offsets_dir: str) -> dict:
     """Process what a group has not read yet, then commit its next offsets.
 
-    Undecodable records are counted and skipped.  Commits are written only
-    after the output, so a failure in between re-reads rather than loses.
+    Commits are kept in ``offsets_dir``, which starts from the ``reader_offsets`` table, so
+    the next run goes on where this one ended.  Undecodable records are counted and
+    skipped.  Commits are written only after the output, so a failure in between re-reads
+    rather than loses.
     """
-    from tidepool.sources.logs import next_offsets, store_offsets
+    from tidepool.sources.logs import load_offsets, next_offsets, store_offsets, with_commits
 
+    topic = "temperature_log"
     reg = registry(spark, tables_dir)
-    offsets = read_table(spark, tables_dir, "reader_offsets")
-    log = distinct_records(read_table(spark, tables_dir, "temperature_log"))
-    pending = decode_tagged(resume_after(log, group_offsets(offsets, group_id, "temperature_log")), reg)
+    offsets = load_offsets(spark, offsets_dir, read_table(spark, tables_dir, "reader_offsets"))
+    log = read_table(spark, tables_dir, topic)
+    ends = next_offsets(log.select(*POSITION), topic)
+    new = distinct_records(resume_after(log, group_offsets(offsets, group_id, topic)))
+    pending = decode_tagged(new, reg)
     counts = {r.error: r.n for r in pending.groupBy("error").agg(F.count(F.lit(1)).alias("n")).collect()}
     as_version(pending, reg, reader_version).write.mode("append").parquet(out_dir)
-    ends = next_offsets(log.select(*POSITION), "temperature_log")
-    reached = ends.select(F.lit(group_id).alias("group_id"), "topic", "log_partition",
-                          F.col("end_offset").alias("committed_offset"))
-    before = offsets.where((F.col("group_id") == group_id) & (F.col("topic") == "temperature_log")).select(
-        "group_id", "topic", "log_partition", "committed_offset")
-    new = (reached.unionByName(before).groupBy("group_id", "topic", "log_partition")
-           .agg(F.max("committed_offset").alias("committed_offset"))
-           .withColumn("commit_ts", F.current_timestamp()))
-    store_offsets(spark, new, offsets_dir)
+    store_offsets(spark, with_commits(offsets, group_id, topic, ends), offsets_dir)
     return {"decoded": counts.get(None, 0), "skipped": sum(v for k, v in counts.items() if k is not None)}
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.codec import timestamp_from_millis
+from tidepool.operators.codec import timestamp_from_millis, timestamp_problem
 from tidepool.session import run_dir
 from tidepool.sources.logs import distinct_records, read_table
 from tidepool.sources.tables import SinkTable
@@ -29,6 +29,12 @@ def convert_timestamp(df: DataFrame, field: str) -> DataFrame:
     return df.withColumn(field, timestamp_from_millis(F.col(field)))
 
 
+def unconverted(df: DataFrame, field: str) -> DataFrame:
+    """``reason`` and number of ``records`` whose number of milliseconds no timestamp can hold."""
+    problem = timestamp_problem(F.col(field)).alias("reason")
+    return df.select(problem).where("reason is not null").groupBy("reason").agg(F.count("*").alias("records"))
+
+
 def user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(read_table(spark, tables_dir, "user_signups")).select(*USER_FIELDS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 READING_SCHEMA = "id INT, temperature INT"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def split_keyed(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
@@ -33,5 +34,7 @@ def parse_reading(value: str = "value") -> list:
     decimals, missing fields and text that is not one JSON object give null.
     """
     parsed = F.from_json(F.col(value), READING_SCHEMA)
-    valid = F.from_json(F.col(value), "map<string,string>").isNotNull()
+    # A parser stops after the first object; as the only element of a list it must be all of the text.
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    valid = F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
     return [F.when(valid, parsed.getField(f)).alias(f) for f in ("id", "temperature")]

@@ -146,9 +146,9 @@ def resume_after(records: DataFrame, committed: DataFrame) -> DataFrame:
 def log_resume(spark: SparkSession, tables_dir: str, group_id: str = "alerts-app",
                topic: str = "sensor_readings") -> DataFrame:
     """What a named consumer group reads next: records after its commits."""
-    records = distinct_records(read_table(spark, tables_dir, topic))
     committed = group_offsets(read_table(spark, tables_dir, "reader_offsets"), group_id, topic)
-    return resume_after(records, committed).select(*TABLES[topic].fieldNames())
+    new = resume_after(read_table(spark, tables_dir, topic), committed)
+    return distinct_records(new).select(*TABLES[topic].fieldNames())
 
 
 def next_offsets(log: DataFrame, topic: str) -> DataFrame:
@@ -166,7 +166,7 @@ def commit_positions(offsets: DataFrame, ends: DataFrame, commit_ts=None) -> Dat
     groups x partitions.
     """
     commit_ts = commit_ts if commit_ts is not None else F.current_timestamp()
-    offsets = offsets.join(F.broadcast(ends.select("topic").distinct()), "topic", "left_semi")
+    offsets = offsets.where(F.col("topic").isin(LOG_TABLES))
     old = offsets.groupBy("group_id", "topic", "log_partition").agg(
         F.max("committed_offset").alias("old_offset"))
     groups = old.select("group_id", "topic").distinct()
@@ -244,14 +244,31 @@ def store_offsets(spark: SparkSession, new_commits: DataFrame, offsets_dir: str)
     return write_attempt(new_commits, offsets_dir)
 
 
-def load_offsets(spark: SparkSession, offsets_dir: str) -> DataFrame:
-    """The current (newest complete) version of an offsets table."""
+def load_offsets(spark: SparkSession, offsets_dir: str, start: DataFrame | None = None) -> DataFrame:
+    """The current (newest complete) version of an offsets table; ``start`` before the first one."""
     from tidepool.streaming.versions import newest_attempt
 
     path = newest_attempt(spark, offsets_dir)
-    if path is None:
+    if path is not None:
+        return spark.read.parquet(path)
+    if start is None:
         raise FileNotFoundError(f"no committed offsets under {offsets_dir}")
-    return spark.read.parquet(path)
+    return start
+
+
+def with_commits(offsets: DataFrame, group_id: str, topic: str, reached: DataFrame) -> DataFrame:
+    """The offsets table after one group's commit; the rows of other groups and topics stay.
+
+    ``reached`` has ``log_partition`` and ``end_offset``.  A commit never moves backwards, and
+    partitions that have no records keep theirs.
+    """
+    own = (F.col("group_id") == group_id) & (F.col("topic") == topic)
+    both = offsets.where(own).select("log_partition", "committed_offset").unionByName(
+        reached.select("log_partition", F.col("end_offset").alias("committed_offset")))
+    new = both.groupBy("log_partition").agg(F.max("committed_offset").alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "log_partition", "committed_offset",
+        F.current_timestamp().alias("commit_ts"))
+    return offsets.where(~own).unionByName(new)
 
 
 def to_log(df: DataFrame, key: F.Column, value: F.Column, record_ts: F.Column,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.lateness import is_late
-from tidepool.plans.sales import EXACT_SALES, countable_sales, finish_sales, partial_sales, summary_sql
+from tidepool.plans.sales import EXACT_SALES, countable_sales, exact_sum, finish_sales, partial_sales, summary_sql
 from tidepool.session import run_dir
 from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records, timed_records
@@ -24,7 +24,7 @@ from tidepool.streaming.replay import Replay, offset_slices, run_with_restart, t
 from tidepool.streaming.versions import BatchOutput, BatchVersions
 
 SUMS = (f"category string, window_start long, window_end long, total_quantity long, sales_exact {EXACT_SALES}, "
-        "sales_huge double")
+        "sales_double double")
 WINDOW_KEY = ["category", "window_start", "window_end"]
 
 
@@ -32,8 +32,8 @@ def merge_sums(prev: DataFrame, part: DataFrame) -> DataFrame:
     """Add a batch's partial sums to the running totals."""
     both = prev.unionByName(part.select(*prev.columns))
     return both.groupBy(*WINDOW_KEY).agg(F.sum("total_quantity").cast("long").alias("total_quantity"),
-                                         F.sum("sales_exact").cast(EXACT_SALES).alias("sales_exact"),
-                                         F.sum("sales_huge").alias("sales_huge"))
+                                         exact_sum(F.col("sales_exact")).alias("sales_exact"),
+                                         F.sum("sales_double").alias("sales_double"))
 
 
 def exact_sales_batches(spark: SparkSession, work: str, grace_ms: int = 0):
@@ -132,10 +132,11 @@ def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int
                   .dropDuplicatesWithinWatermark(["log_partition", "log_offset"]))
         totals = (countable_sales(stream).groupBy("category", F.window("record_ts", "1 minute").alias("w"))
                   .agg(F.sum("quantity").cast("long").alias("total_quantity"),
-                       F.sum(F.col("price").cast(EXACT_SALES)).alias("sales_exact"))
+                       exact_sum(F.col("price").try_cast(EXACT_SALES)).alias("sales_exact"),
+                       F.sum(F.col("price").cast("double")).alias("sales_double"))
                   .select("category", F.unix_millis("w.start").alias("window_start"),
                           F.unix_millis("w.end").alias("window_end"), "total_quantity",
-                          F.col("sales_exact").cast("double").alias("total_sales")))
+                          F.coalesce(F.col("sales_exact").cast("double"), "sales_double").alias("total_sales")))
         return (totals.writeStream.outputMode("update").foreachBatch(each)
                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
