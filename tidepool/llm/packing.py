@@ -9,67 +9,45 @@ others keep their full sequences, exchange the documents of the rest and pack ag
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.bpe import PATTERN
 from tidepool.llm.staging import written
 
 #: Pieces that one task packs at a time (some 50 MB).
 PIECES_PER_PARTITION = 200_000
 ROUNDS = 4
-WORD_START = r" (?=\S)"
-#: Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 100_000
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
-def tokenised_pieces(spark: SparkSession, docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int,
+def tokenised_pieces(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: the id, piece, start, length and the CRC-32 of its 32-bit little-endian ids.
 
-    A document is its token ids and ``end_id``.  Longer ones than ``capacity`` are cut into
-    full pieces; what is left over comes first.  Null texts count as empty.
-    ``tokenizer_json`` is the definition of a byte-level BPE tokenizer, for which a space
-    before a visible character always starts a new token.
+    A document is its token ids, by the vocabulary ``ranks``, and ``end_id``.  Longer ones than
+    ``capacity`` are cut into full pieces; what is left over comes first.  Null texts count as
+    empty.  No string stands for a special token.
     """
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf(PIECE)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core; more threads only take memory
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        split, remembered, end = regex.compile(WORD_START).split, {}, np.array([end_id], "<u4").tobytes()
-
-        def ids_of(text: str) -> bytes:
-            first, *rest = split(text)
-            words = [first, *(" " + word for word in rest)]
-            if len(remembered) >= REMEMBERED_WORDS:
-                remembered.clear()
-            new = [w for w in dict.fromkeys(words) if w not in remembered]
-            for at in range(0, len(new), 1000):
-                some = new[at:at + 1000]
-                for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                    remembered[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(remembered.__getitem__, words)) + end
+        import tiktoken
 
+        encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         for texts in batches:
             found = []
             for text in texts:
-                ids = ids_of(text.as_py() or "")
-                size = len(ids) // 4
-                ends = range((size - 1) % capacity + 1, size + 1, capacity)
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 starts = [0, *ends[:-1]]
-                found.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": crc32(ids[4 * a:4 * b])}
+                found.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": crc32(ids[a:b].tobytes())}
                               for k, (a, b) in enumerate(zip(starts, ends, strict=True))])
             yield pa.array(found, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
                                                       ("length", pa.int64()), ("ids_crc32", pa.int64())])))

@@ -68,8 +68,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents' pieces and their places in sequences of 1024 tokens."""
-    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        pieces = packing.tokenised_pieces(spark, _table(spark, tables_dir, "documents"), file.read(), END_OF_TEXT, SEQUENCE_TOKENS)
+    ranks = bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.tokenised_pieces(spark, _table(spark, tables_dir, "documents"), ranks, END_OF_TEXT, SEQUENCE_TOKENS)
     return packing.pack(written(pieces, "pieces"), SEQUENCE_TOKENS)
 
 

@@ -63,7 +63,7 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int
     rows each get a slot; rows with a null id or without links go where there is room.
     """
     rows = nodes.count()
-    quota = -(-rows // shards)
+    quota = max(1, -(-rows // shards))
     labels = propagate(_groups(links, quota), shards, quota, rounds)
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
     spread = F.shiftright(F.xxhash64("node", F.lit(1)), 1)

@@ -57,26 +57,24 @@ def fit(known: list[tuple[list[int], list[int] | None, int]], size: int) -> tupl
     Gradient descent with momentum on the log loss plus a ridge term and the squared
     change of the logit between a text and its swapped form.
     """
-    def rows(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        return (np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64))
-
-    row, col = rows([x for x, _, _ in known])
-    pairs = [(x, y) for x, y, _ in known if y is not None]
-    (row_a, col_a), (row_b, col_b) = rows([x for x, _ in pairs]), rows([y for _, y in pairs])
+    lists = [x for x, _, _ in known]
+    row, col = np.repeat(np.arange(len(known)), [len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64)
+    swaps = [(k, i, 1.0 if i in set(x) else -1.0) for k, (x, y) in enumerate((x, y) for x, y, _ in known if y is not None) for i in set(x) ^ set(y)]
+    pair, changed, sign = (np.array([s[k] for s in swaps], kind) for k, kind in enumerate((np.int64, np.int64, float)))
+    pairs, n = int(pair.max(initial=-1)) + 1, max(1, len(known))
     label = np.array([y for _, _, y in known], float)
     base = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
-    weights, bias = np.zeros(size), np.log(base / (1 - base))
-    speed, bias_speed, n = np.zeros(size), 0.0, max(1, len(known))
-    scale = np.bincount(col, minlength=size) / n + 1e-3  # rare features take larger steps
+    weights, bias, speed, bias_speed = np.zeros(size), float(np.log(base / (1 - base))), np.zeros(size), 0.0
+    # Rare features take larger steps; the longest list of features bounds how steep the loss can be.
+    scale = np.bincount(col, minlength=size) / n + FAIRNESS * np.bincount(changed, minlength=size) / max(1, pairs) + 1e-3
+    step = 1 / max([8, *(len(x) / 4 for x in lists), *(8 * np.bincount(pair) if pairs else [])])
     for _ in range(STEPS if len(known) else 0):
-        logit = np.bincount(row, weights[col], len(known)) + bias
-        miss = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - label) / n
+        miss = (1 / (1 + np.exp(-np.clip(np.bincount(row, weights[col], n) + bias, -30, 30))) - label) / n
         slope = np.bincount(col, miss[row], size) + RIDGE * weights * scale
         if pairs:
-            change = (np.bincount(row_a, weights[col_a], len(pairs)) - np.bincount(row_b, weights[col_b], len(pairs))) / len(pairs)
-            slope += FAIRNESS * (np.bincount(col_a, change[row_a], size) - np.bincount(col_b, change[row_b], size))
-        speed = 0.9 * speed - 0.05 * slope / scale
-        bias_speed = 0.9 * bias_speed - 0.05 * miss.sum()
+            change = np.bincount(pair, sign * weights[changed], pairs) / pairs
+            slope += FAIRNESS * np.bincount(changed, sign * change[pair], size)
+        speed, bias_speed = 0.9 * speed - step * slope / scale, 0.9 * bias_speed - step * miss.sum()
         weights, bias = weights + speed, bias + bias_speed
     return weights, float(bias)
 
