@@ -11,8 +11,10 @@ The vocabulary (a few MB, fixed) is broadcast; texts never leave their partition
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,10 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space before a visible character always starts a pre-token, so a text may be cut there first.
-WORD_START = r" (?=\S)"
+#: A space before a visible character always starts a pre-token, so a text may be cut before it.
+WORD_START = r"(?= \S)"
 #: Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -63,23 +65,29 @@ def perfect_hash(ranks: dict[bytes, int]) -> tuple[list[bytes | None], list[int]
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of a pre-token that is no token itself: the pair of lowest rank merges first, leftmost on ties."""
+    """Ids of a pre-token that is no token itself: the pair of lowest rank merges first, leftmost on ties.
+
+    A heap entry is one number made of the rank, the first byte and the end of the merged span.
+    """
     size, rank = len(word), ranks.get
+    bits = size.bit_length()
+    low, high = (1 << bits) - 1, 2 * bits
     end, before = list(range(1, size + 1)), list(range(-1, size - 1))  # of the span that starts at an index
-    heap = [(r, i, i + 2) for i in range(size - 1) if (r := rank(word[i:i + 2])) is not None]
+    heap = [r << high | i << bits | i + 2 for i in range(size - 1) if (r := rank(word[i:i + 2])) is not None]
     heapify(heap)
     while heap:
-        _, start, stop = heappop(heap)
+        entry = heappop(heap)
+        start, stop = entry >> bits & low, entry & low
         middle = end[start]
-        if not middle or middle >= size or end[middle] != stop:
+        if not middle or middle >= stop or end[middle] != stop:
             continue  # one of the two spans has merged with another since
         end[start], end[middle] = stop, 0
         if stop < size:
             before[stop] = start
             if (r := rank(word[start:end[stop]])) is not None:
-                heappush(heap, (r, start, end[stop]))
+                heappush(heap, r << high | start << bits | end[stop])
         if (left := before[start]) >= 0 and (r := rank(word[left:stop])) is not None:
-            heappush(heap, (r, left, stop))
+            heappush(heap, r << high | left << bits | stop)
     ids, at = [], 0
     while at < size:
         ids.append(ranks[word[at:end[at]]])
@@ -89,34 +97,33 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def text_encoder(ranks: dict[bytes, int], keys: list[bytes | None], steps: list[int]) -> Callable[[str], bytes]:
     """A function from a text to its ids, as little-endian 32-bit integers."""
-    ids_by_slot, size, remembered = [ranks[key] for key in keys], len(keys), {}
-    split, words = regex.compile(PATTERN).findall, regex.compile(WORD_START).split
+    ids_by_slot, size, buckets = [ranks[key] for key in keys], len(keys), len(steps)
+    split, words, digest = regex.compile(PATTERN).findall, re.compile(WORD_START).split, xxhash.xxh3_64_intdigest
+    tokens: dict[str, bytes] = {}
+    remembered: dict[str, bytes] = {}
+
+    def encode_token(text: str) -> bytes:
+        token = text.encode()
+        code = digest(token)
+        slot = slot_of(code, steps[code % buckets], size)
+        ids = [ids_by_slot[slot]] if keys[slot] == token else merge(token, ranks)
+        found = pack(f"<{len(ids)}i", *ids)
+        if len(token) < 100:
+            tokens[text] = found
+        return found
 
     def encode_word(word: str) -> bytes:
-        ids: list[int] = []
-        for token in split(word):
-            token = token.encode()
-            code = xxhash.xxh3_64_intdigest(token)
-            slot = slot_of(code, steps[code % len(steps)], size)
-            if keys[slot] == token:
-                ids.append(ids_by_slot[slot])
-            else:
-                ids += merge(token, ranks)
-        return np.array(ids, "<i4").tobytes()
+        found = b"".join([tokens.get(token) or encode_token(token) for token in split(word)])
+        if len(word) < 100:
+            remembered[word] = found
+        return found
 
     def encode(text: str) -> bytes:
+        if len(remembered) + len(tokens) >= REMEMBERED_WORDS:
+            remembered.clear()
+            tokens.clear()
         first, *rest = words(text)
-        parts = [encode_word(first)]
-        for word in rest:
-            ids = remembered.get(word)
-            if ids is None:
-                if len(remembered) >= REMEMBERED_WORDS:
-                    remembered.clear()
-                ids = encode_word(" " + word)
-                if len(word) < 100:
-                    remembered[word] = ids
-            parts.append(ids)
-        return b"".join(parts)
+        return b"".join([encode_word(first), *[remembered.get(word) or encode_word(word) for word in rest]])
 
     return encode
 

@@ -120,7 +120,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     dictionary = parse.where("not alone").groupBy("phrase").agg(F.min("doc_id").alias("origin"))
     various = written(parse.where("not alone").select("phrase", "doc_id", "start", "windows").join(dictionary, "phrase"), "various-phrases")
     suffixes = written(windows_of(docs, various.where("doc_id = origin")), "suffixes")
-    earliest = suffixes.groupBy("code").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where("origin < last").select("code", "origin")
+    earliest = written(suffixes.groupBy("code").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last"))
+                       .where("origin < last").select("code", "origin"), "shared-suffixes")
     columns = ["doc_id", "start", "windows"]
     return (parse.where("alone and doc_id > first").select(*columns)
             .unionByName(various.where("doc_id > origin").select(*columns))
