@@ -1,6 +1,7 @@
 import pandas as pd
 import pytest
 
+from tidepool.operators.joins import asof_join, interval_copies
 from tidepool.plans import devices
 from tests import brute
 from tests.compare import assert_same_rows
@@ -126,3 +127,19 @@ def test_threshold_history_matches_sql(spark, sf_mid):
     got = devices.device_threshold_history(spark, sf_mid)
     want = duckdb_rows(sf_mid, devices.DEVICE_THRESHOLD_HISTORY_SQL)
     assert_same_rows(got, want, ["record_key", "valid_from", "log_partition", "log_offset"])
+
+
+def test_old_device_changes_make_no_copies(spark):
+    # A device table with years of changes and one hour of readings, made up for this test.
+    day = 86_400_000
+    changes = spark.range(3000).selectExpr("'7' AS record_key", f"timestamp_millis(id * {day}) AS valid_from",
+                                           f"timestamp_millis((id + 1) * {day}) AS valid_to", "cast(id AS int) AS threshold")
+    lo = 2000 * day
+    readings = spark.range(60).selectExpr("'7' AS record_key", f"timestamp_millis({lo} + id * 60000) AS record_ts")
+    joined = asof_join(readings, changes, "record_key", "record_ts", (lo, lo + 59 * 60_000))
+    assert [r.threshold for r in joined.collect()] == [2000] * 60
+    always = changes.selectExpr("record_key", "timestamp_millis(0) AS valid_from", "CAST(NULL AS timestamp) AS valid_to", "threshold").limit(1)
+    years = asof_join(readings.limit(1), always, "record_key", "record_ts", (0, 3000 * day))
+    assert years.count() == 1
+    assert interval_copies(changes, (lo, lo + 59 * 60_000), 900_000)[0].count() <= 6
+    assert interval_copies(changes, (0, 3000 * day), 900_000)[0].count() <= 3000 + 96

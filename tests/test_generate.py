@@ -9,12 +9,17 @@ def test_devices_follow_rules(spark, sf_small):
     assert list(df.id) == list(range(1, 101))
     assert df.serial.str.fullmatch(r"SN[A-Z0-9]{8}").all()
     assert df.temperature_threshold.between(35, 39).all()
-    assert set(df.latitude) <= set(generators.DEVICE_LATITUDES)
-    assert set(df.longitude) <= set(generators.DEVICE_LONGITUDES)
-    assert df.firmware.nunique() <= 5 and df.model.nunique() <= 5
+    assert df.firmware.nunique() == df.model.nunique() == 5
+    assert 10 <= df.latitude.nunique() <= 15 and 10 <= df.longitude.nunique() <= 15
     assert not df.isna().any().any()
 
 
+def test_options_are_made_up_where_the_table_has_too_few(spark):
+    # One firmware version, made up for this test.
+    known = spark.createDataFrame([("v1.0",), (None,), ("v1.0",)], "firmware string")
+    assert generators.observed_options(known, "firmware", 3, "v{}.0".format) == ["v1.0", "v0.0", "v2.0"]
+
+
 def test_same_rows_however_split(spark):
     rules = generators.purchase_rules()
     a = sorted(map(tuple, generate(spark, 500, 7, rules, num_partitions=1).collect()))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 15 * 60_000
+#: Buckets that the records' time range is cut into at most, and so the most copies of one interval.
+MOST_BUCKETS = 96
 
 
 def lookup_join(records: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
@@ -51,23 +53,33 @@ def validity_intervals(changelog: DataFrame, key: str, ts_col: str, tiebreak: li
             .drop("_vb", "_next_first"))
 
 
+def interval_copies(intervals: DataFrame, bounds: tuple[int, int], bucket_ms: int) -> tuple[DataFrame, int]:
+    """Each interval once per time bucket that it shares with ``bounds``, and the bucket width in ms.
+
+    Intervals outside of the bounds are dropped before any copy is made, and the buckets
+    widen with the range, so a table with years of old changes costs its rows and at most
+    ``MOST_BUCKETS`` copies for each key.
+    """
+    lo, hi = bounds
+    bucket_ms = max(bucket_ms, (hi - lo) // (MOST_BUCKETS - 1) + 1)
+    start, end = F.unix_millis("valid_from"), F.unix_millis("valid_to")
+    live = intervals.where((start <= hi) & (end.isNull() | ((F.col("valid_to") > F.col("valid_from")) & (end >= lo))))
+    first = F.floor(F.greatest(start, F.lit(lo)) / bucket_ms)
+    last = F.floor(F.least(F.coalesce(end, F.lit(hi)), F.lit(hi)) / bucket_ms)
+    return live.withColumn("_bucket", F.explode(F.sequence(first.cast("long"), last.cast("long")))), bucket_ms
+
+
 def asof_join(records: DataFrame, intervals: DataFrame, key: str, ts_col: str,
               bounds: tuple[int, int], bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Join each record to the interval of its key that holds its time.
 
     ``bounds`` are the lowest and highest record times (epoch ms) that can
-    occur; they cap open intervals so the bucket copies stay finite.  Intervals
-    whose row can never match should be filtered out by the caller beforehand
-    (after :func:`validity_intervals`, so they still end their predecessor).
+    occur.  Intervals whose row can never match should be filtered out by the
+    caller beforehand (after :func:`validity_intervals`, so they still end their
+    predecessor).
     """
-    lo, hi = bounds
-    lo_b, hi_b = lo // bucket_ms, hi // bucket_ms
-    start_b = F.greatest(F.floor(F.unix_millis("valid_from") / bucket_ms), F.lit(lo_b))
-    end_ms = F.coalesce(F.unix_millis("valid_to") - 1, F.lit(hi))
-    end_b = F.least(F.floor(end_ms / bucket_ms), F.lit(hi_b))
-    live = intervals.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    spread = (live.withColumn("_bucket", F.explode(F.sequence(start_b.cast("long"), end_b.cast("long"))))
-              .withColumnRenamed(key, "_ikey"))
+    spread, bucket_ms = interval_copies(intervals, bounds, bucket_ms)
+    spread = spread.withColumnRenamed(key, "_ikey")
     stamped = records.withColumn("_bucket", F.floor(F.unix_millis(ts_col) / bucket_ms).cast("long"))
     cond = ((F.col(key) == F.col("_ikey")) & (stamped["_bucket"] == spread["_bucket"])
             & (F.col("valid_from") <= F.col(ts_col))
