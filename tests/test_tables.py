@@ -131,7 +131,7 @@ def test_ingest_job_with_poll(spark, sf_small):
     admitted = purchases.table_append_audit(spark, sf_small).where("status = 'ADMITTED'").count()
     assert published.count() == admitted
     purchases.run_ingest(spark, sf_small, work, now=later + dt.timedelta(hours=1))
-    assert spark.read.parquet(f"{work}/sales-transactions").count() == 2 * admitted
+    assert spark.read.parquet(f"{work}/sales-transactions").count() == admitted  # a rerun loads and publishes nothing anew
 
 
 def test_user_tables(spark, sf_mid):

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.changelog import table_snapshot
 from tidepool.operators.joins import DEFAULT_BUCKET_MS, asof_join, grade_excess, lookup_join, validity_intervals
+from tidepool.operators.windows import running_totals, tumbling_aggregate
+from tidepool.plans.sensors import sensor_alerts_at_record_time
 from tidepool.plans.telemetry import decoded_readings
 from tidepool.sources.logs import distinct_records, read_table
 
@@ -96,28 +98,70 @@ def device_threshold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threshold_history(read_table(spark, tables_dir, "device_changelog"))
 
 
+def measured_readings(readings_df: DataFrame, intervals: DataFrame, bounds: tuple[int, int],
+                      bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Readings with the ``threshold`` in force at their record time, ``excess`` over it and ``alert_level`` (null: none)."""
+    matched = asof_join(readings_df, intervals, "record_key", "record_ts", bounds, bucket_ms)
+    return (matched.withColumn("excess", (F.col("temperature") - F.col("threshold")).cast("int"))
+            .withColumn("alert_level", grade_excess(F.col("excess"))))
+
+
 def grade_readings(readings_df: DataFrame, intervals: DataFrame, bounds: tuple[int, int],
                    clock=None, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Alerts for readings above the threshold in force at their record time."""
     clock = clock if clock is not None else F.localtimestamp()
-    matched = asof_join(readings_df, intervals, "record_key", "record_ts", bounds, bucket_ms)
-    excess = (F.col("temperature") - F.col("threshold")).cast("int")
-    graded = (matched.withColumn("excess", excess)
-              .withColumn("alert_level", grade_excess(F.col("excess")))
-              .where(F.col("alert_level").isNotNull()))
+    graded = measured_readings(readings_df, intervals, bounds, bucket_ms).where(F.col("alert_level").isNotNull())
     return graded.select("log_partition", "log_offset", "record_key", "id", "temperature",
                          F.col("threshold").cast("int").alias("temperature_threshold"), "excess", "alert_level",
                          clock.alias("alert_timestamp"))
 
 
+def measured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading whose device had a threshold at its time, alerting or not."""
+    bounds = time_bounds(read_table(spark, tables_dir, "temperature_log"))
+    intervals = threshold_intervals(read_table(spark, tables_dir, "device_changelog"))
+    return measured_readings(readings(spark, tables_dir), intervals, bounds)
+
+
 def critical_temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WARNING and HIGH alerts against the device threshold in force at each reading."""
-    log = read_table(spark, tables_dir, "temperature_log")
-    bounds = time_bounds(log)
+    bounds = time_bounds(read_table(spark, tables_dir, "temperature_log"))
     intervals = threshold_intervals(read_table(spark, tables_dir, "device_changelog"))
     return grade_readings(readings(spark, tables_dir), intervals, bounds)
 
 
+def overheating_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's runs of consecutive readings above the threshold, one row per run.
+
+    A reading at or below the threshold ends a run, so the number of those before a
+    reading names its run.  The number comes from chunked running totals: no device's
+    readings meet in one task.
+    """
+    hot = F.col("excess") > 0
+    rows = measured(spark, tables_dir).select("record_key", "record_ts", "log_offset", "log_partition", "excess")
+    counted = running_totals(rows, ["record_key"], ["record_ts", "log_offset", "log_partition"],
+                             F.floor(F.unix_millis("record_ts") / 60_000), {"run": F.when(hot, 0).otherwise(1).cast("long")})
+    # A reading that ends a run already counts itself; it belongs to the run before.
+    place = F.struct("record_ts", "log_offset", "log_partition")
+    runs = counted.withColumn("run", F.when(hot, F.col("run")).otherwise(F.col("run") - 1)).groupBy("record_key", "run").agg(
+        F.min(F.when(hot, place)).alias("first"), F.max(F.when(hot, F.col("record_ts"))).alias("last_alert_at"),
+        F.min(F.when(~hot, F.col("record_ts"))).alias("recovered_at"), F.count(F.when(hot, 1)).alias("readings"),
+        F.max("excess").alias("max_excess")).where("readings > 0")
+    return runs.select("first.log_partition", "first.log_offset", "record_key", F.col("first.record_ts").alias("started_at"),
+                       "last_alert_at", "recovered_at", "readings", "max_excess", grade_excess(F.col("max_excess")).alias("alert_level"))
+
+
+def alert_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor and device alerts per type and minute of their readings' record time."""
+    sensors = sensor_alerts_at_record_time(spark, tables_dir).select(
+        F.lit("sensor").alias("source_type"), "alert_type", F.timestamp_millis("timestamp").alias("record_ts"))
+    graded = measured(spark, tables_dir).where("alert_level is not null").select(
+        F.lit("device").alias("source_type"), F.col("alert_level").alias("alert_type"), "record_ts")
+    counts = tumbling_aggregate(sensors.unionByName(graded), ["source_type", "alert_type"], "record_ts", {"alerts": F.count("*")})
+    return counts.select("source_type", "alert_type", F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis("window_end_ms").alias("window_end"), "alerts")
+
+
 def publish_alerts(alerts: DataFrame, out_dir: str) -> None:
     """Write alerts to a log keyed by device id, the alert as JSON text."""
     value = F.to_json(F.struct(*[c for c in ALERT_COLUMNS if c not in ("log_partition", "log_offset")]))

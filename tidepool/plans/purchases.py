@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.murmur2 import key_partition
 from tidepool.operators.windows import number_rows
-from tidepool.session import run_dir
+from tidepool.session import path_exists, run_dir
 from tidepool.sources.logs import distinct_records, read_table
 from tidepool.sources.tables import MarkStore, from_micros, increment, utc
 from tidepool.streaming.versions import BatchOutput
@@ -61,6 +61,30 @@ def table_append_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "log_partition", "log_offset", "transaction_id", "status")
 
 
+def purchase_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct purchase messages per log partition and audit status, admitted ones included."""
+    return table_append_audit(spark, tables_dir).groupBy("log_partition", "status").agg(F.count("*").alias("records"))
+
+
+def purchase_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admitted purchase messages against the purchase table, one row per transaction id.
+
+    MATCHED if a table row equals the message, DIFFERENT if rows exist but none does, MISSING
+    without a table row and UNKNOWN without a message.
+    """
+    fields = ["product_id", "category", "quantity", "price"]
+    sales = read_table(spark, tables_dir, "purchase_table").groupBy("transaction_id", *fields).agg(F.count("*").alias("n"))
+    messages = table_rows(audit(read_table(spark, tables_dir, "purchase_records")), F.lit(None)).select(
+        "transaction_id", *fields, F.lit(0).cast("long").alias("n"))
+    # Equal rows of the two sides fall into one group here, which holds both a message and table rows.
+    versions = (sales.withColumn("message", F.lit(0)).unionByName(messages.withColumn("message", F.lit(1)))
+                .groupBy("transaction_id", *fields).agg(F.sum("n").alias("n"), F.max("message").alias("message")))
+    sides = versions.groupBy("transaction_id").agg(
+        F.sum("n").alias("table_rows"), F.max("message").alias("message"), F.max((F.col("message") == 1) & (F.col("n") > 0)).alias("equal"))
+    status = (F.when(F.col("message") == 0, "UNKNOWN").when(F.col("table_rows") == 0, "MISSING").when(F.col("equal"), "MATCHED").otherwise("DIFFERENT"))
+    return sides.select("transaction_id", status.alias("status"), "table_rows")
+
+
 def quarantine(audited: DataFrame, out_dir: str) -> None:
     """Write rejected messages with their status."""
     audited.where(F.col("status") != "ADMITTED").write.mode("append").parquet(out_dir)
@@ -120,7 +144,10 @@ def run_ingest(spark: SparkSession, tables_dir: str, work: str, now: dt.datetime
     audited = audit(read_table(spark, tables_dir, "purchase_records")).cache()
     quarantine(audited, f"{work}/quarantine")
     insert = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    table_rows(audited, F.lit(insert)).write.mode("append").parquet(f"{work}/sales_transactions")
+    new, target = table_rows(audited, F.lit(insert)), f"{work}/sales_transactions"
+    if path_exists(spark, target):  # messages that an earlier run has loaded stay as they are
+        new = new.join(spark.read.parquet(target).select("transaction_id"), "transaction_id", "left_anti").select(*new.columns)
+    new.write.mode("append").parquet(target)
     audited.unpersist()
     marks = MarkStore(spark, f"{work}/marks")
     step, mark = marks.load(EPOCH)

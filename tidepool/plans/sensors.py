@@ -7,7 +7,7 @@ schema-tagged binary values with the registered sensor schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.alerts import classify, sensor_rules
@@ -38,6 +38,30 @@ def sensor_alerts_at_record_time(spark: SparkSession, tables_dir: str) -> DataFr
     return sensor_alerts(readings, F.unix_millis("record_ts"))
 
 
+def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: readings, unusable ones, first and last seen, longest silence and greatest clock error.
+
+    Silences are measured inside ten-minute buckets and between neighbouring ones, so a
+    sensor with many readings is spread over tasks.
+    """
+    log = distinct_records(read_table(spark, tables_dir, "sensor_readings"))
+    rows = log.where(F.col("sensor_id").isNotNull()).withColumn("ms", F.unix_millis("record_ts")).withColumn("bucket", F.floor(F.col("ms") / 600_000))
+    unusable = F.lit(False)
+    for field in ("temperature", "humidity", "soil_fertility"):
+        unusable = unusable | F.col(field).isNull() | F.isnan(field)
+    error = F.abs(F.col("reading_ms").cast("decimal(20,0)") - F.col("ms").cast("decimal(20,0)")).cast("decimal(20,0)")
+    inside = F.col("ms") - F.lag("ms").over(Window.partitionBy("sensor_id", "bucket").orderBy("ms"))
+    buckets = rows.withColumn("silence", inside).groupBy("sensor_id", "bucket").agg(
+        F.count("*").alias("readings"), F.count(F.when(unusable, 1)).alias("unusable"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last"),
+        F.max("silence").alias("silence"), F.max(error).alias("error"))
+    between = F.unix_millis("first") - F.unix_millis(F.lag("last").over(Window.partitionBy("sensor_id").orderBy("bucket")))
+    end = log.agg(F.max(F.unix_millis("record_ts"))).first()[0]
+    return buckets.withColumn("between", between).groupBy("sensor_id").agg(
+        F.sum("readings").alias("readings"), F.sum("unusable").alias("unusable"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.max(F.greatest("silence", "between")).alias("longest_silence_ms"), (F.lit(end) - F.unix_millis(F.max("last"))).cast("long").alias("silent_ms"),
+        F.max("error").alias("max_clock_error_ms"))
+
+
 def write_alert_log(alerts: DataFrame, out_dir: str) -> None:
     """Publish alerts to a log keyed by sensor id, the alert as JSON text."""
     value = F.to_json(F.struct("sensor_id", "alert_type", "timestamp", "details"))
