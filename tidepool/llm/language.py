@@ -27,6 +27,8 @@ LEAST_RATIO = 0.2
 SLOTS, PROBES, BLOCK = 1 << 20, 3, 1 << 18
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
+#: The eight bits of each byte, lowest first.
+BITS = np.arange(256)[:, None] >> np.arange(8) & 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,14 +119,14 @@ def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
                 text = text.as_py() or ""
                 lang, score = UNDETERMINED, 0.0
                 if languages and _LETTER.search(text):
-                    total, hits = 0, np.zeros(len(languages))
+                    total, hits = 0, np.zeros(8 * table.shape[1])
                     for codes in grams(text):
                         found = table[slots(codes, 0)]
                         for probe in range(1, PROBES):
                             found = found & table[slots(codes, probe)]
                         total += len(codes)
-                        hits += np.unpackbits(found, axis=1, count=len(languages), bitorder="little").sum(axis=0, dtype=np.int64)
-                    true = (hits / total - false_positives) / (1 - false_positives)
+                        hits += np.concatenate([np.bincount(masks, minlength=256) @ BITS for masks in found.T])
+                    true = (hits[:len(languages)] / total - false_positives) / (1 - false_positives)
                     lang, score = languages[int(true.argmax())], float(np.clip(true.max(), 0, 1))
                 named.append(lang)
                 scores.append(score)
