@@ -44,8 +44,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """
     base = work_dir(spark)
     path = f"{base}/tidepool/{job}/{uuid.uuid4().hex}"
-    hpath, fs = _filesystem(spark, path)
-    fs.mkdirs(hpath)
+    make_folder(spark, path)
     return path
 
 
@@ -76,3 +75,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def modification_time(spark: SparkSession, path: str) -> int:
     hpath, fs = _filesystem(spark, path)
     return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    hpath, fs = _filesystem(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder that this run has made; one that is not there (an empty slice) is left out."""
+    source, fs = _filesystem(spark, path)
+    target, _ = _filesystem(spark, to)
+    if fs.exists(source):
+        fs.mkdirs(target.getParent())
+        fs.rename(source, target)

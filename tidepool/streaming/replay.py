@@ -1,20 +1,19 @@
-"""Replay a landed log as a file stream, in micro-batches, with a restart.
-
-A replay cuts the log into ``batches`` ordered slices and writes each slice
-as one file; the stream reads one file per trigger.  Slices follow log order
-within each partition (offset ranges) or record time (shared time cuts, so
-two logs replayed together stay aligned).  Re-delivered copies are placed one
-slice after their original, as a restart would deliver them.  On a cluster the
-same jobs read Kafka or another ordered source instead of a replay folder.
+"""Feed logs to the stream jobs: live ones as they come, stored ones as a replay.
+
+A replay cuts the log into ordered slices, one for each micro-batch.  Slices
+follow log order within each partition (offset ranges) or record time (shared
+time cuts, so two logs replayed together stay aligned).  Re-delivered copies
+are placed one slice after their original, as a restart would deliver them.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+
+from tidepool.session import make_folder, move_folder
 
 POSITION = ["log_partition", "log_offset"]
 
@@ -37,35 +36,47 @@ def time_slices(log: DataFrame, batches: int, bounds: tuple[int, int], ts_col: s
 
 
 class Replay:
-    """A folder of ordered slice files that a stream reads one per trigger."""
+    """A stored log as a stream, one slice per micro-batch.
 
-    def __init__(self, spark: SparkSession, folder: str, sliced: DataFrame):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.sliced = sliced.persist()
-        self.schema = sliced.drop("_slice").schema
+    All slices are written at once, each by many tasks into many files, and
+    then moved one by one to where the stream looks for new files.
+    """
 
-    def publish(self, first: int, stop: int) -> None:
-        """Make slices ``first .. stop-1`` visible to the stream, in order."""
-        for s in range(first, stop):
-            (self.sliced.where(F.col("_slice") == s).drop("_slice").coalesce(1)
-             .write.mode("errorifexists").parquet(f"{self.folder}/slice-{s:05d}"))
+    def __init__(self, sliced: DataFrame, folder: str):
+        self.spark, self.folder = sliced.sparkSession, folder.rstrip("/")
+        self.schema = sliced.drop("_slice").schema
+        sliced.write.partitionBy("_slice").parquet(f"{self.folder}/staged")
 
-    def release(self) -> None:
-        """Drop the cached slices once the replay has been published in full."""
-        self.sliced.unpersist()
+    def publish(self, number: int) -> None:
+        """Make a slice visible to the stream."""
+        move_folder(self.spark, f"{self.folder}/staged/_slice={number}", f"{self.folder}/published/slice={number:05d}")
 
     def stream(self) -> DataFrame:
-        return (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1)
-                .parquet(f"{self.folder}/slice-*"))
-
-
-def run_with_restart(start: Callable[[], StreamingQuery], publish: Callable[[int, int], None],
-                     batches: int, stop_after: int) -> None:
-    """Run a stream over the first slices, stop it, then restart it from its checkpoint."""
-    for first, stop in ((0, stop_after), (stop_after, batches)):
-        publish(first, stop)
-        query = start()
+        make_folder(self.spark, f"{self.folder}/published")
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/published/*").select(*self.schema.fieldNames())
+
+
+def run_stream(logs: list[DataFrame], each: Callable[[DataFrame, int], None], work: str, batches: int,
+               slices: Callable[[DataFrame, int], DataFrame] = offset_slices,
+               prepare: Callable[..., DataFrame] = lambda log: log, mode: str = "append") -> None:
+    """Feed logs to ``each(batch, batch_id)``, going on from the checkpoint under ``work``.
+
+    Live logs (streaming DataFrames) are read until their sources have nothing new; calling again with
+    the same ``work`` goes on with what has come since.  Stored logs are replayed in ``batches`` slices, and
+    the query stops and restarts after each of them.  ``prepare`` turns the streams into the one to process.
+    """
+    def run(streams: list[DataFrame]) -> None:
+        query = (prepare(*streams).writeStream.outputMode(mode).foreachBatch(each)
+                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+
+    if all(log.isStreaming for log in logs):
+        run(logs)
+        return
+    replays = [Replay(slices(log, batches), f"{work}/replay-{k}") for k, log in enumerate(logs)]
+    for number in range(batches):
+        for replay in replays:
+            replay.publish(number)
+        run([replay.stream() for replay in replays])

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.lateness import is_late
 from tidepool.plans.sales import EXACT_SALES, countable_sales, exact_sum, finish_sales, partial_sales, summary_sql
+from tidepool.plans.devices import time_bounds
 from tidepool.session import run_dir
 from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records, timed_records
-from tidepool.streaming.replay import Replay, offset_slices, run_with_restart, time_slices
+from tidepool.streaming.replay import run_stream, time_slices
 from tidepool.streaming.versions import BatchOutput, BatchVersions
 
 SUMS = (f"category string, window_start long, window_end long, total_quantity long, sales_exact {EXACT_SALES}, "
@@ -59,18 +60,13 @@ def exact_sales_batches(spark: SparkSession, work: str, grace_ms: int = 0):
     return each, sums, changes
 
 
-def category_sales_stream(spark: SparkSession, tables_dir: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
+def category_sales_stream(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """The zero-grace sales summary as a restarted stream; returns the final totals."""
-    work = run_dir(spark, "category-sales-stream")
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "purchase_records"), batches))
+    work = work or run_dir(spark, "category-sales-stream")
+    log = log if log is not None else read_table(spark, tables_dir, "purchase_records")
     each, sums, _ = exact_sales_batches(spark, work)
 
-    def start():
-        return (replay.stream().writeStream.foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-
-    run_with_restart(start, replay.publish, batches, stop_after)
-    replay.release()
+    run_stream([log], each, work, batches)
     return finish_sales(sums.latest())
 
 
@@ -85,12 +81,10 @@ def upsert(prev: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
     return kept.unionByName(changed.select(*prev.columns))
 
 
-def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
+def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """The purchase-table summary kept as a keyed table by a restarted stream."""
-    work = run_dir(spark, "category-summary-upsert")
-    table = read_table(spark, tables_dir, "purchase_table")
-    bounds = table.agg(F.min(F.unix_millis("txn_ts")), F.max(F.unix_millis("txn_ts"))).first()
-    replay = Replay(spark, f"{work}/replay", time_slices(table, batches, (bounds[0] or 0, bounds[1] or 0), "txn_ts"))
+    work = work or run_dir(spark, "category-summary-upsert")
+    log = log if log is not None else read_table(spark, tables_dir, "purchase_table")
     summary = BatchVersions(spark, f"{work}/summary", SUMMARY)
 
     def each(changed: DataFrame, batch_id: int) -> None:
@@ -98,28 +92,27 @@ def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int =
 
     view = f"purchase_stream_{uuid.uuid4().hex[:12]}"
 
-    def start():
+    def totals(rows: DataFrame) -> DataFrame:
         # The same SQL statement as the batch summary, over a view of the stream;
         # the 24-hour watermark bounds the window state like the default grace.
-        totals = summary_sql(spark, replay.stream().withWatermark("txn_ts", "24 hours"), view)
-        return (totals.writeStream.outputMode("update").foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+        return summary_sql(spark, rows.withWatermark("txn_ts", "24 hours"), view)
+
+    def slices(table: DataFrame, count: int) -> DataFrame:
+        return time_slices(table, count, time_bounds(table, "txn_ts"), "txn_ts")
 
-    run_with_restart(start, replay.publish, batches, stop_after)
-    replay.release()
+    run_stream([log], each, work, batches, slices, totals, "update")
     return summary.latest()
 
 
-def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int = 4,
-                              stop_after: int = 2) -> DataFrame:
+def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """Per-minute category sales with lateness judged by a global 0-second watermark.
 
     Cheaper than the exact rule (no per-partition state), but the watermark is
     global and moves only between micro-batches, so it admits some records
     the exact rule drops and may drop others.
     """
-    work = run_dir(spark, "late-zero-grace-watermark")
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "purchase_records"), batches))
+    work = work or run_dir(spark, "late-zero-grace-watermark")
+    log = log if log is not None else read_table(spark, tables_dir, "purchase_records")
     key = ["category", "window_start"]
     table = BatchVersions(spark, f"{work}/summary",
                           "category string, window_start long, window_end long, total_quantity long, total_sales double")
@@ -127,19 +120,16 @@ def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int
     def each(changed: DataFrame, batch_id: int) -> None:
         table.write(batch_id, upsert(table.before(batch_id), changed, key))
 
-    def start():
-        stream = (replay.stream().withWatermark("record_ts", "0 seconds")
+    def totals(records: DataFrame) -> DataFrame:
+        stream = (records.withWatermark("record_ts", "0 seconds")
                   .dropDuplicatesWithinWatermark(["log_partition", "log_offset"]))
-        totals = (countable_sales(stream).groupBy("category", F.window("record_ts", "1 minute").alias("w"))
+        return (countable_sales(stream).groupBy("category", F.window("record_ts", "1 minute").alias("w"))
                   .agg(F.sum("quantity").cast("long").alias("total_quantity"),
                        exact_sum(F.col("price").try_cast(EXACT_SALES)).alias("sales_exact"),
                        F.sum(F.col("price").cast("double")).alias("sales_double"))
                   .select("category", F.unix_millis("w.start").alias("window_start"),
                           F.unix_millis("w.end").alias("window_end"), "total_quantity",
                           F.coalesce(F.col("sales_exact").cast("double"), "sales_double").alias("total_sales")))
-        return (totals.writeStream.outputMode("update").foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
-    run_with_restart(start, replay.publish, batches, stop_after)
-    replay.release()
+    run_stream([log], each, work, batches, prepare=totals, mode="update")
     return table.latest()

@@ -19,27 +19,17 @@ from tidepool.plans.users import USER_FIELDS, convert_timestamp
 from tidepool.session import run_dir
 from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records
-from tidepool.streaming.replay import Replay, offset_slices, run_with_restart
+from tidepool.streaming.replay import run_stream
 from tidepool.streaming.versions import BatchOutput, BatchVersions
 
 ALERT_DOCUMENT = ("log_partition int, log_offset long, sensor_id string, alert_type string, details string, "
                   "timestamp long")
 
 
-def _run(replay: Replay, each, work: str, batches: int, stop_after: int) -> None:
-    def start():
-        return (replay.stream().writeStream.foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-
-    run_with_restart(start, replay.publish, batches, stop_after)
-    replay.release()
-
-
-def sensor_alerts_stream_restart(spark: SparkSession, tables_dir: str, batches: int = 4,
-                                 stop_after: int = 2) -> DataFrame:
+def sensor_alerts_stream_restart(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """Alert documents written by a stream that was stopped and restarted."""
-    work = run_dir(spark, "sensor-alerts-stream")
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "sensor_readings"), batches))
+    work = work or run_dir(spark, "sensor-alerts-stream")
+    log = log if log is not None else read_table(spark, tables_dir, "sensor_readings")
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
     documents = BatchOutput(spark, f"{work}/sensor_alerts", "json")
 
@@ -50,14 +40,14 @@ def sensor_alerts_stream_restart(spark: SparkSession, tables_dir: str, batches:
         partitions.write(batch_id, advance(state, fresh))
         fresh.unpersist()
 
-    _run(replay, each, work, batches, stop_after)
+    run_stream([log], each, work, batches)
     return documents.read(ALERT_DOCUMENT).select(*ALERT_COLUMNS)
 
 
-def user_tables_stream(spark: SparkSession, tables_dir: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
+def user_tables_stream(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """``users_v2`` as written by a restarted stream over the registration log."""
-    work = run_dir(spark, "user-tables-stream")
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "user_signups"), batches))
+    work = work or run_dir(spark, "user-tables-stream")
+    log = log if log is not None else read_table(spark, tables_dir, "user_signups")
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
     users_v2 = BatchOutput(spark, f"{work}/users_v2")
 
@@ -68,7 +58,7 @@ def user_tables_stream(spark: SparkSession, tables_dir: str, batches: int = 4, s
         partitions.write(batch_id, advance(state, fresh))
         fresh.unpersist()
 
-    _run(replay, each, work, batches, stop_after)
+    run_stream([log], each, work, batches)
     return users_v2.read("registertime timestamp, userid string, regionid string, gender string")
 
 
@@ -90,16 +80,14 @@ def merge_devices(prev: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_by_key(prev.unionByName(rows), "record_key", ["log_offset", "log_partition"])
 
 
-def maintain_device_table(spark: SparkSession, tables_dir: str, work: str, batches: int = 4,
-                          stop_after: int = 2) -> BatchVersions:
+def maintain_device_table(log: DataFrame, work: str, batches: int = 4) -> BatchVersions:
     """Run the changelog stream into a versioned device table under ``work``."""
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "device_changelog"), batches))
-    table = BatchVersions(spark, f"{work}/devices", DEVICE_TABLE)
+    table = BatchVersions(log.sparkSession, f"{work}/devices", DEVICE_TABLE)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         table.write(batch_id, merge_devices(table.before(batch_id), batch))
 
-    _run(replay, each, work, batches, stop_after)
+    run_stream([log], each, work, batches)
     return table
 
 
@@ -108,18 +96,17 @@ def current_devices(table: BatchVersions) -> DataFrame:
     return table.latest().where(~F.col("deleted")).select(*SNAPSHOT_COLUMNS)
 
 
-def device_table_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, stop_after: int = 2) -> DataFrame:
+def device_table_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """The device table maintained from the changelog stream, with deletes."""
-    table = maintain_device_table(spark, tables_dir, run_dir(spark, "device-table-upsert"), batches, stop_after)
-    return current_devices(table)
+    log = log if log is not None else read_table(spark, tables_dir, "device_changelog")
+    return current_devices(maintain_device_table(log, work or run_dir(spark, "device-table-upsert"), batches))
 
 
 ENRICHED = ("log_partition int, log_offset long, record_key string, id int, temperature int, serial string, "
             "model string, firmware string, temperature_threshold int")
 
 
-def device_enrichment_stream(spark: SparkSession, tables_dir: str, batches: int = 4,
-                             stop_after: int = 2) -> DataFrame:
+def device_enrichment_stream(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, changes: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """Readings enriched as a stream with the device table another stream keeps current.
 
     A stream-to-static join would keep the table as it was when the query
@@ -131,10 +118,11 @@ def device_enrichment_stream(spark: SparkSession, tables_dir: str, batches: int
     from tidepool.operators.joins import lookup_join
     from tidepool.plans.telemetry import registry
 
-    work = run_dir(spark, "device-enrichment-stream")
-    table = maintain_device_table(spark, tables_dir, f"{work}/table", batches, stop_after)
+    work = work or run_dir(spark, "device-enrichment-stream")
+    changes = changes if changes is not None else read_table(spark, tables_dir, "device_changelog")
+    log = log if log is not None else read_table(spark, tables_dir, "temperature_log")
+    table = maintain_device_table(changes, f"{work}/table", batches)
     reg = registry(spark, tables_dir)
-    replay = Replay(spark, f"{work}/readings", offset_slices(read_table(spark, tables_dir, "temperature_log"), batches))
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
     enriched = BatchOutput(spark, f"{work}/enriched")
 
@@ -150,5 +138,5 @@ def device_enrichment_stream(spark: SparkSession, tables_dir: str, batches: int
         partitions.write(batch_id, advance(state, fresh))
         fresh.unpersist()
 
-    _run(replay, each, f"{work}/readings-query", batches, stop_after)
+    run_stream([log], each, f"{work}/readings", batches)
     return enriched.read(ENRICHED)

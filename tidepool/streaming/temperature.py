@@ -15,12 +15,12 @@ from tidepool.operators.changelog import latest_by_key
 from tidepool.operators.codec import decode_tagged
 from tidepool.operators.lateness import is_late
 from tidepool.operators.windows import windowed_max
-from tidepool.plans.devices import ALERT_COLUMNS, grade_readings
+from tidepool.plans.devices import ALERT_COLUMNS, grade_readings, time_bounds
 from tidepool.plans.telemetry import DEFAULT_GRACE_MS, registry
 from tidepool.session import run_dir
 from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records, timed_records
-from tidepool.streaming.replay import Replay, offset_slices, run_with_restart, time_slices
+from tidepool.streaming.replay import run_stream, time_slices
 from tidepool.streaming.versions import BatchOutput, BatchVersions
 
 MAXIMA = "record_key string, window_start_ms long, window_end_ms long, max_temperature int"
@@ -37,12 +37,11 @@ def finish_maxima(maxima: DataFrame) -> DataFrame:
                          F.timestamp_millis("window_end_ms").alias("window_end"), "max_temperature")
 
 
-def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches: int = 4,
-                                   stop_after: int = 2, grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
+def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None, grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
     """Per-minute device maxima from a restarted stream; returns the final values."""
-    work = run_dir(spark, "max-temperature-stream")
+    work = work or run_dir(spark, "max-temperature-stream")
+    log = log if log is not None else read_table(spark, tables_dir, "temperature_log")
     reg = registry(spark, tables_dir)
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "temperature_log"), batches))
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
     maxima = BatchVersions(spark, f"{work}/maxima", MAXIMA)
     emitted = BatchOutput(spark, f"{work}/max-log")
@@ -62,12 +61,7 @@ def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches
         part.unpersist()
         fresh.unpersist()
 
-    def start():
-        return (replay.stream().writeStream.foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-
-    run_with_restart(start, replay.publish, batches, stop_after)
-    replay.release()
+    run_stream([log], each, work, batches)
     return finish_maxima(maxima.latest())
 
 
@@ -76,8 +70,7 @@ ALERT_SCHEMA = ("log_partition int, log_offset long, record_key string, id int,
                 "temperature_threshold int, excess int, alert_level string, alert_timestamp timestamp_ntz")
 
 
-def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: int = 4,
-                                stop_after: int = 2) -> DataFrame:
+def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, changes: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """Device-threshold alerts from both logs read as streams in record-time order.
 
     Each batch sees the device rows of its own time range plus the device
@@ -86,22 +79,13 @@ def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: i
     """
     from tidepool.operators.joins import validity_intervals
 
-    work = run_dir(spark, "critical-temperature-stream")
+    work = work or run_dir(spark, "critical-temperature-stream")
     reg = registry(spark, tables_dir)
-    readings_log = read_table(spark, tables_dir, "temperature_log")
-    devices_log = read_table(spark, tables_dir, "device_changelog")
-    lo_hi = (readings_log.select("record_ts").unionByName(devices_log.select("record_ts"))
-             .agg(F.min(F.unix_millis("record_ts")), F.max(F.unix_millis("record_ts"))).first())
-    bounds = (lo_hi[0] or 0, lo_hi[1] or 0)
-    reading_replay = Replay(spark, f"{work}/readings", time_slices(readings_log, batches, bounds))
-    device_replay = Replay(spark, f"{work}/devices", time_slices(devices_log, batches, bounds))
+    log = log if log is not None else read_table(spark, tables_dir, "temperature_log")
+    changes = changes if changes is not None else read_table(spark, tables_dir, "device_changelog")
     state = BatchVersions(spark, f"{work}/device-state", DEVICE_STATE)
     alerts = BatchOutput(spark, f"{work}/alerts")
 
-    def publish(first: int, stop: int) -> None:
-        device_replay.publish(first, stop)
-        reading_replay.publish(first, stop)
-
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         devices = (batch.where(F.col("side") == "device").dropDuplicates(["log_partition", "log_offset"])
@@ -125,19 +109,16 @@ def critical_temperature_stream(spark: SparkSession, tables_dir: str, batches: i
         readings.unpersist()
         batch.unpersist()
 
-    def start():
-        readings = reading_replay.stream().select(
-            F.lit("reading").alias("side"), "log_partition", "log_offset", "record_ts", "record_key", "value",
-            F.lit(None).cast(devices_log.schema["device"].dataType).alias("device"))
-        devices = device_replay.stream().select(
-            F.lit("device").alias("side"), "log_partition", "log_offset", "record_ts", "record_key",
-            F.lit(None).cast("binary").alias("value"), "device")
-        return (readings.unionByName(devices).writeStream.foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-
-    run_with_restart(start, publish, batches, stop_after)
-    reading_replay.release()
-    device_replay.release()
+    def both(readings: DataFrame, devices: DataFrame) -> DataFrame:
+        common = ["log_partition", "log_offset", "record_ts", "record_key"]
+        return readings.select(F.lit("reading").alias("side"), *common, "value", F.lit(None).cast(changes.schema["device"].dataType).alias("device")).unionByName(
+            devices.select(F.lit("device").alias("side"), *common, F.lit(None).cast("binary").alias("value"), "device"))
+
+    def slices(stored: DataFrame, count: int) -> DataFrame:
+        times = [time_bounds(x) for x in (log, changes)]
+        return time_slices(stored, count, (min(t[0] for t in times), max(t[1] for t in times)))
+
+    run_stream([log, changes], each, work, batches, slices, both)
     return alerts.read(ALERT_SCHEMA)
 
 
@@ -146,8 +127,7 @@ FEED = ("log_partition int, log_offset long, record_ts timestamp, record_key str
 BATCH_METRICS = "batch_id long, passed long"
 
 
-def high_temperature_stream(spark: SparkSession, tables_dir: str, threshold: int = 30, batches: int = 4,
-                            stop_after: int = 2) -> DataFrame:
+def high_temperature_stream(spark: SparkSession, tables_dir: str, threshold: int = 30, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """Forward hot readings as a restartable stream, counting them per micro-batch.
 
     Each batch's readings at or above ``threshold`` are re-encoded with
@@ -160,10 +140,10 @@ def high_temperature_stream(spark: SparkSession, tables_dir: str, threshold: int
     from tidepool.operators.codec import encode_tagged
     from tidepool.plans.telemetry import FEED_COLUMNS, as_version
 
-    work = run_dir(spark, "high-temperature-stream")
+    work = work or run_dir(spark, "high-temperature-stream")
+    log = log if log is not None else read_table(spark, tables_dir, "temperature_log")
     reg = registry(spark, tables_dir)
     v1_id = next(sid for sid, (v, _) in reg.versions.items() if v == 1)
-    replay = Replay(spark, f"{work}/replay", offset_slices(read_table(spark, tables_dir, "temperature_log"), batches))
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
     forwarded = BatchOutput(spark, f"{work}/hot")
     metrics = BatchOutput(spark, f"{work}/metrics")
@@ -180,12 +160,7 @@ def high_temperature_stream(spark: SparkSession, tables_dir: str, threshold: int
         partitions.write(batch_id, advance(state, fresh))
         fresh.unpersist()
 
-    def start():
-        return (replay.stream().writeStream.foreachBatch(each)
-                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-
-    run_with_restart(start, replay.publish, batches, stop_after)
-    replay.release()
+    run_stream([log], each, work, batches)
     return forwarded.read(FEED).drop("value")
 
 
