@@ -2,8 +2,8 @@
 
 A keyed changelog becomes a table by keeping each key's last record; a record
 with a null value (a tombstone) deletes the key.  "Last" is the highest log
-position, never the record time.  Each is a hash aggregation with map-side
-partial aggregation, so a hot key costs one row per task before the shuffle.
+position, never the record time.  Each key is aggregated
+partially before the shuffle, so a hot key costs one row per task.
 """
 
 from __future__ import annotations
