@@ -73,8 +73,11 @@ def slabs(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarr
         at = to
 
 
-def phrases(docs: DataFrame) -> DataFrame:
-    """``trigger``, ``phrase`` (codes), ``doc_id``, ``start`` and ``windows`` of every phrase; the last two are positions in the document."""
+def phrases(docs: DataFrame, placed: bool) -> DataFrame:
+    """``trigger``, ``phrase`` (codes) and ``doc_id`` of every phrase.
+
+    With ``placed`` also ``place``: 64 times the position of its first window in the document, plus the number of its windows.
+    """
     def parsed(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for ids, firsts, data in slabs(table["doc_id"], table["text"]):
@@ -88,11 +91,13 @@ def phrases(docs: DataFrame) -> DataFrame:
                 lasts = np.append(starts[1:], len(window)) - 1
                 starts, lasts = starts[whole[starts]], lasts[whole[starts]]
                 phrase = joined(joined(window[starts], window[lasts]), (lasts - starts).astype(np.uint64))
-                yield pa.RecordBatch.from_pydict({
-                    "trigger": code[trigger[starts]].view(np.int64), "phrase": phrase.view(np.int64), "doc_id": ids[doc[starts]],
-                    "start": (starts - firsts[doc[starts]]).astype(np.int32), "windows": (lasts - starts + 1).astype(np.int32)})
+                found = {"trigger": code[trigger[starts]].view(np.int64), "phrase": phrase.view(np.int64), "doc_id": ids[doc[starts]]}
+                if placed:
+                    found["place"] = (starts - firsts[doc[starts]]) * 64 + lasts - starts + 1
+                yield pa.RecordBatch.from_pydict(found)
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(parsed, "trigger bigint, phrase bigint, doc_id bigint, start int, windows int")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        parsed, "trigger bigint, phrase bigint, doc_id bigint" + ", place bigint" * placed)
 
 
 def windows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -113,17 +118,19 @@ def windows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``windows``: runs of windows that an earlier document has, of ``doc_id`` and ``text``."""
-    shared = written(phrases(docs).groupBy("trigger").agg(
+    shared = written(phrases(docs, False).groupBy("trigger").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
         .where("first < last").select("trigger", "first", (F.col("low") == F.col("high")).alias("alone")), "shared-triggers")
-    parse = written(phrases(docs).join(shared, "trigger"), "parse")
+    # Of a phrase that is the only one with its trigger, the first document's occurrence is settled here.
+    parse = written(phrases(docs, True).join(shared, "trigger").where("not alone or doc_id > first")
+                    .selectExpr("phrase", "doc_id", "CAST(place div 64 AS int) AS start", "CAST(place % 64 AS int) AS windows", "alone"), "parse")
     dictionary = parse.where("not alone").groupBy("phrase").agg(F.min("doc_id").alias("origin"))
     various = written(parse.where("not alone").select("phrase", "doc_id", "start", "windows").join(dictionary, "phrase"), "various-phrases")
     suffixes = written(windows_of(docs, various.where("doc_id = origin")), "suffixes")
     earliest = written(suffixes.groupBy("code").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last"))
                        .where("origin < last").select("code", "origin"), "shared-suffixes")
     columns = ["doc_id", "start", "windows"]
-    return (parse.where("alone and doc_id > first").select(*columns)
+    return (parse.where("alone").select(*columns)
             .unionByName(various.where("doc_id > origin").select(*columns))
             .unionByName(suffixes.join(earliest, "code").where("doc_id > origin").withColumn("windows", F.lit(1)).select(*columns)))
 
