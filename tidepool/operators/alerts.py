@@ -25,11 +25,6 @@ def below(col: str, limit: float) -> Column:
     return F.coalesce((c < F.lit(limit)) & ~F.isnan(c), F.lit(False))
 
 
-def threshold_filter(col: str, minimum: float) -> Column:
-    """Keep values at or above ``minimum``."""
-    return F.coalesce(F.col(col) >= F.lit(minimum), F.lit(False))
-
-
 def classify(rules: list[tuple[Column, tuple[str, str]]]) -> tuple[Column, Column]:
     """Alert type and details from ordered rules; null when no rule holds."""
     kind = None

@@ -1,14 +1,14 @@
-"""Changelog tables: latest value per key, table filters and their changes.
+"""Changelog tables: latest value per key.
 
 A keyed changelog becomes a table by keeping each key's last record; a record
 with a null value (a tombstone) deletes the key.  "Last" is the highest log
-position, never the record time.  Each key is aggregated
-partially before the shuffle, so a hot key costs one row per task.
+position, never the record time.  Each key is aggregated partially
+before the shuffle, so a hot key costs one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,23 +28,3 @@ def latest_by_key(df: DataFrame, key: str, order_cols: list[str], keep_nulls_col
 def table_snapshot(changelog: DataFrame, key: str, value_col: str, order_cols: list[str]) -> DataFrame:
     """Live rows of a changelog table: latest per key, tombstones removed."""
     return latest_by_key(changelog, key, order_cols).where(F.col(value_col).isNotNull())
-
-
-def filter_table(changelog: DataFrame, key: str, value_col: str, order_cols: list[str], predicate: Column) -> DataFrame:
-    """Keys whose current value passes ``predicate`` (latest, then filter)."""
-    return table_snapshot(changelog, key, value_col, order_cols).where(predicate)
-
-
-def filtered_changes(changelog: DataFrame, key: str, value_col: str, predicate: Column) -> DataFrame:
-    """The change stream of a filtered table with removals hidden.
-
-    Each update that passes is published; a failing update or a delete would
-    turn into a tombstone for the key, and those are dropped.  Stateless.
-    """
-    return changelog.where(F.col(key).isNotNull() & F.col(value_col).isNotNull() & predicate)
-
-
-def last_matching_by_key(changelog: DataFrame, key: str, value_col: str, order_cols: list[str],
-                         predicate: Column) -> DataFrame:
-    """Per key, the last record passing ``predicate`` (filter, then latest)."""
-    return latest_by_key(filtered_changes(changelog, key, value_col, predicate), key, order_cols)

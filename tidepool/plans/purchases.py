@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.murmur2 import key_partition
+from tidepool.operators.transforms import fit_numeric
 from tidepool.operators.windows import number_rows
 from tidepool.session import path_exists, run_dir
 from tidepool.sources.logs import distinct_records, read_table
@@ -122,10 +123,9 @@ def publish_rows(rows: DataFrame, table: str = "sales_transactions") -> DataFram
     """Polled table rows as published records: keyed by category, routed topic."""
     chained = (rows.transform(lambda d: value_to_key(d, ["category"]))
                .transform(lambda d: extract_key_field(d, "category"))
-               .transform(lambda d: route_topic(d, table)))
+               .transform(lambda d: route_topic(d, table)).transform(fit_numeric))
     return chained.select("transaction_id", "record_key", "topic", "product_id", "category", "quantity",
-                          F.col("price").cast("double").alias("price"),
-                          F.unix_millis("txn_ts").alias("timestamp"))
+                          "price", F.unix_millis("txn_ts").alias("timestamp"))
 
 
 def purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

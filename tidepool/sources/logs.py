@@ -197,24 +197,22 @@ def backlog(log: DataFrame, commits: DataFrame, topic: str, group_ids: list[str]
 
     ``pending_records`` counts the distinct records at or after the committed
     offset (all of them without a commit), exact even where offsets have gaps.
-    One pass: positions are deduplicated, fanned out over the topic's groups
-    (a handful, from the offsets table), and one aggregate gives both the log
-    end and the pending count.  Partitions with a commit but no records keep
-    their row.
+    One aggregate over the distinct positions has a count for each group, of which
+    there is a handful.  Partitions with a commit but no records keep their row.
     """
     positions = distinct_records(log.select(*POSITION))
-    mine = commits.where(F.col("topic") == topic).select("group_id", "log_partition", "committed_offset")
-    fanned = positions.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in group_ids])))
-    joined = fanned.join(F.broadcast(mine), ["group_id", "log_partition"], "left")
-    pending = F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset"))
-    seen = joined.groupBy("group_id", "log_partition", "committed_offset").agg(
-        (F.max("log_offset") + 1).alias("end_offset"), F.count(F.when(pending, 1)).alias("pending_records"))
-    idle = mine.join(positions.select("log_partition").distinct(), "log_partition", "left_anti").select(
-        "group_id", "log_partition", "committed_offset", F.lit(None).cast("long").alias("end_offset"),
-        F.lit(0).cast("long").alias("pending_records"))
-    return seen.unionByName(idle).select(
-        "group_id", F.lit(topic).alias("topic"), F.col("log_partition").cast("int"), "committed_offset",
-        "end_offset", F.col("pending_records").cast("long"))
+    mine = commits.where(F.col("topic") == topic)
+    marks = mine.groupBy("log_partition").pivot("group_id", group_ids).agg(F.max("committed_offset"))
+    marks = marks.toDF("log_partition", *[f"c{k}" for k in range(len(group_ids))])
+    pending = [F.count(F.when(F.col(f"c{k}").isNull() | (F.col("log_offset") >= F.col(f"c{k}")), 1)) for k in range(len(group_ids))]
+    seen = positions.join(F.broadcast(marks), "log_partition", "left").groupBy("log_partition").agg(
+        (F.max("log_offset") + 1).alias("end_offset"), *[n.alias(f"n{k}") for k, n in enumerate(pending)])
+    both = seen.join(marks, "log_partition", "full_outer")
+    groups = F.explode(F.array(*[F.struct(F.lit(g).alias("group_id"), F.col(f"c{k}").alias("committed_offset"), F.coalesce(f"n{k}", F.lit(0)).alias("pending_records"))
+                                 for k, g in enumerate(group_ids)]))
+    rows = both.select("log_partition", "end_offset", groups.alias("g")).where("end_offset is not null or g.committed_offset is not null")
+    return rows.select("g.group_id", F.lit(topic).alias("topic"), F.col("log_partition").cast("int"), "g.committed_offset", "end_offset",
+                       F.col("g.pending_records").cast("long").alias("pending_records"))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
