@@ -8,6 +8,7 @@ writer schemas -- a handful of registry rows -- shipped in the closure.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,13 +183,10 @@ def decode_tagged(log: DataFrame, registry: Registry, value_col: str = "value")
 def _body_encoder(schema: avro.RecordSchema, schema_id: int):
     tag, encode_body = avro.tag, avro.encode_body
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(fields: pd.DataFrame) -> pd.Series:
-        cols = [fields[f.name].tolist() for f in schema.fields]
-        out = []
-        for values in zip(*cols):
-            out.append(tag(schema_id, encode_body(values, schema)))
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf(T.BinaryType())
+    def encode(fields: pa.Array) -> pa.Array:
+        columns = [fields.field(f.name).to_pylist() for f in schema.fields]
+        return pa.array([tag(schema_id, encode_body(values, schema)) for values in zip(*columns)], pa.binary())
 
     return encode
 

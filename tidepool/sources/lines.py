@@ -7,7 +7,7 @@ included, and may be empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 READING_SCHEMA = "id INT, temperature INT"
@@ -27,14 +27,18 @@ def split_keyed(lines: DataFrame, line_col: str = "line", sep: str = ",") -> Dat
     )
 
 
-def parse_reading(value: str = "value") -> list:
-    """``id`` and ``temperature`` from a JSON object value.
+def json_object(value: Column, schema: str) -> Column:
+    """The fields of a text that is exactly one valid JSON object, else null.
 
-    A field is read only when it holds a JSON integer; quoted numbers,
-    decimals, missing fields and text that is not one JSON object give null.
+    A field is read only when it holds the declared type: quoted numbers, decimals and
+    missing fields give null.
     """
-    parsed = F.from_json(F.col(value), READING_SCHEMA)
     # A parser stops after the first object; as the only element of a list it must be all of the text.
-    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    valid = F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
-    return [F.when(valid, parsed.getField(f)).alias(f) for f in ("id", "temperature")]
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when((F.size(listed) == 1) & listed[0].isNotNull(), F.from_json(value, schema))
+
+
+def parse_reading(value: str = "value") -> list:
+    """``id`` and ``temperature`` from a JSON object value (see :func:`json_object`)."""
+    parsed = json_object(F.col(value), READING_SCHEMA)
+    return [parsed.getField(f).alias(f) for f in ("id", "temperature")]
