@@ -5,8 +5,8 @@ its largest, so half the hash evaluations do.  Bands of the signature put simila
 into the same bucket, and every link is confirmed on the documents' full shingle sets.
 
 Documents with equal sets form a class first, so groups of copies cost one document.
-Buckets never emit all their pairs: in each round a bucket's members are compared
-with a few of them, its hubs, and only members that still lie in different components go on.
+Buckets never emit all their pairs: in each round a bucket's members are compared with a
+few of them, its hubs, and only members that still lie in different components go on.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ LEAST_PERCENT = 75
 #: A pair at 75 % shares a band with probability 0.24, and one of the 28 bands with 0.9995.
 BANDS, BAND_VALUES = 28, 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
+#: Of 140 bytes a pair at 75 % agrees on 105 +- 5; under 77 it is taken for less similar, wrongly so once in ten million.
+LEAST_AGREEMENT = 0.55
 #: Documents that one task compares with the same hub in a row.
 COMPARED_PER_TASK = 2_000
 
 
-def band_codes(shingles: np.ndarray) -> np.ndarray:
-    """One code per band of the min-max signature."""
+def min_max(shingles: np.ndarray) -> np.ndarray:
+    """The signature: smallest and largest value of the shingles under each permutation."""
     factors = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
     low, high = np.full(PERMUTATIONS, 2**64 - 1, np.uint64), np.zeros(PERMUTATIONS, np.uint64)
     for at in range(0, len(shingles), 2048):
@@ -42,7 +44,12 @@ def band_codes(shingles: np.ndarray) -> np.ndarray:
         permuted ^= permuted >> np.uint64(32)
         permuted *= np.uint64(0xD6E8FEB86659FD93)
         low, high = np.minimum(low, permuted.min(axis=1)), np.maximum(high, permuted.max(axis=1))
-    values = np.stack([low, high], axis=1).reshape(BANDS, BAND_VALUES)
+    return np.stack([low, high], axis=1).ravel()
+
+
+def band_codes(signature: np.ndarray) -> np.ndarray:
+    """One code per band of the signature."""
+    values = signature.reshape(BANDS, BAND_VALUES)
     code = np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_VALUES):
         code = mixed(code * np.uint64(0x9E3779B97F4A7C15) + values[:, k])
@@ -50,21 +57,36 @@ def band_codes(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets) and ``bands`` of ``doc_id`` and ``text``."""
+    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``bands`` and ``sketch`` of ``doc_id`` and ``text``.
+
+    The sketch has the lowest byte of each signature value.
+    """
     def signed(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            sizes, same, bands = [], [], []
+            sizes, same, bands, sketches = [], [], [], []
             for text in table["text"]:
                 codes = shingle_codes((text.as_py() or "").encode())
                 sizes.append(len(codes))
                 place = np.arange(len(codes), dtype=np.uint64)
                 same.append(mixed(codes + place).sum(dtype=np.uint64).astype(np.int64) if len(codes) else None)
-                bands.append(band_codes(codes) if len(codes) else None)
+                signature = min_max(codes)
+                bands.append(band_codes(signature) if len(codes) else None)
+                sketches.append(signature.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "same": pa.array(same, pa.int64()),
-                "bands": pa.array(bands, pa.list_(pa.int64()))})
+                "bands": pa.array(bands, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary())})
+
+    return docs.select("doc_id", "text").mapInArrow(signed, "doc_id bigint, n_shingles bigint, same bigint, bands array<bigint>, sketch binary")
+
+
+def promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs whose sketches agree on ``LEAST_AGREEMENT`` of their bytes, so that few others need their texts compared."""
+    def agreeing(one: pa.Array, other: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(len(side), -1) for side in (one, other)]
+        return pa.array((rows[0] == rows[1]).mean(axis=1) >= LEAST_AGREEMENT if len(one) else [], pa.bool_())
 
-    return docs.select("doc_id", "text").mapInArrow(signed, "doc_id bigint, n_shingles bigint, same bigint, bands array<bigint>")
+    met = pairs.join(sketches, "doc_id").join(sketches.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+    return met.where(F.arrow_udf(agreeing, "boolean")("sketch", "hub_sketch")).select("hub", "doc_id")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
@@ -96,14 +118,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFra
 
 
 def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
-    """Components (``node``, ``component``) of the classes ``doc_id``, ``bands`` by confirmed links."""
+    """Components (``node``, ``component``) of the classes ``doc_id``, ``bands``, ``sketch`` by confirmed links."""
     exploded = classes.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = written(exploded.join(sizes, "bucket"), "buckets")
     texts = written(docs.join(buckets.select("doc_id").distinct(), "doc_id").select("doc_id", "text"), "texts")
     links, parts, number = None, None, 0
     while True:
-        # Every bucket's hubs are the first members of its components; their number doubles with each round.
+        # The first round compares a bucket's members with its first one, the next with the 2nd to 8th, then the 9th to 64th, and so on.
         members = buckets.withColumn("component", F.col("doc_id")) if parts is None else (
             buckets.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
         if number == 0:
@@ -111,7 +133,7 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
         else:
             hubs = members.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("bucket")
             first = Window.partitionBy("bucket").orderBy("doc_id")
-            hubs = (members.join(hubs, "bucket").withColumn("place", F.row_number().over(first)).where(F.col("place").between(2**number, 2**(number + 1) - 1))
+            hubs = (members.join(hubs, "bucket").withColumn("place", F.row_number().over(first)).where(F.col("place").between(8 ** (number - 1) + 1, 8**number))
                     .groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "component")).alias("hubs")))
         pairs = members.join(hubs, "bucket").withColumn("h", F.explode("hubs"))
         pairs = (pairs.select(F.col("h").alias("hub"), "doc_id").where("hub < doc_id") if number == 0 else
@@ -119,9 +141,11 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
         pairs = written(pairs.distinct(), f"pairs-{number}")
         if number and pairs.isEmpty():
             return parts
-        new = written(confirmed(pairs, texts, least_percent), f"confirmed-{number}")
-        links = new if links is None else links.unionByName(new)
-        parts = connected_components(links)
+        likely = written(promising(pairs, classes.select("doc_id", "sketch")), f"likely-{number}")
+        new = written(confirmed(likely, texts, least_percent), f"confirmed-{number}")
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            parts = connected_components(links)
         number += 1
 
 
@@ -135,9 +159,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT, id_col:
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = written(signatures(rows), "signatures")
     classes = signed.where("doc_id is not null and same is not null").groupBy("same", "n_shingles").agg(
-        F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
+        F.min("doc_id").alias("first"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s"))
     classes = written(classes, "classes")
-    parts = link_classes(classes.select(F.col("first").alias("doc_id"), "bands"), rows, least_percent)
+    parts = link_classes(classes.select(F.col("first").alias("doc_id"), "s.bands", "s.sketch"), rows, least_percent)
     roots = classes.join(parts.withColumnRenamed("node", "first"), "first", "left").select(
         "same", "n_shingles", F.coalesce("component", "first").alias("root"))
     return signed.join(roots, ["same", "n_shingles"], "left").select(
