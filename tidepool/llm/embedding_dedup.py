@@ -77,13 +77,12 @@ def links_in_block(key: int, keys: np.ndarray, vectors: np.ndarray, copies: np.n
         a += at
         for cut in range(0, len(a), 1 << 16):
             x, y = a[cut:cut + (1 << 16)], b[cut:cut + (1 << 16)]
-            earlier = np.zeros(len(x), bool)
-            for mine in range(keys.shape[1]):  # a shared key below this one?
-                table = mine // 3 * 3
-                k = keys[x, mine]
-                earlier |= (k < key) & (k[:, None] == keys[y, table:table + 3]).any(axis=1)
-            np.add.at(links, x[~earlier], copies[y[~earlier]])
-            np.add.at(links, y[~earlier], copies[x[~earlier]])
+            for mine in range(keys.shape[1]):  # pairs that share a smaller key are counted there
+                k, table = keys[x, mine], mine // 3 * 3
+                if (k < key).any():
+                    new = (k >= key) | (k[:, None] != keys[y, table:table + 3]).all(axis=1)
+                    x, y = x[new], y[new]
+            links += np.bincount(x, copies[y], len(links)).astype(np.int64) + np.bincount(y, copies[x], len(links)).astype(np.int64)
         firsts.append(a)
         seconds.append(b)
     a, b = np.concatenate(firsts or [label[:0]]), np.concatenate(seconds or [label[:0]])
