@@ -15,7 +15,7 @@ def test_stages_keep_the_columns_of_odd_documents(spark, odd_docs, no_docs, tmp_
             assert out.columns == docs.columns
             out.write.parquet(path := f"{tmp_path}/{name}-{rows}")
             docs = spark.read.parquet(path)
-            assert docs.count() <= rows
+            assert docs.count() <= rows and {r.n_dropped for r in docs.select("n_dropped").collect()} <= {"d"}
 
 
 def test_pipeline_packs_what_is_left(spark, sf_small):

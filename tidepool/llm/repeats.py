@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.staging import written
@@ -153,6 +153,14 @@ def cut(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
                                       ["kept", "n_removed", "n_spans"])
 
 
+def whole_characters(data: Column) -> Column:
+    """UTF-8 bytes as text, without the parts of characters that a cut has left."""
+    def text(rows: pa.Array) -> pa.Array:
+        return pa.array([None if row is None else row.decode(errors="ignore") for row in rows.to_pylist()], pa.string())
+
+    return F.arrow_udf(text, "string")(data)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with ``kept`` (remaining bytes), ``n_removed`` (bytes) and ``n_spans`` (maximal removed runs) added.
 
