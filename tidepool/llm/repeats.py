@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.staging import written
@@ -135,8 +135,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             .unionByName(suffixes.join(earliest, "code").where("doc_id > origin").withColumn("windows", F.lit(1)).select(*columns)))
 
 
-def cut(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
-    """The bytes of each text outside the given runs of windows."""
+def cut(texts: pa.Array, starts: pa.Array, counts: pa.Array, as_text: bool) -> pa.Array:
+    """The bytes of each text outside the given runs of windows; as text without the parts of cut characters."""
     kept, removed, spans = [], [], []
     for text, start, count in zip(texts, starts, counts, strict=True):
         data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
@@ -146,23 +146,16 @@ def cut(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
             np.add.at(edge, np.minimum(first, len(data)), 1)
             np.add.at(edge, np.minimum(first + count.values.to_numpy() + WINDOW - 1, len(data)), -1)
         gone = np.cumsum(edge)[:-1] > 0
-        kept.append(data[~gone].tobytes())
+        left = data[~gone].tobytes()
+        kept.append(left.decode(errors="ignore") if as_text else left)
         removed.append(int(gone.sum()))
         spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(data) else 0)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                                       ["kept", "n_removed", "n_spans"])
 
 
-def whole_characters(data: Column) -> Column:
-    """UTF-8 bytes as text, without the parts of characters that a cut has left."""
-    def text(rows: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else row.decode(errors="ignore") for row in rows.to_pylist()], pa.string())
-
-    return F.arrow_udf(text, "string")(data)
-
-
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with ``kept`` (remaining bytes), ``n_removed`` (bytes) and ``n_spans`` (maximal removed runs) added.
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
+    """The documents with ``kept`` (remaining bytes, or with ``as_text`` whole characters), ``n_removed`` (bytes) and ``n_spans`` (maximal removed runs) added.
 
     Null texts count as empty.  Texts of under ``WINDOW`` bytes, the first document with a passage,
     and rows with a null id stay whole.  Repeated rows of one document are not repeats of each other.
@@ -172,5 +165,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     added = ["kept", "n_removed", "n_spans"]
     columns = [c for c in docs.columns if c not in added]
     joined_docs = docs.select(*columns).join(written(runs, "runs"), F.col(id_col) == F.col("_doc"), "left")
-    remaining = F.arrow_udf(cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
-    return joined_docs.withColumn("_cut", remaining(F.col(text_col), F.col("_starts"), F.col("_counts"))).select(*columns, *[F.col(f"_cut.{a}").alias(a) for a in added])
+
+    def remaining(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
+        return cut(texts, starts, counts, as_text)
+
+    # Marked so that a later filter on the result doesn't make Spark run it twice.
+    kept = F.arrow_udf(remaining, f"struct<kept:{'string' if as_text else 'binary'},n_removed:bigint,n_spans:bigint>").asNondeterministic()
+    return joined_docs.withColumn("_cut", kept(F.col(text_col), F.col("_starts"), F.col("_counts"))).select(*columns, *[F.col(f"_cut.{a}").alias(a) for a in added])

@@ -11,21 +11,27 @@ from pyspark.sql import DataFrame
 
 from tidepool.session import run_dir
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a table is written: shuffle files go when the write has ended, and Python workers get texts in small batches.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder and return it as read from there.
 
-    The shuffle files of the write are released as soon as it has ended, so the disk
-    in use is that of one step, not of all.
+    The session's settings are as before when this returns.
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, 'llm')}/{name}"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in WRITE_SETTINGS}
     try:
+        for name, value in WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
