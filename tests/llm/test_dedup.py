@@ -111,6 +111,17 @@ def test_boilerplate_lines_go_by_site(spark):
     assert found[300] == ("the same page\ntwice", 0)  # copies of one page count once
 
 
+def test_near_copies_of_a_page_count_once(spark):
+    """Made-up pages: a third of them are one article with a line of its own each; all have a long notice."""
+    rng = random.Random(13)
+    notice, article = sentence(rng, 45), "\n".join(sentence(rng, 20) for _ in range(6))
+    pages = [(k, "news", f"{article}\nread {k} times\n{notice}") for k in range(50)]
+    pages += [(k, "news", "\n".join([sentence(rng, 20), sentence(rng, 15), notice])) for k in range(50, 150)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(pages, "doc_id bigint, source string, text string")).collect()
+    texts = {k: text for k, _, text in pages}
+    assert {r.doc_id: r.text for r in found} == {k: text.removesuffix("\n" + notice) for k, text in texts.items()}
+
+
 def test_boilerplate_of_odd_tables(odd_docs, no_docs):
     found = line_dedup.without_boilerplate(odd_docs)
     assert sorted(str(r.text) for r in found.collect()) == sorted(str(r.text) for r in odd_docs.collect())

@@ -15,27 +15,49 @@ from tidepool.llm.staging import written
 BOILERPLATE_RATIO = 0.1
 #: ... if at least so many pages have it.
 LEAST_PAGES = 10
+#: A page is told from others by the lines that few texts repeat, if they make up this share of it.
+LEAST_CONTENT = 0.25
 
 
 def lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def boilerplate(docs: DataFrame, site_col: str, text_col: str, ratio: float, least_pages: int) -> DataFrame:
-    """One row per site that has boilerplate: ``_site`` and the hashes of its lines, ``_lines``.
+def repeated_lines(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+    """One row per site that has such lines: ``_site`` and ``_lines``, the hashes of the lines that its pages repeat.
 
-    Pages with equal texts count once: copies of a page do not turn its content into
-    boilerplate.  A site's list is bounded, by its lines per page over ``ratio``.
+    Rows of ``pages`` (``_site``, ``_page``, ``_own``: the lines with their lengths) that agree in ``_page`` count as
+    one page.  A site's list is bounded, by its lines per page over ``ratio``.
     """
-    pages = docs.select(F.col(site_col).alias("_site"), F.col(text_col).alias("_text")).where("_site is not null and _text is not null")
-    line = F.explode(F.transform(F.array_distinct(F.filter(lines(F.col("_text")), lambda x: F.trim(x) != "")), lambda x: F.xxhash64(x)))
-    found = written(pages.select("_site", F.xxhash64("_text").alias("_page"), line.alias("_line")).distinct()
+    found = written(pages.select("_site", "_page", F.explode("_own.line").alias("_line")).distinct()
                     .groupBy("_site", "_line").agg(F.count("*").alias("_n")).where(F.col("_n") >= least_pages), "site-lines")
-    totals = pages.select("_site", F.xxhash64("_text").alias("_page")).distinct().groupBy("_site").agg(F.count("*").alias("_pages"))
+    totals = pages.select("_site", "_page").distinct().groupBy("_site").agg(F.count("*").alias("_pages"))
     return (found.join(totals, "_site").where(F.col("_n") >= ratio * F.col("_pages"))
             .groupBy("_site").agg(F.collect_set("_line").alias("_lines")))
 
 
+def boilerplate(docs: DataFrame, site_col: str, text_col: str, ratio: float, least_pages: int) -> DataFrame:
+    """One row per site that has boilerplate: ``_site`` and the hashes of its lines, ``_lines``.
+
+    Copies and near copies of a page count once, so they do not turn its content into boilerplate.
+    They are known by their longest line.  Lines that many texts of the site repeat are only considered for
+    that where they are nearly all of a page, so a long notice does not make one page of a whole site.
+    """
+    texts = docs.select(F.col(site_col).alias("_site"), F.col(text_col).alias("_text")).where("_site is not null and _text is not null")
+    measured = F.transform(F.array_distinct(F.filter(lines(F.col("_text")), lambda x: F.trim(x) != "")),
+                           lambda x: F.struct(F.length(x).alias("length"), F.xxhash64(x).alias("line")))
+    pages = written(texts.select("_site", F.xxhash64("_text").alias("_page"), measured.alias("_own")).where(F.size("_own") > 0), "pages")
+    common = written(repeated_lines(pages, ratio, least_pages), "common-lines")
+    rare = F.filter("_own", lambda x: ~F.array_contains(F.coalesce("_lines", F.array().cast("array<bigint>")), x["line"]))
+    content = pages.join(common, "_site", "left").select("_site", "_own", rare.alias("_rare"))
+    telling = F.when(_characters("_rare") >= LEAST_CONTENT * _characters("_own"), F.col("_rare")).otherwise(F.col("_own"))
+    return repeated_lines(content.select("_site", F.array_max(telling)["line"].alias("_page"), "_own"), ratio, least_pages)
+
+
+def _characters(measured: str) -> Column:
+    return F.aggregate(F.col(f"{measured}.length"), F.lit(0).cast("long"), lambda total, x: total + x)
+
+
 def without_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                         ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The documents with boilerplate lines taken out of their text, and ``n_dropped``, the number of those.
