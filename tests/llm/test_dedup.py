@@ -122,6 +122,16 @@ def test_near_copies_of_a_page_count_once(spark):
     assert {r.doc_id: r.text for r in found} == {k: text.removesuffix("\n" + notice) for k, text in texts.items()}
 
 
+def test_boilerplate_of_small_sites(spark):
+    """Made-up sites of five pages: one with a common footer, one with near copies of one page; and a site of two."""
+    rng = random.Random(14)
+    article = "\n".join(sentence(rng, 20) for _ in range(6))
+    pages = [(k, "footer", f"{sentence(rng, 20)}\nall rights reserved") for k in range(5)] + [(10 + k, "copies", f"{article}\nread {k} times") for k in range(5)]
+    pages += [(20 + k, "two", f"{sentence(rng, 20)}\nall rights reserved") for k in range(2)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(pages, "doc_id bigint, source string, text string")).collect()
+    assert {r.doc_id: r.n_dropped for r in found} == {k: int(site == "footer") for k, site, _ in pages}
+
+
 def test_boilerplate_of_odd_tables(odd_docs, no_docs):
     found = line_dedup.without_boilerplate(odd_docs)
     assert sorted(str(r.text) for r in found.collect()) == sorted(str(r.text) for r in odd_docs.collect())

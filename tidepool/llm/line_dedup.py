@@ -13,8 +13,8 @@ from tidepool.llm.staging import written
 
 #: A line on at least this share of a site's pages is boilerplate ...
 BOILERPLATE_RATIO = 0.1
-#: ... if at least so many pages have it.
-LEAST_PAGES = 10
+#: ... if at least so many pages have it; two that share a line may as well quote each other.
+LEAST_PAGES = 3
 #: A page is told from others by the lines that few texts repeat, if they make up this share of it.
 LEAST_CONTENT = 0.25
 
