@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tidepool.llm import queries
 
@@ -18,6 +20,12 @@ def test_stages_keep_the_columns_of_odd_documents(spark, odd_docs, no_docs, tmp_
             assert docs.count() <= rows and {r.n_dropped for r in docs.select("n_dropped").collect()} <= {"d"}
 
 
+def test_documents_without_any_label_stay(spark, odd_docs, tmp_path):
+    kept = corpus_pipeline.identified(spark, odd_docs.withColumn("lang", F.lit(None).cast("string")), str(tmp_path)).collect()
+    texts = [r.text for r in odd_docs.collect()]
+    assert sorted(r.text for r in kept) == sorted(t for t in texts if t and any(c.isalpha() for c in t))
+
+
 def test_pipeline_packs_what_is_left(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
