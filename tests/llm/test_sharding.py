@@ -26,6 +26,13 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len({at[n] for n in range(1000, 1700)}) <= 10  # five shards' worth of rows
 
 
+def test_a_group_of_many_windows_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_WINDOW", 20)
+    rows = shard(spark, range(600), [(k, "large") for k in range(110)] + [(k, f"g{k // 3}") for k in range(150, 300)], 4)
+    assert len({r.shard for r in rows if r.node < 110}) == 1
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(4) for k in range(150)]
+
+
 def test_no_rows_and_few_rows(spark):
     assert shard(spark, [], [], 4) == []
     assert sorted(r.slot for r in shard(spark, [1, 2], [(1, "a"), (2, "a")], 4)) == [0, 0]
