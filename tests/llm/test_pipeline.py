@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def test_documents_without_any_label_stay(spark, odd_docs, tmp_path):
     assert sorted(r.text for r in kept) == sorted(t for t in texts if t and any(c.isalpha() for c in t))
 
 
+def test_only_texts_in_unknown_languages_go(spark, sf_mid, tmp_path):
+    """A third of the labelled documents lose their label; the texts in other languages are made up."""
+    docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet")).where("text rlike '[a-zA-Z]'").select(
+        "doc_id", "text", F.when(F.col("doc_id") % 3 != 1, F.col("lang")).alias("lang"))
+    rng = random.Random(15)
+    letters = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(80))
+    others = [(-1, "今天天气很好,我们去公园散步。" * 5, None), (-2, "Сегодня хорошая погода, мы идём гулять в парк. " * 5, None), (-3, letters, None)]
+    kept = corpus_pipeline.identified(spark, docs.unionByName(spark.createDataFrame(others, docs.schema)), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(r.doc_id for r in docs.select("doc_id").collect())
+
+
 def test_pipeline_packs_what_is_left(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}

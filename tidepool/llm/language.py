@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 GRAM_SIZES = (2, 3, 4)
 #: Labelled texts to learn from, per language at most about this many.
 TEXTS_PER_LANGUAGE = 5_000
+#: Labelled texts whose scores tell what is usual, per language at most about this many.
+SCORED_PER_LANGUAGE = 500
+#: A text below this share of its language's usual score is in none of the known languages.
+LEAST_OF_USUAL = 0.3
 #: An n-gram belongs to a language if it makes up this share of its n-grams ...
 LEAST_SHARE = 2e-5
 #: ... and is at least this frequent against the language that uses it most.
@@ -78,6 +82,12 @@ def language_model(counts: DataFrame) -> LanguageModel:
     return LanguageModel(languages, table, false_positives)
 
 
+def sampled(rows: DataFrame, per_language: int) -> DataFrame:
+    """About so many of the rows (``id``, ``text``, ``lang``) of each language, chosen by the hash of the id."""
+    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    return rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+
+
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
     """Learn the languages named in ``lang_col`` from a bounded sample of whole texts.
 
@@ -86,8 +96,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(float(TEXTS_PER_LANGUAGE)) / F.count("*")).alias("share"))
-    chosen = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = sampled(rows, TEXTS_PER_LANGUAGE)
 
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
@@ -133,3 +142,17 @@ def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
             yield pa.StructArray.from_arrays([pa.array(named, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return best(text)
+
+
+def least_scores(spark: SparkSession, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> dict[str, float]:
+    """For each language the score that a text in it has at least.
+
+    One half of the labelled texts is scored by what the other half teaches, so the scores are those
+    of unseen texts, and few labelled texts give low bounds.  Languages without such scores are left out.
+    """
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    half = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2))
+    model = learn(rows.where(half == 0), id_col="id")
+    scored = sampled(rows.where(half == 1), SCORED_PER_LANGUAGE).select("lang", identify(spark, F.col("text"), model).alias("found"))
+    usual = scored.where("found.lang = lang").groupBy("lang").agg(F.percentile_approx("found.score", 0.5).alias("score"))
+    return {row.lang: LEAST_OF_USUAL * row.score for row in usual.collect()}
