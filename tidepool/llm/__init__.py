@@ -7,7 +7,8 @@ Python workers travel with their jobs by value, so executors need no copy of thi
 
 from pyspark import cloudpickle
 
-from tidepool.llm import (bpe, embedding_dedup, language, minhash_dedup, neighbours, packing, repeats, shingles, toxicity)
+from tidepool.llm import (alignment, bpe, conversations, embedding_dedup, language, licences, minhash_dedup, neighbours, packing, repeats,
+                          shingles, toxicity)
 
-for _module in (bpe, embedding_dedup, language, minhash_dedup, neighbours, packing, repeats, shingles, toxicity):
+for _module in (alignment, bpe, conversations, embedding_dedup, language, licences, minhash_dedup, neighbours, packing, repeats, shingles, toxicity):
     cloudpickle.register_pickle_by_value(_module)

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import (bpe, embedding_dedup, language, line_dedup, minhash_dedup, neighbours, packing, repeats, sharding,
-                          toxicity)
+from tidepool.llm import (alignment, bpe, embedding_dedup, language, licences, line_dedup, minhash_dedup, neighbours, packing, repeats,
+                          sharding, toxicity)
 from tidepool.llm.staging import written
 from tidepool.session import table_path
 
@@ -104,3 +104,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(4) != 2))
     scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), toxicity.toxicity(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document says of its licence."""
+    found = licences.licences(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        *[F.array_join(c, ",").alias(c) for c in ("base_labels", "labels")], "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary meet in each document."""
+    vocabularies = alignment.Vocabularies.read(_tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+    return alignment.align(_table(spark, tables_dir, "documents"), vocabularies, digest=True).withColumnRenamed("groups", "groups_sha256")
