@@ -51,7 +51,7 @@ def labelled(spark, rng):
 
 def test_toxicity_follows_insults_and_not_groups(spark):
     docs = labelled(spark, random.Random(2))
-    model = toxicity.learn(docs.where("doc_id % 4 != 2"))
+    model = toxicity.learn(docs, docs.where("doc_id % 4 != 2"))
     held_out = docs.where("doc_id % 4 = 2").select("toxic", toxicity.toxicity(spark, F.col("text"), model).alias("score")).collect()
     assert sum((r.score >= 0.3) == bool(r.toxic) for r in held_out) >= 0.98 * len(held_out)
     neutral = spark.createDataFrame([("the muslims live here",), ("the christians live here",), (None,), ("",)], "text string")
@@ -65,6 +65,6 @@ def test_swapping_groups():
 
 
 def test_toxicity_without_labels(spark, odd_docs, no_docs):
-    model = toxicity.learn(no_docs.withColumn("toxic", F.lit(1)))
+    model = toxicity.learn(odd_docs, no_docs.withColumn("toxic", F.lit(1)))
     scores = [r[0] for r in odd_docs.select(toxicity.toxicity(spark, F.col("text"), model)).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s < 0.3 for s in scores)

@@ -101,7 +101,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of each document, learnt from three quarters of the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(4) != 2))
+    model = toxicity.learn(docs, labels.where(_fold(4) != 2))
     scored = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), toxicity.toxicity(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

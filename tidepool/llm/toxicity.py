@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.staging import written
+
 #: Group names that may stand for each other, by kind and language.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("muslims", "christians", "jews", "hindus", "atheists"),
@@ -44,9 +46,9 @@ def features(text: str) -> set[str]:
     return words | {f"{word[:size]}*" for word in words for size in BEGINNINGS if len(word) > size}
 
 
-def swapped(text: str) -> str | None:
+def swapped(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> str | None:
     """The text with each group name replaced by the next of its kind, or None if it names no group."""
-    other = {name: kind[(k + 1) % len(kind)] for kind in IDENTITY_TERMS for k, name in enumerate(kind)}
+    other = {name: kind[(k + 1) % len(kind)] for kind in terms for k, name in enumerate(kind)}
     changed = _WORD.sub(lambda m: other.get(m[0].lower(), m[0]), text)
     return None if changed == text else changed
 
@@ -79,19 +81,30 @@ def fit(known: list[tuple[list[int], list[int] | None, int]], size: int) -> tupl
     return weights, float(bias)
 
 
-def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel:
-    """Learn from a bounded sample of labelled whole texts (label 1: toxic, 0: not).
+def sampled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[DataFrame, dict[int, int]]:
+    """``text`` and ``label`` of about ``TEXTS_PER_LABEL`` labelled texts of each label, by the hash of their ids, and the number of labels.
 
-    The sample is chosen by the hash of the id, about ``TEXTS_PER_LABEL`` of each label.
-    Rows without a text or with another label teach nothing.  Features are the
-    ``FEATURES`` most telling ones: in toxic texts at least ``LEAST_RATIO`` times as common
-    as in others, or names of groups.
+    Ids are drawn before any text is read.  They are few enough to go to every task, so that no other text moves.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    known = known.groupBy("id").agg(F.max("label").alias("label"))
+    n = {row.label: row.n for row in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    share = F.coalesce(*[F.when(F.col("label") == y, TEXTS_PER_LABEL / count) for y, count in n.items()], F.lit(0.0))
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share * (1 << 40))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    return written(texts.join(F.broadcast(drawn), "id").select("text", "label"), "labelled"), n
+
+
+def learn(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+          terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
+    """Learn from a bounded sample of whole texts and their labels (1: toxic, 0: not).
+
+    Rows without a text, an id or such a label teach nothing.  Features are the ``FEATURES`` most telling ones: in
+    toxic texts at least ``LEAST_RATIO`` times as common as in others, or names of groups.  ``terms`` lists
+    the group names that may stand for each other.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)")
-    share = rows.groupBy("label").agg((F.lit(float(TEXTS_PER_LABEL)) / F.count("*")).alias("share"), F.count("*").alias("n"))
-    sample = rows.join(F.broadcast(share), "label").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    groups = sorted({name for kind in IDENTITY_TERMS for name in kind})
+    sample, n = sampled(docs, labels, id_col, text_col, label_col)
+    groups = sorted({name for kind in terms for name in kind})
 
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
@@ -118,7 +131,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
             found = []
             for text in texts:
                 text = text.as_py()
-                other = swapped(text)
+                other = swapped(text, terms)
                 found.append({"plain": sorted(at[f] for f in features(text) if f in at),
                               "other": None if other is None else sorted(at[f] for f in features(other) if f in at)})
             yield pa.array(found, kind)
@@ -126,7 +139,6 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     known = [(row.f.plain, row.f.other, row.label) for row in sample.select(indexed("text").alias("f"), "label").collect()]
     weights, bias = fit(known, len(index))
     if texts.get(0) and texts.get(1):  # the sample holds other shares of the labels than the rows do
-        n = {row.label: row.n for row in share.collect()}
         bias += float(np.log(n[1] / n[0]) - np.log(texts[1] / texts[0]))
     return ToxicityModel({name: float(weights[k]) for name, k in index.items() if weights[k]}, bias)
 
