@@ -141,3 +141,29 @@ def test_boilerplate_of_odd_tables(odd_docs, no_docs):
 def test_boilerplate_runs_without_python(odd_docs):
     plan = line_dedup.without_boilerplate(odd_docs)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_components_of_a_star_around_the_largest_node(spark):
+    links = spark.createDataFrame([(9, 1), (9, 2), (3, 9), (8, 4), (8, 5)], "a bigint, b bigint")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (8, 4), (9, 1)]
+
+
+def test_comparisons_grow_with_the_copies(spark, monkeypatch):
+    """Copies of one text that are less like each other: each is compared with the text, wherever its id stands."""
+    compared = []
+    promising = minhash_dedup.promising
+    monkeypatch.setattr(minhash_dedup, "promising", lambda pairs, sketches: compared.append(pairs.count()) or promising(pairs, sketches))
+    rng = random.Random(8)
+    words = sentence(rng, 400).split()
+    for copies in (60, 240):
+        texts = []
+        for _ in range(copies):  # made-up edits: 9 words of 400 change, and with each the 5 shingles around it
+            changed = list(words)
+            for at in rng.sample(range(400), 9):
+                changed[at] = sentence(rng, 1)
+            texts.append(" ".join(changed))
+        docs = spark.createDataFrame(list(enumerate([*texts, " ".join(words)])), "doc_id bigint, text string")
+        compared.append(None)
+        assert {row.component_id for row in minhash_dedup.near_duplicates(docs).collect()} == {0}
+    few, many = sum(compared[1:compared.index(None, 1)]), sum(compared[compared.index(None, 1) + 1:])
+    assert many <= 6 * few

@@ -14,6 +14,13 @@ def _contract(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "a")
 
 
+def all_stars(links: DataFrame) -> bool:
+    """Whether each ``a`` hangs below one ``b`` only, which hangs below nothing."""
+    chained = links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").select("a")
+    shared = links.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
+    return chained.unionByName(shared).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that a link names.
 
@@ -23,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     number = 0
-    while not stars.join(stars.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
+    while not all_stars(stars):
         number += 1
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _contract(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()

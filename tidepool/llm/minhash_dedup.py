@@ -6,7 +6,7 @@ into the same bucket, and every link is confirmed on the documents' full shingle
 
 Documents with equal sets form a class first, so groups of copies cost one document.
 Buckets never emit all their pairs: in each round a bucket's members are compared with a
-few of them, its hubs, and only members that still lie in different components go on.
+few of them, its hubs, the most central ones first, and only members that still lie in different components go on.
 """
 
 from __future__ import annotations
@@ -120,24 +120,28 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFra
 def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """Components (``node``, ``component``) of the classes ``doc_id``, ``bands``, ``sketch`` by confirmed links."""
     exploded = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = written(exploded.join(sizes, "bucket"), "buckets")
-    texts = written(docs.join(buckets.select("doc_id").distinct(), "doc_id").select("doc_id", "text"), "texts")
+    sizes = exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = written(exploded.join(sizes, "bucket"), "members")
+    # A text that others were copied from meets more of them than they meet each other, so the most central member comes first.
+    central = members.groupBy("doc_id").agg(F.struct((-F.sum("n")).alias("met"), "doc_id").alias("turn"))
+    buckets = written(members.select("bucket", "doc_id").join(central, "doc_id"), "buckets")
+    texts = written(docs.join(central.select("doc_id"), "doc_id").select("doc_id", "text"), "texts")
     links, parts, number = None, None, 0
     while True:
         # The first round compares a bucket's members with its first one, the next with the 2nd to 8th, then the 9th to 64th, and so on.
-        members = buckets.withColumn("component", F.col("doc_id")) if parts is None else (
-            buckets.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
         if number == 0:
-            hubs = members.groupBy("bucket").agg(F.array(F.min("doc_id")).alias("hubs"))
+            hubs = buckets.groupBy("bucket").agg(F.min("turn").alias("hub_turn"))
+            pairs = buckets.join(hubs, "bucket").where("turn > hub_turn")
         else:
-            hubs = members.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("bucket")
-            first = Window.partitionBy("bucket").orderBy("doc_id")
-            hubs = (members.join(hubs, "bucket").withColumn("place", F.row_number().over(first)).where(F.col("place").between(8 ** (number - 1) + 1, 8**number))
-                    .groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "component")).alias("hubs")))
-        pairs = members.join(hubs, "bucket").withColumn("h", F.explode("hubs"))
-        pairs = (pairs.select(F.col("h").alias("hub"), "doc_id").where("hub < doc_id") if number == 0 else
-                 pairs.where("h.component != component and h.doc_id < doc_id").select(F.col("h.doc_id").alias("hub"), "doc_id"))
+            known = parts.withColumnRenamed("node", "doc_id")
+            placed = buckets.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+            mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("bucket")
+            placed = written(placed.join(mixed_buckets, "bucket"), f"open-{number}")
+            first = Window.partitionBy("bucket").orderBy("turn")
+            hubs = placed.withColumn("place", F.row_number().over(first)).where(F.col("place").between(8 ** (number - 1) + 1, 8**number)).select(
+                "bucket", F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"))
+            pairs = placed.join(hubs, "bucket").where("turn > hub_turn and component != hub_component")
+        pairs = pairs.select(F.col("hub_turn.doc_id").alias("hub"), "doc_id")
         pairs = written(pairs.distinct(), f"pairs-{number}")
         if number and pairs.isEmpty():
             return parts
