@@ -8,6 +8,7 @@ highest share of the n-grams decides.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -99,13 +100,22 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     chosen = sampled(rows, TEXTS_PER_LANGUAGE)
 
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[np.ndarray]] = {}
+        sizes: Counter[str] = Counter()
+
+        def summed(lang: str) -> pa.RecordBatch:
+            code, n = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
+            del sizes[lang]
+            return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(code), pa.string()), "gram": code.view(np.int64), "n": n})
+
         for table in tables:
-            found: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(table["lang"].to_pylist(), table["text"], strict=True):
-                found.setdefault(lang, []).extend(grams(text.as_py()))
-            for lang, codes in found.items():
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(code), pa.string()), "gram": code.view(np.int64), "n": n})
+                for codes in grams(text.as_py()):
+                    waiting.setdefault(lang, []).append(codes)
+                    sizes[lang] += len(codes)
+                    if sizes[lang] >= BLOCK:
+                        yield summed(lang)
+        yield from map(summed, list(waiting))
 
     return language_model(chosen.select("lang", "text").mapInArrow(counted, "lang string, gram bigint, n bigint")
                           .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
