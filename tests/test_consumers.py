@@ -11,6 +11,8 @@ def test_hourly_runs_deliver_everything_once(spark, sf_small):
     rows = consumers.telemetry_consumer_runs(spark, sf_small, work=work)
     assert_same_rows(rows.drop("run_no"), telemetry.telemetry_v2_consumer(spark, sf_small).toPandas(), ["log_partition", "log_offset"])
     assert rows.select("run_no").distinct().count() > 1
+    again = consumers.telemetry_consumer_runs(spark, sf_small, work=work)
+    assert_same_rows(again, rows.toPandas(), ["log_partition", "log_offset"])
     assert telemetry.run_consumer(spark, sf_small, "max-temp-app", 2, f"{work}/more", f"{work}/offsets") == {"decoded": 0, "skipped": 0}
 
 

@@ -28,8 +28,9 @@ def test_documents_counts_and_marks(spark, sf_small):
     assert spark.read.json(f"{work}/a/documents").count() == alerts
     encoded = jobs.encode_sensor_readings(spark, sf_small, f"{work}/b").count()
     assert spark.read.parquet(f"{work}/b/skipped").first()[0] + encoded == jobs.log_scan(spark, sf_small).count() == spark.table("sensor_readings_log").count()
-    jobs.table_increment(spark, sf_small, f"{work}/c")
+    assert jobs.table_increment(spark, sf_small, f"{work}/c").count() > 0
     assert purchases.MarkStore(spark, f"{work}/c/marks").load(purchases.EPOCH)[0] == 1
+    assert jobs.table_increment(spark, sf_small, f"{work}/c").count() == 0
 
 
 def test_consumers_and_commits(spark, sf_small):
@@ -37,7 +38,8 @@ def test_consumers_and_commits(spark, sf_small):
     first = jobs.telemetry_v2_consumer(spark, sf_small, f"{work}/v2")
     assert_same_rows(first, telemetry.telemetry_v2_consumer(spark, sf_small).toPandas(), ["log_partition", "log_offset"])
     assert jobs.telemetry_v2_consumer(spark, sf_small, f"{work}/v2").count() == first.count()
-    jobs.log_resume(spark, sf_small, f"{work}/resume")
+    assert jobs.log_resume(spark, sf_small, f"{work}/resume").count() > 0
+    assert jobs.log_resume(spark, sf_small, f"{work}/resume").count() == 0
     others = "group_id != 'alerts-app' or topic != 'sensor_readings'"
     kept = load_offsets(spark, f"{work}/resume/offsets").where(others).count()
     assert kept == read_table(spark, sf_small, "reader_offsets").where(others).count()

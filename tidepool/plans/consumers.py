@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.codec import ERROR_BAD_MAGIC, decode_tagged, encode_tagged
 from tidepool.operators.lateness import with_stream_time
 from tidepool.plans.telemetry import POSITION, as_version, decode_log, registry
-from tidepool.session import run_dir
+from tidepool.session import list_children, run_dir
 from tidepool.sources.lines import json_object
 from tidepool.sources.logs import group_offsets, load_offsets, next_offsets, read_table, resume_after, store_offsets, with_commits
 from tidepool.sources.tables import utc
@@ -28,24 +29,30 @@ def telemetry_consumer_runs(spark: SparkSession, tables_dir: str, group_id: str
     A record is in the log once its partition's record time has passed it, so a run sees the records
     whose highest record time so far is before the run's start.  Runs without new records are skipped.
     Each run's rows are written to ``<work>/runs`` before its commits to ``<work>/offsets``; undecodable
-    records are skipped and their number kept in ``<work>/skipped``.
+    records are skipped and their number kept in ``<work>/skipped``.  Called again with the same ``work``,
+    the runs go on from the last commits; the result has the rows of all runs.
     """
     work = work or run_dir(spark, "consumer-runs")
     reg, first = registry(spark, tables_dir), read_table(spark, tables_dir, "reader_offsets")
     arrived = F.greatest("record_ts", "stream_time")
     hours = F.floor((F.unix_millis(arrived) - int(utc(start).timestamp() * 1000)) / 3_600_000) + 1
-    log_path = f"{work}/arrivals"
-    with_stream_time(read_table(spark, tables_dir, TOPIC)).withColumn("run_no", F.greatest(hours, F.lit(1)).cast("int")).write.parquet(log_path)
-    log = spark.read.parquet(log_path)
+    timed = with_stream_time(read_table(spark, tables_dir, TOPIC)).withColumn("run_no", F.greatest(hours, F.lit(1)).cast("int"))
+    path = f"{work}/arrivals/{uuid.uuid4().hex}"
+    timed.write.partitionBy("run_no").parquet(path)
+    log = spark.read.parquet(path)
     delivered, skipped = BatchOutput(spark, f"{work}/runs"), BatchOutput(spark, f"{work}/skipped")
-    for run_no in sorted(r.run_no for r in log.select("run_no").distinct().collect()):  # one per hour that the log spans
-        offsets = load_offsets(spark, f"{work}/offsets", first)
-        there = log.where(F.col("run_no") <= run_no)
-        new = decode_tagged(resume_after(there, group_offsets(offsets, group_id, TOPIC)), reg)
+    offsets = load_offsets(spark, f"{work}/offsets", first)
+    open_runs = resume_after(log.select(*POSITION, "run_no"), group_offsets(offsets, group_id, TOPIC)).select("run_no").distinct()
+    for run_no in sorted(r.run_no for r in open_runs.collect()):  # one per hour that the new records span
+        arrived = log.where(F.col("run_no") == run_no)
+        new = decode_tagged(resume_after(arrived, group_offsets(offsets, group_id, TOPIC)), reg)
         rows = as_version(new, reg, 2).select(*POSITION, F.lit(run_no).alias("run_no"), "record_key", "id", "temperature", "humidity")
-        delivered.write(run_no, rows)
-        skipped.write(run_no, new.where("error is not null").groupBy("error").agg(F.count("*").alias("records")))
-        store_offsets(spark, with_commits(offsets, group_id, TOPIC, next_offsets(there.select(*POSITION), TOPIC)), f"{work}/offsets")
+        # A run that stopped before its commits is written anew under the same number and counts once.
+        number = len(list_children(spark, f"{work}/offsets"))
+        delivered.write(number, rows)
+        skipped.write(number, new.where("error is not null").groupBy("error").agg(F.count("*").alias("records")))
+        store_offsets(spark, with_commits(offsets, group_id, TOPIC, next_offsets(arrived.select(*POSITION), TOPIC)), f"{work}/offsets")
+        offsets = load_offsets(spark, f"{work}/offsets")
     return delivered.read(DELIVERED)
 
 

@@ -8,6 +8,7 @@ records in a quarantine folder and store positions.  Each takes the folder for i
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,15 @@ def log_dedup_report(spark: SparkSession, tables_dir: str, work: str | None = No
 
 
 def log_resume(spark: SparkSession, tables_dir: str, work: str | None = None, group_id: str = "alerts-app") -> DataFrame:
-    """What a group reads next; its new commits are stored in ``<work>/offsets`` once the records are written."""
+    """What a group reads next; its new commits are stored in ``<work>/offsets`` once the records are written.
+
+    Run again with the same ``work``, it reads on from there.
+    """
     work, topic = work or run_dir(spark, "log-resume"), "sensor_readings"
-    records = stored(logs.log_resume(spark, tables_dir, group_id, topic), f"{work}/records")
+    offsets = logs.load_offsets(spark, f"{work}/offsets", read_table(spark, tables_dir, "reader_offsets"))
+    records = stored(logs.log_resume(spark, tables_dir, group_id, topic, offsets), f"{work}/records/{uuid.uuid4().hex}")
     ends = logs.next_offsets(records.select(*logs.POSITION), topic)
-    logs.store_offsets(spark, logs.with_commits(read_table(spark, tables_dir, "reader_offsets"), group_id, topic, ends), f"{work}/offsets")
+    logs.store_offsets(spark, logs.with_commits(offsets, group_id, topic, ends), f"{work}/offsets")
     return records
 
 
@@ -169,7 +174,7 @@ def table_append_audit(spark: SparkSession, tables_dir: str, work: str | None =
 def purchase_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The whole load: quarantine, table, poll and publish; returns all published rows.
 
-    The poll runs as of six seconds from now, when the rows just loaded are old enough.
+    The poll runs as of five minutes from now, when the rows just loaded are old enough.
     """
     work = work or run_dir(spark, "purchase-ingest")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(minutes=5)
@@ -178,12 +183,14 @@ def purchase_ingest(spark: SparkSession, tables_dir: str, work: str | None = Non
 
 
 def table_increment(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Rows newer than the mark; the new mark is stored in ``<work>/marks`` once they are written."""
+    """Rows newer than the mark; the new mark is stored in ``<work>/marks`` once they are written, and the next run starts there."""
     work = work or run_dir(spark, "table-increment")
-    rows = stored(purchases.table_increment(spark, tables_dir), f"{work}/rows")
+    marks = MarkStore(spark, f"{work}/marks")
+    step, mark = marks.load(purchases.INCREMENT_MARK)
+    rows = stored(purchases.table_increment(spark, tables_dir, mark), f"{work}/rows/{uuid.uuid4().hex}")
     newest = rows.agg(F.max(F.unix_micros("new_mark"))).first()[0]
     if newest is not None:
-        MarkStore(spark, f"{work}/marks").store(1, from_micros(newest))
+        marks.store(step + 1, from_micros(newest))
     return rows
 
 

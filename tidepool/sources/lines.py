@@ -33,9 +33,11 @@ def json_object(value: Column, schema: str) -> Column:
     A field is read only when it holds the declared type: quoted numbers, decimals and
     missing fields give null.
     """
-    # A parser stops after the first object; as the only element of a list it must be all of the text.
+    # A parser stops where the first value ends.  Within a list only "]" or "," may follow the object, within another
+    # object only "}" or ",", so a text that is the only element of both has nothing after it.
     listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    return F.when((F.size(listed) == 1) & listed[0].isNotNull(), F.from_json(value, schema))
+    nested = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.when((F.size(listed) == 1) & listed[0].isNotNull() & (F.size(nested) == 1), F.from_json(value, schema))
 
 
 def parse_reading(value: str = "value") -> list:

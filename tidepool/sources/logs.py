@@ -144,9 +144,9 @@ def resume_after(records: DataFrame, committed: DataFrame) -> DataFrame:
 
 
 def log_resume(spark: SparkSession, tables_dir: str, group_id: str = "alerts-app",
-               topic: str = "sensor_readings") -> DataFrame:
-    """What a named consumer group reads next: records after its commits."""
-    committed = group_offsets(read_table(spark, tables_dir, "reader_offsets"), group_id, topic)
+               topic: str = "sensor_readings", offsets: DataFrame | None = None) -> DataFrame:
+    """What a named consumer group reads next: records after its commits (default: those of ``reader_offsets``)."""
+    committed = group_offsets(offsets if offsets is not None else read_table(spark, tables_dir, "reader_offsets"), group_id, topic)
     new = resume_after(read_table(spark, tables_dir, topic), committed)
     return distinct_records(new).select(*TABLES[topic].fieldNames())
 
