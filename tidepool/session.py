@@ -82,6 +82,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that is complete as soon as it can be seen."""
+    target, fs = _filesystem(spark, path)
+    unseen, _ = _filesystem(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    out = fs.create(unseen, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(unseen, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    hpath, fs = _filesystem(spark, path)
+    source = fs.open(hpath)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def move_folder(spark: SparkSession, path: str, to: str) -> None:
     """Move a folder that this run has made; one that is not there (an empty slice) is left out."""
     source, fs = _filesystem(spark, path)
