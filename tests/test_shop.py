@@ -38,28 +38,34 @@ def test_summary_equals_its_sql_and_a_rerun_adds_nothing(spark, data_root, table
     assert sum(counts[:2]) == read_table(spark, folder, "purchase_records").select("log_partition", "log_offset").distinct().count()
 
 
-def test_a_stop_at_any_commit_loses_and_repeats_nothing(spark, sf_small, monkeypatch):
+@pytest.mark.parametrize("step", range(4))
+def test_a_stop_before_any_commit_loses_and_repeats_nothing(spark, sf_small, monkeypatch, step):
+    """The flow commits its quarantine, table, log and summary in turn; the next run has more records, some of them below the mark."""
     work, records = run_dir(spark, "flow-test"), read_table(spark, sf_small, "purchase_records")
-    first_half = records.where("log_partition % 2 = 0 or log_offset < 100")
-    add = Commits.add
+    add, made = Commits.add, []
 
-    def stop(self, part, state):
-        raise KeyboardInterrupt
+    def stopped(self, part, state):
+        made.append(part)
+        if len(made) > step:
+            raise InterruptedError
+        add(self, part, state)
 
-    for step in range(1, 5):  # quarantine, sales, published and summary
-        made = []
-
-        def stops_later(self, part, state, made=made, step=step):
-            made.append(part)
-            return stop(self, part, state) if len(made) == 1 and step < 4 else add(self, part, state)
-
-        monkeypatch.setattr(Commits, "add", stops_later)
-        try:
-            shop.sales_messages_to_summary(spark, sf_small, work, first_half)
-        except KeyboardInterrupt:
-            monkeypatch.setattr(Commits, "add", add)
-            flow = shop.SalesFlow(spark, work)
-            [flow.load, lambda _: flow.poll(dt.datetime(2026, 3, 2, 8)), lambda _: flow.sum_up()][step - 1](first_half)
+    monkeypatch.setattr(Commits, "add", stopped)
+    with pytest.raises(InterruptedError):
+        shop.sales_messages_to_summary(spark, sf_small, work, records.where("log_partition % 2 = 0 or log_offset < 100"))
     monkeypatch.setattr(Commits, "add", add)
-    # Late rows of the other partitions lie below the mark and are still published.
     assert_same_rows(shop.sales_messages_to_summary(spark, sf_small, work), duckdb_rows(sf_small, shop.SALES_MESSAGES_TO_SUMMARY_SQL), KEY)
+
+
+def test_rows_are_published_once_they_are_old_enough(spark, sf_small):
+    flow = shop.SalesFlow(spark, run_dir(spark, "flow-test"))
+    records = read_table(spark, sf_small, "purchase_records")
+    flow.load(records.where("log_partition = 0"))
+    flow.poll(dt.datetime(2026, 3, 2, 8))
+    first = flow.published.read()
+    assert 0 < first.count() < flow.sales.read().count()
+    assert first.where("timestamp > unix_millis(timestamp '2026-03-02 07:59:55')").count() == 0
+    flow.load(records)
+    flow.poll()
+    flow.poll()
+    assert flow.published.read().count() == flow.sales.read().count()

@@ -8,7 +8,7 @@ before the shuffle, so a hot key costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,18 @@ def latest_by_key(df: DataFrame, key: str, order_cols: list[str], keep_nulls_col
 def table_snapshot(changelog: DataFrame, key: str, value_col: str, order_cols: list[str]) -> DataFrame:
     """Live rows of a changelog table: latest per key, tombstones removed."""
     return latest_by_key(changelog, key, order_cols).where(F.col(value_col).isNotNull())
+
+
+def with_previous(df: DataFrame, key: str, order_cols: list[str], value: Column, chunk: Column, name: str = "previous") -> DataFrame:
+    """Add ``value`` of the record before in the same key, null for a key's first one.
+
+    ``chunk`` must not decrease along the order.  Each chunk of a key looks back on its own, and its first record to the last one of
+    the chunk before, so a hot key is spread over tasks.
+    """
+    staged = df.withColumn("_chunk", chunk).withColumn("_value", value)
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
+    last = staged.groupBy(key, "_chunk").agg(F.max_by("_value", F.struct(*order_cols)).alias("_last"))
+    carry = last.select(F.col(key).alias("_key"), F.col("_chunk").alias("_own"), F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry"))
+    found = staged.withColumn("_place", F.row_number().over(inside)).withColumn("_before", F.lag("_value").over(inside))
+    return found.join(carry, (F.col(key) == F.col("_key")) & (F.col("_chunk") == F.col("_own")), "left").select(
+        *df.columns, F.when(F.col("_place") == 1, F.col("_carry")).otherwise(F.col("_before")).alias(name))

@@ -70,3 +70,18 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], chu
     """0-based position of each row in its group, in ``order_cols`` order."""
     counted = running_totals(df, group_cols, order_cols, chunk, {}, count_name="_pos")
     return counted.withColumn(name, F.col("_pos") - 1).drop("_pos")
+
+
+def indexed_rows(df: DataFrame, order_cols: list[str], folder: str, name: str = "row_index") -> DataFrame:
+    """0-based position of each row in the order of all rows.
+
+    The rows are sorted over all partitions and written to ``folder``; each then counts from the rows before its partition,
+    so no task gets more than its share, however many rows fall into one moment.  ``order_cols`` should tell all rows apart.
+    """
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumn("_place", F.monotonically_increasing_id())
+    ordered.write.parquet(folder)
+    stored = df.sparkSession.read.schema(ordered.schema).parquet(folder).withColumn("_part", F.shiftright("_place", 33))
+    sizes = stored.groupBy("_part").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    return stored.join(F.broadcast(starts), "_part").select(*df.columns, (F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1)).alias(name))

@@ -103,6 +103,22 @@ def low_temperature_feed(spark: SparkSession, tables_dir: str, work: str | None
     return stored(telemetry.low_temperature_feed(spark, tables_dir), f"{work}/cool-log")
 
 
+def cool_table_changelog(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """All changes of the table of cool devices, removals included; ``<work>/cool-table-log`` holds them by device."""
+    work = work or run_dir(spark, "cool-table")
+    changes = stored(telemetry.cool_table_changes(telemetry.decoded_readings(spark, tables_dir)), f"{work}/changes")
+    telemetry.publish_cool_changes(changes, f"{work}/cool-table-log")
+    return changes
+
+
+def plain_text_log(spark: SparkSession, tables_dir: str, work: str | None = None, partitions: int = 3) -> DataFrame:
+    """The temperature log as text, spread evenly over the partitions of ``<work>/text-log``."""
+    work = work or run_dir(spark, "plain-text")
+    log = telemetry.plain_text_records(telemetry.decoded_readings(spark, tables_dir), partitions, f"{work}/readings")
+    log.write.partitionBy("out_partition").parquet(f"{work}/text-log")
+    return spark.read.parquet(f"{work}/text-log").select(*log.columns)
+
+
 def max_temperature_per_minute(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Maxima per device and minute, published to ``<work>/max-log`` as text."""
     work = work or run_dir(spark, "max-temperature")

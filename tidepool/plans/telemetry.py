@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.changelog import latest_by_key
+from tidepool.operators.changelog import latest_by_key, with_previous
 from tidepool.operators.codec import Registry, decode_tagged, encode_tagged, has_header, header_schema_id
 from tidepool.operators.lateness import is_late, with_stream_time
-from tidepool.operators.windows import windowed_max
+from tidepool.operators.windows import indexed_rows, windowed_max
 from tidepool.sources.logs import distinct_records, group_offsets, read_table, resume_after
 
 SUBJECT = "temperature_log-value"
@@ -224,6 +224,33 @@ def cool_devices_now(spark: SparkSession, tables_dir: str, threshold: int = 30)
             .select("record_key", *POSITION, "id", "temperature"))
 
 
+def cool_table_changes(decoded: DataFrame, threshold: int = 30) -> DataFrame:
+    """Every change of the table of devices below ``threshold``: a row for each cool reading, and one with ``removed`` when a device leaves.
+
+    A hotter reading or a tombstone takes a device out; it is told only if the device was in the table just before.
+    """
+    usable = decoded.where(F.col("record_key").isNotNull() & (F.col("error").isNull() | (F.col("error") == "TOMBSTONE")))
+    cool = F.coalesce(F.col("error").isNull() & (F.col("temperature") < threshold), F.lit(False))
+    told = with_previous(usable.select(*POSITION, "record_ts", "record_key", "id", "temperature", cool.alias("cool")), "record_key",
+                         ["log_offset", "log_partition"], F.col("cool"), F.shiftright("log_offset", 14), "was_cool")
+    return told.where("cool or was_cool").select(*POSITION, "record_ts", "record_key", *[F.when(F.col("cool"), F.col(c)).alias(c) for c in ("id", "temperature")],
+                                                 (~F.col("cool")).alias("removed"))
+
+
+def publish_cool_changes(changes: DataFrame, out_dir: str) -> None:
+    """Write the changes as a log keyed by device; a removal has a null value."""
+    value = F.when(~F.col("removed"), F.to_json(F.struct("id", "temperature")))
+    changes.select(*POSITION, "record_ts", "record_key", value.alias("value")).write.parquet(out_dir)
+
+
+def plain_text_records(decoded: DataFrame, partitions: int, folder: str) -> DataFrame:
+    """Decoded readings as text records, dealt to ``partitions`` in turn by record time; ``folder`` takes the sorted readings."""
+    readings = decoded.where("error is null").select(*POSITION, "record_ts", "record_key", "id", "temperature")
+    dealt = indexed_rows(readings, ["record_ts", *POSITION], folder)
+    return dealt.select((F.col("row_index") % partitions).cast("int").alias("out_partition"), F.floor(F.col("row_index") / partitions).alias("out_offset"), "record_ts",
+                        "record_key", F.format_string('{"id":%d, "temperature":%d}', "id", "temperature").alias("value"))
+
+
 def max_per_minute(log: DataFrame, reg: Registry, grace_ms: int = DEFAULT_GRACE_MS, seed=0) -> DataFrame:
     """Maximum temperature per device and minute, folded from ``seed``.
 
