@@ -1,4 +1,5 @@
 from tidepool.plans import sales
+from tidepool.sources.logs import read_table
 from tidepool.streaming import sales as stream_sales
 from tests.compare import assert_same_rows
 
@@ -16,8 +17,12 @@ def test_upsert_stream_equals_batch(spark, sf_small):
     assert got.groupBy("category", "window_start").count().where("count > 1").count() == 0
 
 
-def test_watermark_rule_runs(spark, sf_small):
+def test_watermark_rule_counts_no_sale_twice(spark, sf_small):
     got = stream_sales.late_zero_grace_watermark(spark, sf_small).toPandas()
-    exact = sales.category_sales_per_minute(spark, sf_small).toPandas()
+    everything = sales.sales_per_minute(read_table(spark, sf_small, "purchase_records"), grace_ms=10**12).toPandas().set_index(["category", "window_start"])
     assert len(got) > 0 and not got.duplicated(["category", "window_start"]).any()
-    assert got.total_quantity.sum() >= 0 and set(got.category) <= set(exact.category) | set(got.category)
+    windows = set(zip(got.category, got.window_start))
+    assert windows <= set(everything.index)  # only windows that some record falls into
+    exact = sales.category_sales_per_minute(spark, sf_small).toPandas()
+    on_time = exact.merge(got, on=["category", "window_start"], suffixes=("", "_got"))
+    assert (on_time.total_quantity == on_time.total_quantity_got).mean() > 0.5

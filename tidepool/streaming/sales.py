@@ -19,10 +19,12 @@ from tidepool.operators.lateness import is_late
 from tidepool.plans.sales import EXACT_SALES, countable_sales, exact_sum, finish_sales, partial_sales, summary_sql
 from tidepool.plans.devices import time_bounds
 from tidepool.session import run_dir
+from tidepool.sources.keyed import KeyedTable
 from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records, timed_records
 from tidepool.streaming.replay import run_stream, time_slices
 from tidepool.streaming.versions import BatchOutput, BatchVersions
+from tidepool.streaming.windows import WindowTotals, passed_by_all
 
 SUMS = (f"category string, window_start long, window_end long, total_quantity long, sales_exact {EXACT_SALES}, "
         "sales_double double")
@@ -40,7 +42,7 @@ def merge_sums(prev: DataFrame, part: DataFrame) -> DataFrame:
 def exact_sales_batches(spark: SparkSession, work: str, grace_ms: int = 0):
     """The per-batch step of the exact summary, with its state and outputs."""
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
-    sums = BatchVersions(spark, f"{work}/sums", SUMS)
+    sums = WindowTotals(spark, f"{work}/sums", SUMS, WINDOW_KEY, "window_end", merge_sums, grace_ms)
     changes = BatchOutput(spark, f"{work}/summary-log")
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -49,11 +51,11 @@ def exact_sales_batches(spark: SparkSession, work: str, grace_ms: int = 0):
         timed = timed_records(fresh, state)
         admitted = timed.where(~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms))
         part = partial_sales(countable_sales(admitted)).persist()
-        merged = merge_sums(sums.before(batch_id), part)
-        sums.write(batch_id, merged)
-        touched = sums.before(batch_id + 1).join(part.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
+        reached = advance(state, fresh).persist()
+        touched = sums.add(batch_id, part, passed_by_all(state), passed_by_all(reached))
         changes.write(batch_id, finish_sales(touched).withColumn("record_key", F.col("category")))
-        partitions.write(batch_id, advance(state, fresh))
+        partitions.write(batch_id, reached)
+        reached.unpersist()
         part.unpersist()
         fresh.unpersist()
 
@@ -67,7 +69,7 @@ def category_sales_stream(spark: SparkSession, tables_dir: str, batches: int = 4
     each, sums, _ = exact_sales_batches(spark, work)
 
     run_stream([log], each, work, batches)
-    return finish_sales(sums.latest())
+    return finish_sales(sums.read())
 
 
 SUMMARY = ("category string, window_start timestamp, window_end timestamp, total_quantity long, "
@@ -75,20 +77,15 @@ SUMMARY = ("category string, window_start timestamp, window_end timestamp, total
 SUMMARY_KEY = ["category", "window_start"]
 
 
-def upsert(prev: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    """Replace rows of ``prev`` whose key appears in ``changed``; add the new keys."""
-    kept = prev.join(changed.select(*key), key, "left_anti")
-    return kept.unionByName(changed.select(*prev.columns))
-
-
 def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """The purchase-table summary kept as a keyed table by a restarted stream."""
     work = work or run_dir(spark, "category-summary-upsert")
     log = log if log is not None else read_table(spark, tables_dir, "purchase_table")
-    summary = BatchVersions(spark, f"{work}/summary", SUMMARY)
+    summary = KeyedTable(spark, f"{work}/summary", SUMMARY, SUMMARY_KEY)
 
     def each(changed: DataFrame, batch_id: int) -> None:
-        summary.write(batch_id, upsert(summary.before(batch_id), changed, SUMMARY_KEY))
+        if summary.progress().get("batch", -1) < batch_id:  # else it was stored before a restart
+            summary.upsert(changed, {"batch": batch_id})
 
     view = f"purchase_stream_{uuid.uuid4().hex[:12]}"
 
@@ -101,7 +98,7 @@ def category_summary_upsert(spark: SparkSession, tables_dir: str, batches: int =
         return time_slices(table, count, time_bounds(table, "txn_ts"), "txn_ts")
 
     run_stream([log], each, work, batches, slices, totals, "update")
-    return summary.latest()
+    return summary.read()
 
 
 def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int = 4, log: DataFrame | None = None, work: str | None = None) -> DataFrame:
@@ -113,12 +110,11 @@ def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int
     """
     work = work or run_dir(spark, "late-zero-grace-watermark")
     log = log if log is not None else read_table(spark, tables_dir, "purchase_records")
-    key = ["category", "window_start"]
-    table = BatchVersions(spark, f"{work}/summary",
-                          "category string, window_start long, window_end long, total_quantity long, total_sales double")
+    table = KeyedTable(spark, f"{work}/summary", "category string, window_start long, window_end long, total_quantity long, total_sales double", SUMMARY_KEY)
 
     def each(changed: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, upsert(table.before(batch_id), changed, key))
+        if table.progress().get("batch", -1) < batch_id:
+            table.upsert(changed, {"batch": batch_id})
 
     def totals(records: DataFrame) -> DataFrame:
         stream = (records.withWatermark("record_ts", "0 seconds")
@@ -132,4 +128,4 @@ def late_zero_grace_watermark(spark: SparkSession, tables_dir: str, batches: int
                           F.coalesce(F.col("sales_exact").cast("double"), "sales_double").alias("total_sales")))
 
     run_stream([log], each, work, batches, prepare=totals, mode="update")
-    return table.latest()
+    return table.read()

@@ -22,6 +22,7 @@ from tidepool.sources.logs import read_table
 from tidepool.streaming.positions import PARTITION_STATE, advance, fresh_records, timed_records
 from tidepool.streaming.replay import run_stream, time_slices
 from tidepool.streaming.versions import BatchOutput, BatchVersions
+from tidepool.streaming.windows import WindowTotals, passed_by_all
 
 MAXIMA = "record_key string, window_start_ms long, window_end_ms long, max_temperature int"
 MAX_KEY = ["record_key", "window_start_ms", "window_end_ms"]
@@ -43,7 +44,7 @@ def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches
     log = log if log is not None else read_table(spark, tables_dir, "temperature_log")
     reg = registry(spark, tables_dir)
     partitions = BatchVersions(spark, f"{work}/partitions", PARTITION_STATE)
-    maxima = BatchVersions(spark, f"{work}/maxima", MAXIMA)
+    maxima = WindowTotals(spark, f"{work}/maxima", MAXIMA, MAX_KEY, "window_end_ms", merge_maxima, grace_ms)
     emitted = BatchOutput(spark, f"{work}/max-log")
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -53,16 +54,16 @@ def max_temperature_stream_restart(spark: SparkSession, tables_dir: str, batches
         admitted = decoded.where(F.col("error").isNull() & F.col("record_key").isNotNull()
                                  & ~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms))
         part = windowed_max(admitted, ["record_key"], "record_ts", "temperature", seed=0).persist()
-        merged = merge_maxima(maxima.before(batch_id), part)
-        maxima.write(batch_id, merged)
-        changed = maxima.before(batch_id + 1).join(part.select(*MAX_KEY), MAX_KEY, "left_semi")
+        reached = advance(state, fresh).persist()
+        changed = maxima.add(batch_id, part, passed_by_all(state), passed_by_all(reached))
         emitted.write(batch_id, changed.select("record_key", F.col("max_temperature").cast("string").alias("value")))
-        partitions.write(batch_id, advance(state, fresh))
+        partitions.write(batch_id, reached)
+        reached.unpersist()
         part.unpersist()
         fresh.unpersist()
 
     run_stream([log], each, work, batches)
-    return finish_maxima(maxima.latest())
+    return finish_maxima(maxima.read())
 
 
 DEVICE_STATE = "record_key string, record_ts timestamp, log_offset long, log_partition int, threshold int, deleted boolean"

@@ -63,6 +63,8 @@ class BatchVersions:
 
     def before(self, batch_id: int) -> DataFrame:
         """The newest version written by an earlier batch (empty at the start)."""
+        if newest_attempt(self.spark, self._folder(batch_id - 1)):  # the usual case, without a look at all versions
+            return self._read(batch_id - 1)
         older = [i for i in self.ids() if i < batch_id]
         return self._read(older[-1] if older else None)
 
@@ -85,17 +87,18 @@ class BatchOutput:
     def write(self, batch_id: int, df: DataFrame) -> None:
         write_attempt(df, f"{self.root}/batch={batch_id:010d}", self.fmt)
 
-    def paths(self) -> list[str]:
+    def paths(self, since: int = 0, before: int | None = None) -> list[str]:
+        """Folders of the batches from ``since`` on, up to but without ``before``."""
         found = []
         for name in sorted(list_children(self.spark, self.root)):
-            if name.startswith("batch="):
+            if name.startswith("batch=") and since <= int(name[6:]) and (before is None or int(name[6:]) < before):
                 path = newest_attempt(self.spark, f"{self.root}/{name}")
                 if path:
                     found.append(path)
         return found
 
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        paths = self.paths()
+    def read(self, schema: T.StructType | str, since: int = 0, before: int | None = None) -> DataFrame:
+        paths = self.paths(since, before)
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.format(self.fmt).schema(schema).option("basePath", self.root)
