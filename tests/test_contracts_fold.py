@@ -51,3 +51,28 @@ def test_auto_registration(spark, sf_small):
     assert same.count() == grown.count()
     with pytest.raises(contracts.IncompatibleSchema, match="TYPE_MISMATCH:humidity"):
         contracts.auto_register(versions, "temperature_log-value", proposals[2])
+
+
+def test_a_fold_that_cannot_be_merged(spark):
+    """Made-up readings: how often an alarm starts that rings from 30 degrees on until it is below 20, over many Arrow batches."""
+    import random
+
+    from tidepool.operators.fold import ordered_fold
+
+    def step(state, reading):
+        starts, rings = divmod(state, 2)
+        return 2 * (starts + (reading >= 30 and not rings)) + (reading >= 30 or (rings == 1 and reading >= 20))
+
+    rng = random.Random(1)
+    rows = [("hot" if rng.random() < 0.8 else f"d{rng.randrange(9)}", k, rng.randrange(40)) for k in range(5000)] + [(None, 1, 35)]
+    log = spark.createDataFrame(rows, "device string, log_offset bigint, temperature int").selectExpr("*", "timestamp_seconds(log_offset div 3000 * 60) AS record_ts").repartition(7)
+    want = {}
+    for device, offset, reading in rows:
+        key = device, offset // 3000 * 60_000
+        want[key] = (want.get(key, (0, 0))[0] + 1, step(want.get(key, (0, 0))[1], reading))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = ordered_fold(log, ["device"], "record_ts", ["log_offset"], log.temperature, step, 0, "bigint").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.device, r.window_start_ms): (r.records, r.result) for r in got} == want
