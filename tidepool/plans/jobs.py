@@ -174,6 +174,14 @@ def category_sales_per_minute(spark: SparkSession, tables_dir: str, work: str |
     return summary
 
 
+def sales_summary_corrections(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Windows whose published sales miss late purchases; their complete totals go to ``<work>/summary-log`` by category."""
+    work = work or run_dir(spark, "sales-corrections")
+    corrections = stored(sales.summary_corrections(read_table(spark, tables_dir, "purchase_records")), f"{work}/corrections")
+    sales.publish_sales_summary(corrections, f"{work}/summary-log")
+    return corrections
+
+
 def category_summary_per_minute(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The purchase table's summary, kept as a table with one row per category and window in ``<work>/summary``."""
     return stored(sales.category_summary_per_minute(spark, tables_dir), f"{work or run_dir(spark, 'category-summary')}/summary")

@@ -78,6 +78,25 @@ def publish_sales_summary(summary: DataFrame, out_dir: str) -> None:
      .write.mode("append").parquet(out_dir))
 
 
+def summary_corrections(records: DataFrame, grace_ms: int = 0) -> DataFrame:
+    """Windows whose published summary misses late purchases: how many, what was published, and the complete totals.
+
+    On-time and late purchases are summed apart in one aggregate and then put together, so the log is shuffled once.
+    """
+    late = is_late(F.col("record_ts"), F.col("stream_time"), grace_ms)
+    usable = countable_sales(with_stream_time(records).withColumn("late", late))
+    parts = tumbling_aggregate(usable, ["category", "late"], "record_ts", {
+        "records": F.count("*"), "quantity": F.sum("quantity").cast("long"),
+        "exact": exact_sum(F.col("price").try_cast(EXACT_SALES)), "sales": F.sum(F.col("price").cast("double"))})
+    total = F.coalesce(exact_sum(F.col("exact")).cast("double"), F.sum("sales"))
+    published = F.coalesce(F.max(F.when(~F.col("late"), F.col("exact"))).cast("double"), F.max(F.when(~F.col("late"), F.col("sales"))))
+    both = parts.groupBy("category", F.col("window_start_ms").alias("window_start"), F.col("window_end_ms").alias("window_end")).agg(
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("records"))), F.lit(0)).alias("late_records"),
+        F.max(F.when(~F.col("late"), F.col("quantity"))).alias("published_quantity"), published.alias("published_sales"),
+        F.sum("quantity").alias("total_quantity"), total.alias("total_sales"))
+    return both.where("late_records > 0")
+
+
 def late_records_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase messages a zero-grace one-minute window drops as late."""
     return late_records(read_table(spark, tables_dir, "purchase_records"))
@@ -199,6 +218,15 @@ WHERE (st IS NULL OR ws + 60000 > st)
 GROUP BY category, ws
 """
 
+SALES_SUMMARY_CORRECTIONS_SQL = _STREAM_TIME_CTE + """,
+u AS (SELECT *, coalesce(ws + 60000 <= st, false) AS late FROM t
+      WHERE category IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price))
+SELECT category, ws AS window_start, ws + 60000 AS window_end, count(*) FILTER (late) AS late_records,
+       CAST(SUM(quantity) FILTER (NOT late) AS BIGINT) AS published_quantity, SUM(CAST(price AS DOUBLE)) FILTER (NOT late) AS published_sales,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity, SUM(CAST(price AS DOUBLE)) AS total_sales
+FROM u GROUP BY category, ws HAVING count(*) FILTER (late) > 0
+"""
+
 LATE_RECORDS_DROPPED_SQL = _STREAM_TIME_CTE + """
 SELECT log_partition, log_offset, record_ts,
        make_timestamp((ws + 60000) * 1000) AS window_end,
