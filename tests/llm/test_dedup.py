@@ -167,3 +167,39 @@ def test_comparisons_grow_with_the_copies(spark, monkeypatch):
         assert {row.component_id for row in minhash_dedup.near_duplicates(docs).collect()} == {0}
     few, many = sum(compared[1:compared.index(None, 1)]), sum(compared[compared.index(None, 1) + 1:])
     assert many <= 6 * few
+
+
+def test_texts_that_differ_too_much_from_their_centre_still_find_each_other(spark):
+    rng = random.Random(21)
+    words = sentence(rng, 150).split()
+    texts = [" ".join(words)]
+    for changes in [4] * 25 + [7] * 50:  # made-up edits: few words and places, so that some copies share them
+        changed = list(words)
+        for at in rng.sample(range(5, 150, 12), changes):
+            changed[at] = f"other{rng.randrange(2)}"
+        texts.append(" ".join(changed))
+    for _ in range(50):  # made-up cuts: such copies have no words of their own
+        start = rng.randrange(60)
+        texts.append(" ".join(words[start:start + rng.randrange(80, 110)]))
+    sets = {i: shingles(t) for i, t in enumerate(texts)}
+    edges = [(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and 100 * len(a & b) >= 75 * len(a | b)]
+    beside = sum(1 for i, j in edges if i and (0, i) not in edges and (0, j) not in edges)
+    assert beside > 20
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == roots(sets, edges)
+
+
+def test_copies_that_link_with_nothing_are_hardly_compared(spark, monkeypatch):
+    compared, promising = [], minhash_dedup.promising
+    monkeypatch.setattr(minhash_dedup, "promising", lambda pairs, sketches: compared.append(pairs.count()) or promising(pairs, sketches))
+    rng = random.Random(9)
+    words = sentence(rng, 400).split()
+    texts = []
+    for copy in range(200):  # made-up edits: 14 words of 400 change, which leaves 70 % of the shingles in common with the first text
+        changed = list(words)
+        for at in rng.sample(range(4, 396, 6), 14):
+            changed[at] = f"new{copy}x{at}"
+        texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate([" ".join(words), *texts])), "doc_id bigint, text string")
+    assert minhash_dedup.near_duplicates(docs).where("kept").count() == 201
+    assert sum(compared) < 6 * 201

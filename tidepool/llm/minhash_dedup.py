@@ -5,18 +5,21 @@ its largest, so half the hash evaluations do.  Bands of the signature put simila
 into the same bucket, and every link is confirmed on the documents' full shingle sets.
 
 Documents with equal sets form a class first, so groups of copies cost one document.
-Buckets never emit all their pairs: in each round a bucket's members are compared with a
-few of them, its hubs, the most central ones first, and only members that still lie in different components go on.
+Buckets never emit all their pairs: their members are compared with the most central one, the hub.  Two that lie in
+different components afterwards are compared only if they can still link: by the hub's shingles, of which both must
+have enough, or by a shingle beyond the hub's that both have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from tidepool.llm.components import connected_components
@@ -89,8 +92,8 @@ def promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return met.where(F.arrow_udf(agreeing, "boolean")("sketch", "hub_sketch")).select("hub", "doc_id")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs ``hub``, ``doc_id`` whose full shingle sets are similar enough.
+def with_hubs(pairs: DataFrame, texts: DataFrame, told: Callable[[np.ndarray, np.ndarray], tuple | None], columns: pa.Schema) -> DataFrame:
+    """``hub``, ``doc_id`` and what ``told`` says of the shingle sets of both, for each of the pairs unless it says None.
 
     The texts travel to the task of their hub, where the hub's comes first and only its set stays in memory.
     Hubs with many partners are split over several tasks.
@@ -101,6 +104,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFra
     hubs = sizes.select("hub", F.col("hub").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     wanted = members.withColumn("own", F.lit(1)).unionByName(hubs.withColumn("own", F.lit(0)))
     met = texts.join(wanted, "doc_id").repartition("hub", "part").sortWithinPartitions("hub", "part", "own")
+    schema = pa.schema([("hub", pa.int64()), ("doc_id", pa.int64()), *columns])
 
     def compared(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub_codes = None
@@ -110,11 +114,54 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFra
                 codes = shingle_codes(text.as_py().encode())
                 if not own:
                     hub_codes = codes
-                elif similar(hub_codes, codes, least_percent):
-                    found.append((hub, doc))
-            yield pa.RecordBatch.from_pydict({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+                elif (row := told(hub_codes, codes)) is not None:
+                    found.append((hub, doc, *row))
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], field.type) for k, field in enumerate(schema)], schema=schema)
+
+    return met.select("hub", "doc_id", "own", "text").mapInArrow(compared, from_arrow_schema(schema))
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs ``hub``, ``doc_id`` whose full shingle sets are similar enough, as links ``a``, ``b``."""
+    linked = with_hubs(pairs, texts, lambda hub, codes: () if similar(hub, codes, least_percent) else None, pa.schema([]))
+    return linked.toDF("a", "b")
+
+
+def differences(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
+    """How each document differs from its hub: its ``size``, the shingles ``shared`` with the hub and some that it has ``beyond`` it.
 
-    return met.select("hub", "doc_id", "own", "text").mapInArrow(compared, "a bigint, b bigint")
+    A document that links with this one has at least ``least_percent`` percent of its shingles.  What the hub's do not
+    cover of that must come from those beyond it, so two linked documents meet among the first of these, in code order.
+    """
+    def told(hub: np.ndarray, codes: np.ndarray) -> tuple:
+        beyond = np.setdiff1d(codes, hub, assume_unique=True)
+        shared = len(codes) - len(beyond)
+        needed = max(1, -(-least_percent * len(codes) // 100) - shared)
+        return len(codes), shared, np.sort(beyond)[:max(0, len(beyond) - needed + 1)].view(np.int64)
+
+    return with_hubs(pairs, texts, told, pa.schema([("size", pa.int64()), ("shared", pa.int64()), ("beyond", pa.list_(pa.int64()))]))
+
+
+def within_hub(placed: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs of one hub's documents that can link by the shingles of the hub alone.
+
+    Both have to share enough of them for the sizes of both.  That leaves a document outside of the hub's component a range of partner sizes,
+    which is looked up in steps of one percent.
+    """
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(1.01))
+
+    # Two sets link if they share this part of the sum of their sizes.
+    part = least_percent / (100 + least_percent)
+    most = F.least(F.col("shared") / part - F.col("size"), F.col("size") * 100 / least_percent) + 0.001
+    least = F.col("size") * least_percent / 100 - 0.001
+    outside = placed.where((F.col("component") != F.col("hub_component")) & (most >= least) & (most >= 1)).select(
+        "hub", F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("shared").alias("other_shared"),
+        F.col("component").alias("other_component"), F.explode(F.sequence(step(F.greatest(least, F.lit(1))), step(most))).alias("step"))
+    enough = F.least("shared", "other_shared") + 0.001 >= part * (F.col("size") + F.col("other_size"))
+    sized = placed.select("hub", "doc_id", "size", "shared", "component", step(F.col("size")).alias("step"))
+    met = sized.join(outside, ["hub", "step"]).where(enough & (F.col("component") != F.col("other_component")))
+    return met.select(F.least("doc_id", "other").alias("hub"), F.greatest("doc_id", "other").alias("doc_id")).distinct()
 
 
 def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
@@ -123,32 +170,51 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
     sizes = exploded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = written(exploded.join(sizes, "bucket"), "members")
     # A text that others were copied from meets more of them than they meet each other, so the most central member comes first.
-    central = members.groupBy("doc_id").agg(F.struct((-F.sum("n")).alias("met"), "doc_id").alias("turn"))
-    buckets = written(members.select("bucket", "doc_id").join(central, "doc_id"), "buckets")
+    central = written(members.groupBy("doc_id").agg(F.struct((-F.sum("n")).alias("met"), "doc_id").alias("turn")), "central")
+    buckets = members.select("bucket", "doc_id").join(central, "doc_id")
     texts = written(docs.join(central.select("doc_id"), "doc_id").select("doc_id", "text"), "texts")
-    links, parts, number = None, None, 0
+    sketches = classes.select("doc_id", "sketch")
+
+    def links_of(pairs: DataFrame, name: str) -> DataFrame:
+        return written(confirmed(written(promising(pairs, sketches), f"likely-{name}"), texts, least_percent), f"links-{name}")
+
+    # Each member of a bucket is compared with the first one, its hub.
+    hubs = buckets.groupBy("bucket").agg(F.min("turn").alias("hub_turn"))
+    first = written(buckets.join(hubs, "bucket").where("turn > hub_turn").select("hub_turn", "doc_id").distinct(), "pairs")
+    links = links_of(first.select(F.col("hub_turn.doc_id").alias("hub"), "doc_id"), "hubs")
+    parts = connected_components(links)
+
+    def with_component(rows: DataFrame, node: str = "doc_id", name: str = "component") -> DataFrame:
+        return rows.join(parts.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
+
+    # A hub that has a more central one itself hands its members on, so that copies of a text meet at that text.
+    above = first.groupBy(F.col("doc_id").alias("below")).agg(F.min("hub_turn").alias("above"))
+    gathered = first.join(above, F.col("hub_turn.doc_id") == F.col("below"), "left").select(F.coalesce("above", "hub_turn")["doc_id"].alias("hub"), "doc_id")
+    # Members of one hub in different components can link by the hub's shingles, or by others that they share.
+    gathered = written(gathered.distinct(), "gathered")
+    parted = with_component(gathered).groupBy("hub").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("hub")
+    differing = written(differences(gathered.join(parted, "hub"), texts, least_percent), "differences")
+    inside = written(within_hub(with_component(with_component(differing), "hub", "hub_component"), least_percent), "pairs-inside")
+    links = links.unionByName(links_of(inside, "inside"))
+    parts = connected_components(links)
+    shared = differing.select("doc_id", F.explode("beyond").alias("code"), "hub").select("doc_id", F.xxhash64("hub", "code").alias("bucket"))
+    buckets = written(shared.join(central, "doc_id"), "buckets-beyond")
+    number = 0
     while True:
-        # The first round compares a bucket's members with its first one, the next with the 2nd to 8th, then the 9th to 64th, and so on.
-        if number == 0:
-            hubs = buckets.groupBy("bucket").agg(F.min("turn").alias("hub_turn"))
-            pairs = buckets.join(hubs, "bucket").where("turn > hub_turn")
-        else:
-            known = parts.withColumnRenamed("node", "doc_id")
-            placed = buckets.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-            mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("bucket")
-            placed = written(placed.join(mixed_buckets, "bucket"), f"open-{number}")
-            first = Window.partitionBy("bucket").orderBy("turn")
-            hubs = placed.withColumn("place", F.row_number().over(first)).where(F.col("place").between(8 ** (number - 1) + 1, 8**number)).select(
-                "bucket", F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"))
-            pairs = placed.join(hubs, "bucket").where("turn > hub_turn and component != hub_component")
-        pairs = pairs.select(F.col("hub_turn.doc_id").alias("hub"), "doc_id")
+        # Those that share such a shingle are compared with the first 8 of them, then with the 9th to 64th, and so on.
+        placed = with_component(buckets)
+        mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("bucket")
+        placed = written(placed.join(mixed_buckets, "bucket"), f"open-{number}")
+        order = Window.partitionBy("bucket").orderBy("turn")
+        hubs = placed.withColumn("place", F.row_number().over(order)).where(F.col("place").between(8**number + 1 if number else 1, 8 ** (number + 1))).select(
+            "bucket", F.col("turn").alias("hub_turn"), F.col("component").alias("hub_component"))
+        pairs = placed.join(hubs, "bucket").where("turn > hub_turn and component != hub_component").select(F.col("hub_turn.doc_id").alias("hub"), "doc_id")
         pairs = written(pairs.distinct(), f"pairs-{number}")
-        if number and pairs.isEmpty():
+        if pairs.isEmpty():
             return parts
-        likely = written(promising(pairs, classes.select("doc_id", "sketch")), f"likely-{number}")
-        new = written(confirmed(likely, texts, least_percent), f"confirmed-{number}")
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
+        new = links_of(pairs, str(number))
+        if not new.isEmpty():
+            links = links.unionByName(new)
             parts = connected_components(links)
         number += 1
 
