@@ -130,6 +130,27 @@ def critical_temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     return grade_readings(readings(spark, tables_dir), intervals, bounds)
 
 
+def firmware_alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices, readings and alerts per model and the firmware that a device ran when the reading was taken.
+
+    A firmware release that makes devices overheat shows by its share of alerts; a later update never moves an earlier
+    reading.  Readings count even where the device had no threshold, but never while it was deleted.
+    """
+    changelog = distinct_records(read_table(spark, tables_dir, "device_changelog"))
+    rows = changelog.select("record_key", "record_ts", "log_offset", "log_partition", F.col("device").isNull().alias("deleted"),
+                            F.col("device.firmware").alias("firmware"), F.col("device.model").alias("model"),
+                            F.col("device.temperature_threshold").alias("threshold"))
+    intervals = validity_intervals(rows, "record_key", "record_ts", ["log_offset", "log_partition"]).where("not deleted").select(
+        "record_key", "valid_from", "valid_to", "firmware", "model", "threshold")
+    taken = readings(spark, tables_dir).select("record_key", "record_ts", "temperature")
+    graded = measured_readings(taken, intervals, time_bounds(read_table(spark, tables_dir, "temperature_log")))
+    # Per device first, so that devices are counted without a set of them.
+    by_device = graded.groupBy("firmware", "model", "record_key").agg(
+        F.count("*").alias("readings"), F.count("alert_level").alias("alerts"), F.count_if(F.col("alert_level") == "HIGH").alias("high_alerts"))
+    return by_device.groupBy("firmware", "model").agg(
+        F.count("*").alias("devices"), *[F.sum(name).alias(name) for name in ("readings", "alerts", "high_alerts")])
+
+
 def overheating_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's runs of consecutive readings above the threshold, one row per run.
 

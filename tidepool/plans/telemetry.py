@@ -18,6 +18,7 @@ from tidepool.operators.lateness import is_late, with_stream_time
 from tidepool.operators.windows import indexed_rows, windowed_max
 from tidepool.sources.logs import distinct_records, group_offsets, read_table, resume_after
 
+TOPIC = "temperature_log"
 SUBJECT = "temperature_log-value"
 DEFAULT_GRACE_MS = (24 * 60 - 1) * 60_000  # one day less the one-minute window
 POSITION = ["log_partition", "log_offset"]
@@ -251,14 +252,8 @@ def plain_text_records(decoded: DataFrame, partitions: int, folder: str) -> Data
                         "record_key", F.format_string('{"id":%d, "temperature":%d}', "id", "temperature").alias("value"))
 
 
-def max_per_minute(log: DataFrame, reg: Registry, grace_ms: int = DEFAULT_GRACE_MS, seed=0) -> DataFrame:
-    """Maximum temperature per device and minute, folded from ``seed``.
-
-    Stream time counts every distinct record of the partition, decodable or
-    not; records later than the grace are dropped before aggregating.
-    """
-    timed = with_stream_time(log)
-    decoded = decode_tagged(timed, reg)
+def admitted_maxima(decoded: DataFrame, grace_ms: int = DEFAULT_GRACE_MS, seed=0) -> DataFrame:
+    """Maximum temperature per device and minute of a decoded log with its stream time, without what came later than the grace."""
     admitted = decoded.where(F.col("error").isNull() & F.col("record_key").isNotNull()
                              & ~is_late(F.col("record_ts"), F.col("stream_time"), grace_ms))
     maxima = windowed_max(admitted, ["record_key"], "record_ts", "temperature", seed=seed)
@@ -267,6 +262,15 @@ def max_per_minute(log: DataFrame, reg: Registry, grace_ms: int = DEFAULT_GRACE_
                          F.col("max_temperature").cast("int").alias("max_temperature"))
 
 
+def max_per_minute(log: DataFrame, reg: Registry, grace_ms: int = DEFAULT_GRACE_MS, seed=0) -> DataFrame:
+    """Maximum temperature per device and minute, folded from ``seed``.
+
+    Stream time counts every distinct record of the partition, decodable or
+    not; records later than the grace are dropped before aggregating.
+    """
+    return admitted_maxima(decode_tagged(with_stream_time(log), reg), grace_ms, seed)
+
+
 def max_temperature_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-device one-minute maxima with the default grace period."""
     return max_per_minute(read_table(spark, tables_dir, "temperature_log"), registry(spark, tables_dir))
