@@ -164,6 +164,13 @@ def within_hub(placed: DataFrame, least_percent: int) -> DataFrame:
     return met.select(F.least("doc_id", "other").alias("hub"), F.greatest("doc_id", "other").alias("doc_id")).distinct()
 
 
+def extended(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links; each known one counts as a star, so that little is left to contract."""
+    if links.isEmpty():
+        return parts
+    return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """Components (``node``, ``component``) of the classes ``doc_id``, ``bands``, ``sketch`` by confirmed links."""
     exploded = classes.select("doc_id", F.explode("bands").alias("bucket"))
@@ -181,8 +188,7 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
     # Each member of a bucket is compared with the first one, its hub.
     hubs = buckets.groupBy("bucket").agg(F.min("turn").alias("hub_turn"))
     first = written(buckets.join(hubs, "bucket").where("turn > hub_turn").select("hub_turn", "doc_id").distinct(), "pairs")
-    links = links_of(first.select(F.col("hub_turn.doc_id").alias("hub"), "doc_id"), "hubs")
-    parts = connected_components(links)
+    parts = connected_components(links_of(first.select(F.col("hub_turn.doc_id").alias("hub"), "doc_id"), "hubs"))
 
     def with_component(rows: DataFrame, node: str = "doc_id", name: str = "component") -> DataFrame:
         return rows.join(parts.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
@@ -195,8 +201,7 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
     parted = with_component(gathered).groupBy("hub").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("hub")
     differing = written(differences(gathered.join(parted, "hub"), texts, least_percent), "differences")
     inside = written(within_hub(with_component(with_component(differing), "hub", "hub_component"), least_percent), "pairs-inside")
-    links = links.unionByName(links_of(inside, "inside"))
-    parts = connected_components(links)
+    parts = extended(parts, links_of(inside, "inside"))
     shared = differing.select("doc_id", F.explode("beyond").alias("code"), "hub").select("doc_id", F.xxhash64("hub", "code").alias("bucket"))
     buckets = written(shared.join(central, "doc_id"), "buckets-beyond")
     number = 0
@@ -212,10 +217,7 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
         pairs = written(pairs.distinct(), f"pairs-{number}")
         if pairs.isEmpty():
             return parts
-        new = links_of(pairs, str(number))
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            parts = connected_components(links)
+        parts = extended(parts, links_of(pairs, str(number)))
         number += 1
 
 
