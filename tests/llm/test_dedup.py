@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tests.llm.conftest import sentence
-from tidepool.llm import line_dedup, minhash_dedup, repeats
+from tidepool.llm import line_dedup, minhash_dedup, repeats, staging
 from tidepool.llm.components import connected_components
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -95,6 +95,24 @@ def test_passages_equal_brute_force(spark, odd_docs):
         assert (bytes(r.kept), r.n_removed, r.n_spans) == expected[r.doc_id]
 
 
+def test_passages_in_parts_leave_only_the_result_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "SHARED_AT_ONCE", 0)
+    monkeypatch.setattr(repeats, "GATHERED", 100)
+    made = []
+
+    def folder(*_):
+        made.append(tmp_path / str(len(made)))
+        return str(made[-1])
+
+    monkeypatch.setattr(staging, "run_dir", folder)
+    rng = random.Random(14)
+    passages = [sentence(rng, 40) for _ in range(8)]
+    texts = {k: sentence(rng, rng.randint(0, 9)).join(p[rng.randint(0, 40):rng.randint(60, len(p))] for p in rng.choices(passages, k=4)).encode() for k in range(90)}
+    found = repeats.without_repeats(spark.createDataFrame([(k, t.decode()) for k, t in texts.items()], "doc_id bigint, text string").repartition(5))
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found.collect()} == dict(remaining(texts))
+    assert len(made) > 10 and [path.name for f in made if f.exists() for path in f.iterdir()] == ["runs"]
+
+
 def test_passages_of_odd_tables(odd_docs, no_docs):
     found = repeats.without_repeats(odd_docs)
     assert [r.n_removed for r in found.where("doc_id is null").collect()] == [0]
