@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import bpe, language, line_dedup, minhash_dedup, packing, repeats
-from tidepool.llm.staging import written
+from tidepool.llm.staging import settled, written
 
 SEQUENCE_TOKENS, END_OF_TEXT = 1024, 2
 
@@ -54,8 +54,8 @@ def without_site_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id."""
-    dropped = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(written(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = settled(lambda: minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -85,8 +85,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
-    docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name)
-    return docs
+    """All stages over the documents table; what a stage returned is removed when the next one has written its own."""
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+        name, stage = STAGES[stages - 1]
+        return settled(lambda: stage(spark, after(stages - 1), tables_dir), name)
+
+    return after(len(STAGES))

@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidepool.llm import queries
+from tidepool.llm import queries, staging
 
 
 def test_stages_keep_the_columns_of_odd_documents(spark, odd_docs, no_docs, tmp_path):
@@ -44,6 +44,18 @@ def test_pipeline_packs_what_is_left(spark, sf_small):
     assert 0 < len(ids) <= spark.read.parquet(os.path.join(sf_small, "documents.parquet")).count()
 
 
+def test_pipeline_leaves_only_the_result_on_disk(spark, sf_small, monkeypatch, tmp_path):
+    made = []
+
+    def folder(*_):
+        made.append(tmp_path / str(len(made)))
+        return str(made[-1])
+
+    monkeypatch.setattr(staging, "run_dir", folder)
+    assert corpus_pipeline.run(spark, sf_small).count() > 0
+    assert [path.name for f in made if f.exists() for path in f.iterdir()] == ["packing"]
+
+
 def test_language_and_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
