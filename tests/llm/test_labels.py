@@ -68,3 +68,19 @@ def test_toxicity_without_labels(spark, odd_docs, no_docs):
     model = toxicity.learn(odd_docs, no_docs.withColumn("toxic", F.lit(1)))
     scores = [r[0] for r in odd_docs.select(toxicity.toxicity(spark, F.col("text"), model)).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s < 0.3 for s in scores)
+
+
+def test_every_labelled_text_counts(spark):
+    rows = spark.range(12_000).selectExpr("id AS doc_id", "'ab' AS text", "'xx' AS lang")
+    counts = {r.gram: r.n for r in language.gram_counts(rows).collect()}
+    assert len(counts) == 6 and set(counts.values()) == {12_000}  # " a", "ab", "b ", " ab", "ab " and " ab "
+
+
+def test_bounds_follow_all_labelled_texts(spark):
+    """Made-up texts: the score of the usual text is the same whatever the ids are."""
+    texts = ["one two three four five six seven"] * 3 + ["one two three jjqx kkwz vvpy zzqk"] * 2
+    found = []
+    for shift in (0, 10**6):
+        rows = [(shift + k, texts[k % 5], "en") for k in range(6_000)]
+        found.append(language.least_scores(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string")))
+    assert found[0].keys() == {"en"} and abs(found[0]["en"] - found[1]["en"]) < 1e-6

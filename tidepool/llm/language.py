@@ -18,11 +18,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.staging import written
+
 GRAM_SIZES = (2, 3, 4)
-#: Labelled texts to learn from, per language at most about this many.
-TEXTS_PER_LANGUAGE = 5_000
-#: Labelled texts whose scores tell what is usual, per language at most about this many.
-SCORED_PER_LANGUAGE = 500
 #: A text below this share of its language's usual score is in none of the known languages.
 LEAST_OF_USUAL = 0.3
 #: An n-gram belongs to a language if it makes up this share of its n-grams ...
@@ -30,6 +28,8 @@ LEAST_SHARE = 2e-5
 #: ... and is at least this frequent against the language that uses it most.
 LEAST_RATIO = 0.2
 SLOTS, PROBES, BLOCK = 1 << 20, 3, 1 << 18
+#: Counts of so many blocks of n-grams are kept before they are added up.
+BLOCKS_KEPT = 16
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 #: The eight bits of each byte, lowest first.
@@ -83,29 +83,28 @@ def language_model(counts: DataFrame) -> LanguageModel:
     return LanguageModel(languages, table, false_positives)
 
 
-def sampled(rows: DataFrame, per_language: int) -> DataFrame:
-    """About so many of the rows (``id``, ``text``, ``lang``) of each language, chosen by the hash of the id."""
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    return rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-
+def added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, with the sum of its numbers."""
+    code, n = [np.concatenate(column) for column in zip(*counts, strict=True)]
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    firsts = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+    return code[firsts], np.add.reduceat(n[order], firsts)
 
-def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
-    """Learn the languages named in ``lang_col`` from a bounded sample of whole texts.
-
-    The sample is chosen by the hash of the id, about ``TEXTS_PER_LANGUAGE`` for each
-    language (all, where there are fewer).  Rows without text or language teach nothing.
-    """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null")
-    chosen = sampled(rows, TEXTS_PER_LANGUAGE)
 
+def gram_counts(labelled: DataFrame) -> DataFrame:
+    """``lang``, ``gram`` and ``n``: how often the texts (``text``) of each language (``lang``) have each n-gram."""
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
+        known: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         sizes: Counter[str] = Counter()
 
-        def summed(lang: str) -> pa.RecordBatch:
-            code, n = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
+        def settle(lang: str) -> None:
+            known.setdefault(lang, []).append(np.unique(np.concatenate(waiting.pop(lang)), return_counts=True))
             del sizes[lang]
+
+        def told(lang: str) -> pa.RecordBatch:
+            code, n = added_up(known.pop(lang))
             return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(code), pa.string()), "gram": code.view(np.int64), "n": n})
 
         for table in tables:
@@ -114,11 +113,22 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
                     waiting.setdefault(lang, []).append(codes)
                     sizes[lang] += len(codes)
                     if sizes[lang] >= BLOCK:
-                        yield summed(lang)
-        yield from map(summed, list(waiting))
+                        settle(lang)
+                        if len(known[lang]) == BLOCKS_KEPT:
+                            known[lang] = [added_up(known[lang])]
+                            if len(known[lang][0][0]) >= BLOCK:
+                                yield told(lang)
+        for lang in list(waiting):
+            settle(lang)
+        yield from map(told, list(known))
+
+    return labelled.select("lang", "text").mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
 
-    return language_model(chosen.select("lang", "text").mapInArrow(counted, "lang string, gram bigint, n bigint")
-                          .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Learn the languages named in ``lang_col`` from all their texts; rows without text or language teach nothing."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    return language_model(written(gram_counts(rows), "gram-counts"))
 
 
 def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -151,7 +161,8 @@ def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
                 scores.append(score)
             yield pa.StructArray.from_arrays([pa.array(named, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return best(text)
+    # Marked so that a filter on the result doesn't make Spark run it twice.
+    return best.asNondeterministic()(text)
 
 
 def least_scores(spark: SparkSession, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> dict[str, float]:
@@ -162,7 +173,7 @@ def least_scores(spark: SparkSession, labelled: DataFrame, text_col: str = "text
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     half = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2))
-    model = learn(rows.where(half == 0), id_col="id")
-    scored = sampled(rows.where(half == 1), SCORED_PER_LANGUAGE).select("lang", identify(spark, F.col("text"), model).alias("found"))
+    model = learn(rows.where(half == 0))
+    scored = rows.where(half == 1).select("lang", identify(spark, F.col("text"), model).alias("found"))
     usual = scored.where("found.lang = lang").groupBy("lang").agg(F.percentile_approx("found.score", 0.5).alias("score"))
     return {row.lang: LEAST_OF_USUAL * row.score for row in usual.collect()}
