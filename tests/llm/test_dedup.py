@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import sentence
@@ -95,6 +96,18 @@ def test_passages_equal_brute_force(spark, odd_docs):
         assert (bytes(r.kept), r.n_removed, r.n_spans) == expected[r.doc_id]
 
 
+def test_codes_tell_where_each_byte_stands():
+    text = np.arange(1, 51, dtype=np.uint8)
+    codes = [repeats.Codes(text)]
+    for i in range(50):
+        for j in range(i):
+            swapped = text.copy()
+            swapped[[i, j]] = text[[j, i]]
+            codes.append(repeats.Codes(swapped))
+    assert len({int(c.windows(np.array([0]))[0]) for c in codes}) == len(codes)
+    assert len({int(c.triggers[0]) for c in codes}) == 1 + 20 * 19 // 2 + 20 * 30
+
+
 def test_passages_in_parts_leave_only_the_result_on_disk(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(repeats, "SHARED_AT_ONCE", 0)
     monkeypatch.setattr(repeats, "GATHERED", 100)

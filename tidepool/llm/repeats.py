@@ -32,8 +32,9 @@ SLAB, GATHERED = 1 << 15, 1 << 20
 #: With more shared triggers than this, the input is handled in so many parts.
 SHARED_AT_ONCE, PARTS = 200_000, 3
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
-#: For each length that is doubled, what the code of the left half is multiplied by.
-_FACTORS = {1: np.uint64(0x9E3779B97F4A7C15), 2: np.uint64(0xC2B2AE3D27D4EB4F), 4: np.uint64(0x165667B19E3779F9), 8: np.uint64(0xD6E8FEB86659FD93)}
+#: For each length that is doubled, what the code of the left half is multiplied by; all differ from the factor in
+#: :func:`joined`, or two bytes of a string could change places without changing its code.
+_FACTORS = {1: np.uint64(0xA0761D6478BD642F), 2: np.uint64(0xC2B2AE3D27D4EB4F), 4: np.uint64(0x165667B19E3779F9), 8: np.uint64(0xE7037ED1A0B428DB)}
 #: Triggers are told by this many bits.
 TRIGGER_BITS = 48
 
