@@ -234,3 +234,19 @@ def test_copies_that_link_with_nothing_are_hardly_compared(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate([" ".join(words), *texts])), "doc_id bigint, text string")
     assert minhash_dedup.near_duplicates(docs).where("kept").count() == 201
     assert sum(compared) < 6 * 201
+
+
+def test_texts_that_quote_a_second_passage_are_hardly_compared(spark, monkeypatch):
+    compared, promising = [], minhash_dedup.promising
+    monkeypatch.setattr(minhash_dedup, "promising", lambda pairs, sketches: compared.append(pairs.count()) or promising(pairs, sketches))
+    rng = random.Random(10)
+    first, seconds = sentence(rng, 100), [sentence(rng, 20) for _ in range(4)]
+    # Made-up texts: all quote the first passage and one of four others, and each has 40 words of its own, too many for a link.
+    texts = [first, *(f"{first} {seconds[k % 4]} {sentence(rng, 40)}" for k in range(200))]
+    # Two more share their other words too, so they link with each other only.
+    other = sentence(rng, 40)
+    texts += [f"{first} {seconds[0]} {other}", f"{first} {seconds[0]} {other} {sentence(rng, 5)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {row.doc_id: row.component_id for row in minhash_dedup.near_duplicates(docs).collect()}
+    assert found == {k: min(k, 201) for k in range(203)}
+    assert sum(compared) < 6 * 203

@@ -127,21 +127,34 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFra
     return linked.toDF("a", "b")
 
 
-def differences(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
-    """How each document differs from its hub: its ``size``, the shingles ``shared`` with the hub and some that it has ``beyond`` it.
-
-    A document that links with this one has at least ``least_percent`` percent of its shingles.  What the hub's do not
-    cover of that must come from those beyond it, so two linked documents meet among the first of these, in code order.
-    """
+def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """How each document differs from its hub: its ``size``, the shingles ``shared`` with the hub and those ``beyond`` it."""
     def told(hub: np.ndarray, codes: np.ndarray) -> tuple:
         beyond = np.setdiff1d(codes, hub, assume_unique=True)
-        shared = len(codes) - len(beyond)
-        needed = max(1, -(-least_percent * len(codes) // 100) - shared)
-        return len(codes), shared, np.sort(beyond)[:max(0, len(beyond) - needed + 1)].view(np.int64)
+        return len(codes), len(codes) - len(beyond), beyond.view(np.int64)
 
     return with_hubs(pairs, texts, told, pa.schema([("size", pa.int64()), ("shared", pa.int64()), ("beyond", pa.list_(pa.int64()))]))
 
 
+def beyond_hub(placed: DataFrame, least_percent: int) -> DataFrame:
+    """``bucket`` and ``doc_id``: where documents of one hub meet that can link by shingles beyond the hub's.
+
+    A document that links with this one has at least ``least_percent`` percent of its shingles.  What the hub's do not
+    cover of that must come from those beyond it, so two linked documents meet among the first of these, in any order that
+    both keep.  The rarest come first, so that a passage which many texts quote brings only those together that have little else.
+    Shingles of a single component link nothing new and count as the rarest.
+    """
+    codes = placed.select("hub", "doc_id", "component", F.explode("beyond").alias("code"))
+    common = codes.groupBy("hub", "code").agg(F.count("*").alias("n"), F.min("component").alias("one"), F.max("component").alias("other"))
+    common = codes.join(common.where("one != other").select("hub", "code", "n"), ["hub", "code"])
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * least_percent / 100 - 0.001) - F.col("shared"))
+    ordered = common.groupBy("hub", "doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "code"))).alias("common"))
+    # Of all shingles beyond the hub, this many come last and are not looked up.
+    first = ordered.join(placed.select("hub", "doc_id", (needed - 1).cast("int").alias("last")), ["hub", "doc_id"]).where(F.size("common") > F.col("last"))
+    looked_up = F.slice("common", F.lit(1), F.size("common") - F.col("last"))
+    return first.select("doc_id", "hub", F.explode(looked_up.getField("code")).alias("code")).select(F.xxhash64("hub", "code").alias("bucket"), "doc_id")
+
+
 def within_hub(placed: DataFrame, least_percent: int) -> DataFrame:
     """Pairs of one hub's documents that can link by the shingles of the hub alone.
 
@@ -199,11 +212,10 @@ def link_classes(classes: DataFrame, docs: DataFrame, least_percent: int) -> Dat
     # Members of one hub in different components can link by the hub's shingles, or by others that they share.
     gathered = written(gathered.distinct(), "gathered")
     parted = with_component(gathered).groupBy("hub").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("hub")
-    differing = written(differences(gathered.join(parted, "hub"), texts, least_percent), "differences")
+    differing = written(differences(gathered.join(parted, "hub"), texts), "differences")
     inside = written(within_hub(with_component(with_component(differing), "hub", "hub_component"), least_percent), "pairs-inside")
     parts = extended(parts, links_of(inside, "inside"))
-    shared = differing.select("doc_id", F.explode("beyond").alias("code"), "hub").select("doc_id", F.xxhash64("hub", "code").alias("bucket"))
-    buckets = written(shared.join(central, "doc_id"), "buckets-beyond")
+    buckets = written(beyond_hub(with_component(differing), least_percent).join(central, "doc_id"), "buckets-beyond")
     number = 0
     while True:
         # Those that share such a shingle are compared with the first 8 of them, then with the 9th to 64th, and so on.
