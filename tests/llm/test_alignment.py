@@ -50,5 +50,15 @@ def test_rare_pairs_and_forgotten_words_change_nothing(spark, vocabularies, odd_
     assert sorted(alignment.align(odd_docs, vocabularies, digest=False).collect(), key=str) == expected and len(expected) == odd_docs.count()
 
 
+def test_tokenizers_get_new_words_in_short_texts(vocabularies):
+    aligner, given = alignment.WordAligner(vocabularies), []
+    encode = aligner.pieces.encode
+    aligner.pieces.encode = lambda text, **options: given.append(text) or encode(text, **options)
+    words = [f"word{k}" for k in range(3000)]
+    (totals, *_), = aligner.align([" ".join(words)])
+    assert " ".join(given).split(" ") == words and max(text.count(" ") for text in given) < 500
+    assert totals[0] == len(aligner.bytewise.encode(f" {' '.join(words)}", add_special_tokens=False).ids)
+
+
 def test_no_rows(vocabularies, no_docs):
     assert alignment.align(no_docs, vocabularies).count() == 0

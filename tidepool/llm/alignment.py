@@ -26,13 +26,15 @@ from tidepool.llm.staging import written
 
 #: Words whose alignment a task remembers (some 150 MB); when they are more, those that have occurred once go.
 REMEMBERED_WORDS = 300_000
+#: New words given to the tokenizers at once; both take longer for each word of a long text.
+WORDS_AT_ONCE = 500
 #: Token pairs that every task looks up itself; rarer ones are joined.
 COMMON_PAIRS = 100_000
 #: Groups of more links than this keep each distinct pair once.
 LINKS_IN_FULL = 1000
 #: Characters of text aligned at once.
 SLAB = 1 << 20
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+WORD_START = re.compile(r" (?<=\S )(?=\S)")
 TOTALS = ["n_a", "n_b", "n_groups", "n_links"]
 _NONE = np.zeros(0, np.int64)
 
@@ -77,7 +79,8 @@ class WordAligner:
         pieces = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(b) for b in side]) for side in (self.a_bytes, self.b_bytes))
-        self.shown = np.array([str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))], object)
+        self.size = max(len(self.a_bytes), len(self.b_bytes))
+        self.shown = np.array([f"{i}{sign}" for sign in ",|;" for i in range(self.size)], object)
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         self.totals = np.zeros((0, len(TOTALS) + 1), np.int64)  # the last column marks words that a vocabulary can't give back
@@ -96,9 +99,9 @@ class WordAligner:
 
     def learn(self, words: list[str]) -> None:
         """Align new words, given without the space before them."""
-        plain = [w for w in words if not (w[:1].isspace() or w[-1:].isspace())]
-        outer = [w for w in words if w[:1].isspace() or w[-1:].isspace()]  # at the edge of a text: white space would run together
-        found = [f for part in [*(plain[at:at + 2000] for at in range(0, len(plain), 2000)), *([w] for w in outer)] for f in self.aligned(part)]
+        plain = [w for w in words if w.strip() == w]
+        outer = [w for w in words if w.strip() != w]  # at the edge of a text: white space would run together
+        found = [f for part in [*(plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)), *([w] for w in outer)] for f in self.aligned(part)]
         self.totals = np.concatenate([self.totals, *(f[0] for f in found)])
         self.uses = np.append(self.uses, np.zeros(len(self.totals) - len(self.uses), np.int64))
         self.firsts = np.concatenate([self.firsts, self.firsts[-1] + np.cumsum(np.concatenate([f[1] for f in found]))])
@@ -106,10 +109,10 @@ class WordAligner:
 
     def aligned(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Totals and number of links of each word, and the links: the token pairs and how often they occur."""
-        text = " ".join(words)
-        coded, split = self.bytewise.encode(f" {text}", add_special_tokens=False), self.pieces.encode(text, return_type="proto").pieces
-        a_ids, b_ids = np.array(coded.ids, np.int64), np.array([p.id for p in split], np.int64)
-        broken = any(b"".join(map(side.__getitem__, ids.tolist())) != f" {text}".encode() for side, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids)))
+        text = f" {' '.join(words)}"
+        coded, split = self.bytewise.encode(text, add_special_tokens=False), self.pieces.encode(text[1:], return_type="offset_mapping", return_bytes=True)
+        whole, a_ids, b_ids = text.encode(), coded.ids, split["ids"]
+        broken = any(b"".join(map(side.__getitem__, ids)) != whole for side, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids)))
         if broken and len(words) > 1:
             half = len(words) // 2
             yield from self.aligned(words[:half])
@@ -121,13 +124,18 @@ class WordAligner:
             yield np.array([[0, 0, 0, 0, 1]]), np.zeros(1, np.int64), _NONE, _NONE
             return
         # The spans of both tokenizers part the words; within a word the tokens' bytes tell where each ends.
-        chars, data = np.cumsum([len(w) + 1 for w in words]), np.cumsum([len(w.encode()) + 1 for w in words])
-        a_words = np.searchsorted(np.array([end for _, end in coded.offsets]), chars, "right")
-        b_words = np.searchsorted(np.array([p.end for p in split]), data, "left")
+        a_ids, b_ids = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        chars = np.cumsum([len(w) + 1 for w in words])
+        data = chars if text.isascii() else np.cumsum([len(w.encode()) + 1 for w in words])
+        a_words, b_words = (np.searchsorted(np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans))[1::2], ends, side)
+                            for spans, ends, side in ((coded.offsets, chars, "right"), (split["offsets"], data, "left")))
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_group, b_group, words_groups = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends), np.searchsorted(cuts, data) + 1
-        n_a, n_b = np.bincount(a_group, minlength=len(cuts)), np.bincount(b_group, minlength=len(cuts))
+        cut = np.zeros((2, len(whole) + 1), bool)  # by byte: whether a token of each side ends there
+        cut[0, a_ends] = cut[1, b_ends] = True
+        cut = cut.all(axis=0)
+        group_at = np.cumsum(cut)
+        a_group, b_group, words_groups = group_at[a_ends - 1], group_at[b_ends - 1], group_at[data]
+        n_a, n_b = np.bincount(a_group), np.bincount(b_group)
         b_first = np.cumsum(n_b) - n_b
         small = n_a * n_b <= LINKS_IN_FULL
         partners = np.where(small, n_b, 0)[a_group]
@@ -141,11 +149,10 @@ class WordAligner:
         n_pairs = np.diff(np.searchsorted(group[order], words_groups), prepend=0)
         links = np.diff(np.cumsum(n_a * n_b)[words_groups - 1], prepend=0)
         # Text of the groups: tokens of a side are parted by commas, the sides by a bar, the groups by semicolons.
-        side = np.concatenate([2 * a_group, 2 * b_group + 1])
-        row = np.argsort(side, kind="stable")
-        last = np.append(np.diff(side[row]) != 0, True)
-        ids = self.shown[np.concatenate([a_ids, b_ids])[row]] + np.array([",", "|", ";"], object)[np.where(last, 1 + side[row] % 2, 0)]
-        ids, ends = ids.tolist(), (a_words + b_words).tolist()
+        row = np.empty(len(a_ids) + len(b_ids), np.int64)
+        row[np.arange(len(a_ids)) + b_first[a_group]] = a_ids + self.size * cut[a_ends]
+        row[np.arange(len(b_ids)) + np.cumsum(n_a)[b_group]] = b_ids + 2 * self.size * cut[b_ends]
+        ids, ends = self.shown[row].tolist(), (a_words + b_words).tolist()
         self.groups += ["".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
         yield (np.stack([np.diff(a_words, prepend=0), np.diff(b_words, prepend=0), np.diff(words_groups, prepend=0), links, 0 * links], axis=1),
                n_pairs, pair[order], times[order])
@@ -159,16 +166,19 @@ class WordAligner:
             self.learn(new)
         for words in split:
             at = list(map(self.number.__getitem__, words))
-            totals = self.totals[at].sum(axis=0) if at else np.zeros(len(TOTALS) + 1, np.int64)
+            distinct, occurs = np.unique(np.array(at, np.int64), return_counts=True)
+            totals = occurs @ self.totals[distinct]
             if not at or totals[-1]:
                 yield 0 * totals[:-1], "", _NONE, _NONE
                 continue
-            distinct, occurs = np.unique(at, return_counts=True)
             self.uses[distinct] += occurs
             sizes = self.firsts[distinct + 1] - self.firsts[distinct]
             links = spread(self.firsts[distinct], sizes)
-            pairs, place = np.unique(self.pairs[links], return_inverse=True)
-            yield totals[:-1], "".join(map(self.groups.__getitem__, at))[:-1], pairs, np.bincount(place, self.times[links] * np.repeat(occurs, sizes)).astype(np.int64)
+            pairs, times = self.pairs[links], self.times[links] * np.repeat(occurs, sizes)
+            order = np.argsort(pairs)
+            pairs = pairs[order]
+            first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            yield totals[:-1], "".join(map(self.groups.__getitem__, at))[:-1], pairs[first], np.add.reduceat(times[order], first)
 
 
 def slabs(texts: pa.Array) -> Iterator[list[str]]:
